@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -50,6 +52,10 @@ def _shortest_digits(x: float) -> tuple[str, int]:
     return (stripped.rstrip("0") or "0"), point
 
 
+# Ship this module's code with the UDF so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @F.pandas_udf(StringType())
 def _double_text_udf(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if pd.isna(v) else java_double_text(float(v)))
