@@ -1,0 +1,32 @@
+"""Every job with reference SQL returns what the SQL returns, on small and on odd tables."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+from jobs import job
+from oracle import compare, duck
+
+from clickwise.plans import sql as reference_sql
+
+# Jobs whose SQL describes a streaming job's end state rather than a batch job.
+_NO_BATCH_JOB = {"hourly_category_counts"}
+NAMES = [n for n in reference_sql.names() if n not in _NO_BATCH_JOB]
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_sql_small(spark, sf0001, name):
+    diff = compare(job(name)(spark, sf0001), duck(sf0001), reference_sql.load(name))
+    assert diff is None, diff
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_sql_odd(spark, data_root, name):
+    odd = f"{data_root}/odd"
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables")
+    if name == "search_keyword_counts":
+        pytest.skip("DuckDB lower-cases some letters differently; covered by test_activity")
+    diff = compare(job(name)(spark, odd), duck(odd), reference_sql.load(name))
+    assert diff is None, diff
