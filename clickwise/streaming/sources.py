@@ -44,7 +44,8 @@ def text_line_stream(spark: SparkSession, path: str, max_files: int | None = Non
     )
 
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def instant(ntz: Column) -> Column:
@@ -53,9 +54,9 @@ def instant(ntz: Column) -> Column:
     Watermarks need zone-aware timestamps; this conversion does not depend
     on the session time zone.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH, ntz))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), ntz))
 
 
 def wall_clock(ts: Column) -> Column:
     """Inverse of :func:`instant`: a UTC instant as a time without zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _EPOCH)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch())
