@@ -20,15 +20,24 @@ def strip_space(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _EDGE_SPACE, "")
 
 
+# ASCII white space, the separators U+001C..U+001F included.
+_ASCII_SPACE = " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f"
+_INTEGER = r"^[+-]?[0-9]+$"
+
+
 def strict_bigint(c: Column | str) -> Column:
     """A log integer field as bigint, or NULL when it is not one.
 
     The field may carry surrounding white space; what remains must be an
     optional sign followed by ASCII digits and fit in 64 bits.  Spark's own
-    cast would also accept ``1.5``, so the shape is checked first.
+    cast would also accept ``1.5``, so the shape is checked first.  Trimming
+    ASCII white space is a cheap character-set trim; only a field that does
+    not read after it goes through the full Unicode white-space strip.
     """
-    s = strip_space(c)
-    return F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("bigint"))
+    col = _col(c)
+    fast = F.trim(col, F.lit(_ASCII_SPACE))
+    full = strip_space(col)
+    return F.when(fast.rlike(_INTEGER), fast.try_cast("bigint")).when(full.rlike(_INTEGER), full.try_cast("bigint"))
 
 
 def split_ids(c: Column | str) -> Column:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwise.operators.sessions import ACTIONS, SessionOrder, ordered_sessions
@@ -47,27 +47,45 @@ def with_next_page(
 
 
 def transitions(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """``(..groups, page_id, next_page_id, n)``: rows per page and following page."""
-    return rows.groupBy(*groups, "page_id", "next_page_id").agg(F.count(F.lit(1)).alias("n"))
+    """``(..groups, page_id, next_page_id, n, page_views)`` per page and following page.
+
+    ``n`` counts rows on ``page_id`` followed by ``next_page_id`` (NULL after a
+    session's last row); ``page_views`` is every row on ``page_id``, the sum
+    of ``n`` over the page's transitions.  The views come from a window over
+    this small table, so one aggregation of the rows feeds both numbers.
+    """
+    trans = rows.groupBy(*groups, "page_id", "next_page_id").agg(F.count(F.lit(1)).alias("n"))
+    per_page = Window.partitionBy(*groups, "page_id")
+    return trans.withColumn("page_views", F.sum("n").over(per_page).cast("bigint"))
 
 
 def page_views_of(trans: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Views per page (and group): every row on the page, whatever follows it."""
-    return (
-        trans.where(F.col("page_id").isNotNull())
-        .groupBy(*groups, "page_id")
-        .agg(F.sum("n").cast("bigint").alias("page_views"))
-    )
+    return trans.where(F.col("page_id").isNotNull()).select(*groups, "page_id", "page_views").distinct()
 
 
 def hop_counts_of(trans: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """Occurrences of every observed hop between two known pages."""
+    """Occurrences of every observed hop between two known pages, with the source's views."""
     hops = trans.where(F.col("page_id").isNotNull() & F.col("next_page_id").isNotNull())
     return hops.select(
         *groups,
         F.col("page_id").alias("from_page"),
         F.col("next_page_id").alias("to_page"),
         F.col("n").cast("bigint").alias("hop_count"),
+        "page_views",
+    )
+
+
+def with_rate(hops: DataFrame, groups: Sequence[str] = (), count_col: str = "hop_count", carry: Sequence[str] = ()) -> DataFrame:
+    """Hop counts with their source page's views and the rate ``count / views``."""
+    return hops.select(
+        *carry,
+        *groups,
+        "from_page",
+        "to_page",
+        count_col,
+        "page_views",
+        (F.col(count_col) / F.col("page_views")).alias("conversion_rate"),
     )
 
 
@@ -78,15 +96,15 @@ def rates(
     count_col: str = "hop_count",
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Attach source-page views and the rate ``count / views`` to hop counts.
+    """Attach source-page views (from a separate views table) and the rate to hop counts.
 
     ``groups`` are keys shared by counts and views (day, area); ``carry`` are
-    further columns of the counts passed through (a path id).
+    further columns of the counts passed through (a path id).  A hop whose
+    source page has no views divides by 1.
     """
-    keys = [F.col(f"h.{g}").eqNullSafe(F.col(f"v.{g}")) for g in groups]
     cond = F.col("h.from_page") == F.col("v.page_id")
-    for k in keys:
-        cond = cond & k
+    for g in groups:
+        cond = cond & F.col(f"h.{g}").eqNullSafe(F.col(f"v.{g}"))
     joined = hop_counts.alias("h").join(views.alias("v"), cond, "left")
     views_col = F.coalesce(F.col("v.page_views"), F.lit(1)).cast("bigint")
     return joined.select(
@@ -99,33 +117,35 @@ def rates(
     )
 
 
-def conversion_rates(
-    rows: DataFrame, hops: DataFrame, groups: Sequence[str] = ()
-) -> DataFrame:
+def conversion_rates(rows: DataFrame, hops: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Rates of the given hops over rows carrying ``page_id`` and ``next_page_id``.
 
     ``hops`` is a small ``(from_page, to_page)`` table (a path's hops); only
     hops that occur at least once are reported.
     """
-    trans = transitions(rows, groups)
-    counts = hop_counts_of(trans, groups).join(F.broadcast(hops), ["from_page", "to_page"], "left_semi")
-    return rates(counts, page_views_of(trans, groups), groups)
+    counts = hop_counts_of(transitions(rows, groups), groups)
+    on_path = counts.join(F.broadcast(hops), ["from_page", "to_page"], "left_semi")
+    return with_rate(on_path, groups)
 
 
 def transition_rates(rows: DataFrame) -> DataFrame:
     """Counts and rates of every observed hop between two known pages."""
-    trans = transitions(rows)
-    return rates(hop_counts_of(trans), page_views_of(trans))
+    return with_rate(hop_counts_of(transitions(rows)))
 
 
 def session_conversion_rates(rows: DataFrame, hops: DataFrame, order: SessionOrder = ACTIONS) -> DataFrame:
-    """Rates of the given hops counting sessions that make the hop at least once."""
-    pairs = rows.where(F.col("has_next")).select(
-        order.session, F.col("page_id").alias("from_page"), F.col("next_page_id").alias("to_page")
+    """Rates of the given hops counting sessions that make the hop at least once.
+
+    Rows are reduced to ``(page, next page, session)`` counts once; the
+    sessions per hop and the views per page both come from that table.
+    """
+    per_session = rows.groupBy("page_id", "next_page_id", order.session).agg(F.count(F.lit(1)).alias("n"))
+    trans = per_session.groupBy("page_id", "next_page_id").agg(
+        F.count(F.lit(1)).alias("hop_sessions"), F.sum("n").alias("n")
     )
-    on_path = pairs.join(F.broadcast(hops), ["from_page", "to_page"], "left_semi")
-    sessions = on_path.groupBy("from_page", "to_page").agg(
-        F.count_distinct(order.session).alias("hop_sessions")
+    trans = trans.withColumn("page_views", F.sum("n").over(Window.partitionBy("page_id")).cast("bigint"))
+    counts = trans.where(F.col("page_id").isNotNull() & F.col("next_page_id").isNotNull()).select(
+        F.col("page_id").alias("from_page"), F.col("next_page_id").alias("to_page"), "hop_sessions", "page_views"
     )
-    views = page_views_of(transitions(rows))
-    return rates(sessions, views, count_col="hop_sessions")
+    on_path = counts.join(F.broadcast(hops), ["from_page", "to_page"], "left_semi")
+    return with_rate(on_path, count_col="hop_sessions")

@@ -50,12 +50,21 @@ ACTIONS = SessionOrder()
 def keyed_by_chunk(df: DataFrame, order: SessionOrder = ACTIONS, dedupe: bool = False) -> DataFrame:
     """Rows with a ``_chunk`` column, hash partitioned by ``(session, _chunk)``.
 
+    Rows without a session id or a time belong to no session and are left
+    out.  Stating that filter here, before the shuffle, also keeps every use
+    of the keyed rows identical below the shuffle, so Spark runs the scan and
+    the shuffle once however many times the keyed rows are used.
+
     With ``dedupe`` identical re-delivered copies (same row id) are dropped.
     Copies share session and time, hence chunk, so this needs no shuffle of
     its own.
     """
-    keyed = df.withColumn("_chunk", F.substring(F.col(order.time), 1, order.chunk_chars)).repartition(
-        order.session, "_chunk"
+    present = F.col(order.session).isNotNull() & F.col(order.time).isNotNull()
+    keyed = (
+        df.where(present)
+        .withColumn("_chunk", F.substring(F.col(order.time), 1, order.chunk_chars))
+        .where(F.col("_chunk").isNotNull())
+        .repartition(order.session, "_chunk")
     )
     if dedupe:
         keyed = keyed.dropDuplicates([order.session, "_chunk", order.row_id])
@@ -76,21 +85,21 @@ def ordered_sessions(
     """
     keyed = keyed_by_chunk(df, order, dedupe)
     within = Window.partitionBy(order.session, "_chunk").orderBy(*order.keys)
+    whole_chunk = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     local = keyed.select(
         "*",
         F.row_number().over(within).alias("_pos"),
+        F.count(F.lit(1)).over(whole_chunk).alias("_n"),
         *[F.lead(c).over(within).alias(f"_lead_{c}") for c in carry],
     )
-    first_row = F.struct(*[F.col(c) for c in carry])
-    chunks = keyed.groupBy(order.session, "_chunk").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min_by(first_row, F.struct(*order.keys)).alias("_first"),
+    # one row per chunk: its size and first row, then the chunks of a session in order
+    firsts = local.where(F.col("_pos") == 1).select(
+        order.session, "_chunk", "_n", F.struct(*[F.col(c) for c in carry]).alias("_first")
     )
     by_chunk = Window.partitionBy(order.session).orderBy("_chunk")
-    offsets = chunks.select(
+    offsets = firsts.select(
         order.session,
         "_chunk",
-        "_n",
         F.coalesce(F.sum("_n").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
             "_offset"
         ),
@@ -98,7 +107,7 @@ def ordered_sessions(
     ).repartition(order.session, "_chunk")
     joined = local.join(offsets, [order.session, "_chunk"])
     inside = F.col("_pos") < F.col("_n")
-    out = joined.select(
+    return joined.select(
         *[F.col(c) for c in df.columns],
         (F.col("_offset") + F.col("_pos")).cast("bigint").alias("step"),
         (inside | F.col("_next_first").isNotNull()).alias("has_next"),
@@ -107,7 +116,6 @@ def ordered_sessions(
             for c in carry
         ],
     )
-    return out
 
 
 def session_order(df: DataFrame, order: SessionOrder = ACTIONS) -> DataFrame:

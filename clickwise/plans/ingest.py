@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.session import run_dir
-from clickwise.sinks.tables import read_written, write_table
+from clickwise.sinks.tables import write_table
 from clickwise.sources import action_log as al
 from clickwise.sources.tables import read_table
 
@@ -20,36 +20,48 @@ TYPED_SCHEMA = (
     "order_category_ids string, order_product_ids string, pay_category_ids string, pay_product_ids string, "
     "city_id bigint"
 )
-QUARANTINE_SCHEMA = "line_id bigint, file_name string, value string, reason string"
+LANDED_SCHEMA = TYPED_SCHEMA + ", value string, reason string, outcome string"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "action_lines")
 
 
-def run_ingest(lines: DataFrame, typed_path: str, quarantine_path: str) -> dict:
-    """Write valid lines as typed rows and invalid lines with their reason.
+def run_ingest(lines: DataFrame, out_path: str) -> dict:
+    """Land every line once: valid lines as typed rows, invalid ones in the quarantine.
 
-    Lines are split and checked once; the checked lines are written to the
-    two tables, every line to exactly one.  Each table is replaced as a
-    whole and Spark commits it only when all its tasks succeed, so a rerun
-    after a stop neither loses nor repeats a line.
+    Lines are split, checked and typed once and written as one table
+    partitioned by ``outcome``: ``outcome=valid`` is the typed action table
+    and ``outcome=quarantine`` the quarantine.  The write replaces the table
+    as a whole and Spark commits it only when every task succeeded, so a
+    rerun after a stop neither loses nor repeats a line.
     """
-    classified = al.classify_lines(lines)
-    write_table(al.valid_actions(classified), typed_path)
-    write_table(al.invalid_lines(classified), quarantine_path)
-    spark = lines.sparkSession
-    typed = spark.read.parquet(typed_path).count()
-    quarantined = spark.read.parquet(quarantine_path).count()
-    log.info("ingested %d lines, quarantined %d", typed, quarantined)
-    return {"typed": typed, "quarantined": quarantined}
+    write_table(al.ingest_outcomes(al.classify_lines(lines)), out_path, partition_by=["outcome"])
+    counts = {
+        r.outcome: r["count"]
+        for r in lines.sparkSession.read.parquet(out_path).groupBy("outcome").count().collect()
+    }
+    log.info("ingested %s lines, quarantined %s", counts.get(al.OUTCOME_VALID, 0), counts.get(al.OUTCOME_QUARANTINE, 0))
+    return counts
+
+
+def typed_table(spark: SparkSession, out_path: str) -> DataFrame:
+    """The typed action table of an ingest run."""
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(out_path)
+    return landed.where(F.col("outcome") == al.OUTCOME_VALID).select(*[c.split()[0] for c in TYPED_SCHEMA.split(", ")])
+
+
+def quarantine_table(spark: SparkSession, out_path: str) -> DataFrame:
+    """The quarantined lines of an ingest run, with the reason each was rejected."""
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(out_path)
+    return landed.where(F.col("outcome") == al.OUTCOME_QUARANTINE).select("line_id", "file_name", "value", "reason")
 
 
 def ingest_action_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed action rows of every valid log line, written with the quarantine and read back."""
+    """Typed action rows of every valid log line, landed with the quarantine and read back."""
     out = run_dir(spark, "ingest_action_lines")
-    run_ingest(_lines(spark, data_dir), f"{out}/actions", f"{out}/quarantine")
-    return read_written(spark, f"{out}/actions", TYPED_SCHEMA)
+    run_ingest(_lines(spark, data_dir), out)
+    return typed_table(spark, out)
 
 
 def split_action_fields(spark: SparkSession, data_dir: str) -> DataFrame:

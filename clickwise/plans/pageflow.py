@@ -73,11 +73,9 @@ def funnel_hops(paths: DataFrame) -> DataFrame:
 def page_conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single-hop rates of every path of the funnel table, in one pass over the actions."""
     rows = pf.with_next_page(_actions(spark, data_dir))
-    trans = pf.transitions(rows)
     hops = small_side(funnel_hops(read_table(spark, data_dir, "funnel_paths")))
-    counts = pf.hop_counts_of(trans).join(hops, ["from_page", "to_page"])
-    rated = pf.rates(counts, pf.page_views_of(trans), carry=["path_id"])
-    return rated.select("path_id", "from_page", "to_page", "hop_count", "page_views", "conversion_rate")
+    counts = pf.hop_counts_of(pf.transitions(rows)).join(hops, ["from_page", "to_page"])
+    return pf.with_rate(counts, carry=["path_id"])
 
 
 def page_conversion_path(spark: SparkSession, data_dir: str, path=pf.DEFAULT_PATH) -> DataFrame:

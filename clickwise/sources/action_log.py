@@ -45,6 +45,9 @@ REASON_EMPTY = "empty"
 REASON_FIELD_COUNT = "field_count"
 REASON_BAD_INTEGER = "bad_integer"
 
+OUTCOME_VALID = "valid"
+OUTCOME_QUARANTINE = "quarantine"
+
 
 def read_log_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read log files as lines ``(line_id, file_name, value)``.
@@ -84,37 +87,48 @@ def has_all_fields() -> Column:
 def line_reason() -> Column:
     """Why a split line is rejected, or NULL when it is valid.
 
-    The first rule that applies wins: ``empty`` for an empty line,
-    ``field_count`` when splitting does not give exactly 13 fields,
-    ``bad_integer`` when one of the five integer fields does not read as a
-    64-bit integer after trimming white space.
+    Needs the ``ints`` column of :func:`classify_lines`.  The first rule that
+    applies wins: ``empty`` for an empty line, ``field_count`` when splitting
+    does not give exactly 13 fields, ``bad_integer`` when one of the five
+    integer fields does not read as a 64-bit integer after trimming white
+    space.
     """
-    ints_ok = None
-    for i in INTEGER_FIELDS:
-        ok = strict_bigint(field(i)).isNotNull()
-        ints_ok = ok if ints_ok is None else ints_ok & ok
     return (
         F.when(F.col("value") == "", F.lit(REASON_EMPTY))
         .when(~has_all_fields(), F.lit(REASON_FIELD_COUNT))
-        .when(~ints_ok, F.lit(REASON_BAD_INTEGER))
+        .when(F.exists("ints", lambda x: x.isNull()), F.lit(REASON_BAD_INTEGER))
     )
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Split every line and add ``reason`` (NULL for a valid line)."""
-    return split_lines(lines).withColumn("reason", line_reason())
-
+    """Split every line, read its five integer fields once, and add ``reason``.
 
-def _typed(classified: DataFrame) -> DataFrame:
-    cols = [F.col("line_id"), F.col("file_name")]
+    ``ints`` holds the integer fields in line order (NULL where unreadable);
+    ``reason`` is NULL for a valid line.
+    """
+    split = split_lines(lines)
+    ints = F.transform(F.array(*[field(i) for i in INTEGER_FIELDS]), strict_bigint)
+    # The integers come out of a one-element generator: a filter on ``reason``
+    # then stays above the parse instead of being pushed below it, where it
+    # would parse every line a second time.
+    parsed = split.select("*", F.explode(F.array(ints)).alias("ints"))
+    return parsed.withColumn("reason", line_reason())
+
+
+def _field_values() -> list[tuple[str, Column]]:
+    """(name, value) of the 13 typed fields of a :func:`classify_lines` frame."""
+    out = []
     for i, name in enumerate(FIELD_NAMES):
-        cols.append(strict_bigint(field(i)).alias(name) if i in INTEGER_FIELDS else field(i).alias(name))
-    return classified.select(*cols)
+        value = F.col("ints")[INTEGER_FIELDS.index(i)] if i in INTEGER_FIELDS else field(i)
+        out.append((name, value))
+    return out
 
 
 def valid_actions(classified: DataFrame) -> DataFrame:
     """Typed rows of the valid lines of a :func:`classify_lines` frame."""
-    return _typed(classified.where(F.col("reason").isNull()))
+    return classified.where(F.col("reason").isNull()).select(
+        "line_id", "file_name", *[v.alias(n) for n, v in _field_values()]
+    )
 
 
 def invalid_lines(classified: DataFrame) -> DataFrame:
@@ -122,6 +136,24 @@ def invalid_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select("line_id", "file_name", "value", "reason")
 
 
+def ingest_outcomes(classified: DataFrame) -> DataFrame:
+    """Every line once, typed where valid and kept as text where not.
+
+    ``outcome`` is ``valid`` or ``quarantine``.  Written partitioned by
+    ``outcome``, this lands the typed table and the quarantine from one scan
+    and one parse of the lines.
+    """
+    valid = F.col("reason").isNull()
+    return classified.select(
+        "line_id",
+        "file_name",
+        *[F.when(valid, v).alias(n) for n, v in _field_values()],
+        F.when(~valid, F.col("value")).alias("value"),
+        "reason",
+        F.when(valid, F.lit(OUTCOME_VALID)).otherwise(F.lit(OUTCOME_QUARANTINE)).alias("outcome"),
+    )
+
+
 def parse_actions(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Turn log lines into (typed actions, quarantined lines).
 

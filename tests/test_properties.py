@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickwise.operators import categories as cat
 from clickwise.operators import mentions as m
 from clickwise.plans.categories import joined_counts, ranking_from_lines, write_daily_counts
-from clickwise.plans.ingest import run_ingest
+from clickwise.plans.ingest import run_ingest, typed_table
 from clickwise.plans.quality import run_export
 from clickwise.sources.action_log import well_formed_fields
 from clickwise.sources.tables import read_table
@@ -88,9 +88,9 @@ def test_export_then_ingest_round_trips(spark, sf0001, scratch):
     text = spark.read.text(f"{scratch}/export/lines")
     assert text.count() == lines.count()
     frame = text.select(F.monotonically_increasing_id().alias("line_id"), F.lit("x").alias("file_name"), "value")
-    stats = run_ingest(frame, f"{scratch}/typed", f"{scratch}/quarantine")
-    assert stats["quarantined"] == 0
-    typed = spark.read.parquet(f"{scratch}/typed").drop("line_id", "file_name")
+    stats = run_ingest(frame, f"{scratch}/landed")
+    assert stats.get("quarantine", 0) == 0
+    typed = typed_table(spark, f"{scratch}/landed").drop("line_id", "file_name")
     expected = (
         actions.dropDuplicates(["action_id"])
         .join(lines.select("action_id"), "action_id", "left_semi")
