@@ -7,9 +7,10 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.functions.behavior import behavior_of
+from clickwise.functions.behavior import behavior_of, is_click, is_order, is_payment
 from clickwise.functions.sizing import small_side
-from clickwise.functions.text import canonical_id, is_canonical_id
+from clickwise.functions.text import canonical_id, is_canonical_id, split_ids
+from clickwise.functions.times import text_time
 from clickwise.operators import categories as cat
 from clickwise.operators import mentions as m
 from clickwise.session import run_dir
@@ -265,3 +266,97 @@ def upsert_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "category_totals")
     upsert_totals(previous, month, out)
     return read_written(spark, out, COUNTS_SCHEMA)
+
+
+# ------------------------------------------------------------ building blocks
+
+
+def click_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Action rows that hold a click."""
+    return _actions(spark, data_dir).where(is_click())
+
+
+def order_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Action rows that hold an order."""
+    return _actions(spark, data_dir).where(is_order())
+
+
+def payment_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Action rows that hold a payment."""
+    return _actions(spark, data_dir).where(is_payment())
+
+
+def _list_pieces(spark: SparkSession, data_dir: str, column: str, present) -> DataFrame:
+    rows = _actions(spark, data_dir).where(present(column))
+    return rows.select("action_id", F.explode(split_ids(column)).alias("category_id"))
+
+
+def order_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(action_id, category_id)``: one row per piece of every order's category list."""
+    return _list_pieces(spark, data_dir, "order_category_ids", is_order)
+
+
+def payment_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(action_id, category_id)``: one row per piece of every payment's category list."""
+    return _list_pieces(spark, data_dir, "pay_category_ids", is_payment)
+
+
+def category_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each exclusive category mention as a one-hot click, order, payment triple."""
+    inp = m.from_actions(_actions(spark, data_dir), keep=["action_id"])
+    return m.indicators(m.exclusive_mentions(inp))
+
+
+def click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per category."""
+    return cat.click_counts(m.from_actions(_actions(spark, data_dir)))
+
+
+def order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order mentions per category, one per list piece."""
+    return cat.order_counts(m.from_actions(_actions(spark, data_dir)))
+
+
+def payment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment mentions per category, one per list piece."""
+    return cat.payment_counts(m.from_actions(_actions(spark, data_dir)))
+
+
+def category_counts_joined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counters of every category, independent counting, as three counts joined by category."""
+    return joined_counts(m.from_actions(_actions(spark, data_dir)), m.INDEPENDENT)
+
+
+def category_counts_unioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three single counts padded with zeros and stacked: up to three rows per category."""
+    by_behavior = cat.behavior_counts(m.independent_mentions(m.from_actions(_actions(spark, data_dir)), keep=[]))
+    return cat.stack_counts(
+        cat.single_count(by_behavior, "click"),
+        cat.single_count(by_behavior, "order"),
+        cat.single_count(by_behavior, "payment"),
+    )
+
+
+def category_counts_pivoted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counters of every category, exclusive counting, by pivoting tagged mentions."""
+    return cat.pivoted_counts(m.exclusive_mentions(m.from_actions(_actions(spark, data_dir)), keep=[]))
+
+
+def merge_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-date partial counters merged into one table; equals the counters of the whole table."""
+    daily = cat.category_counts(m.from_actions(_actions(spark, data_dir), keep=["date"]), m.EXCLUSIVE, groups=["date"])
+    return cat.merge_counts(daily.drop("date"))
+
+
+def hourly_category_counts(spark: SparkSession, data_dir: str, lateness_hours: int = 2) -> DataFrame:
+    """Counters per event-time hour and category, leaving out rows that arrived too late.
+
+    A row counts only if it was received before its hour's end plus
+    ``lateness_hours``: the batch form of the hourly streaming counters.
+    """
+    actions = _actions(spark, data_dir)
+    hour = F.date_trunc("hour", text_time("action_time")).cast("timestamp_ntz")
+    deadline = hour + F.make_dt_interval(F.lit(0), F.lit(1 + lateness_hours))
+    kept = actions.withColumn("window_start", hour).where(F.col("received_at") < deadline)
+    counts = cat.category_counts(m.from_actions(kept, keep=["window_start"]), m.EXCLUSIVE, groups=["window_start"])
+    return counts.select("window_start", "category_id", *cat.COUNT_COLUMNS)

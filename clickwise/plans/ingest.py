@@ -75,3 +75,13 @@ def invalid_line_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.groupBy("reason").agg(
         F.count(F.lit(1)).alias("line_count"), F.count_distinct("file_name").alias("file_count")
     )
+
+
+def scan_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw log line as ``(line_id, file_name, value)``."""
+    return _lines(spark, data_dir)
+
+
+def parse_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the valid log lines, without writing them."""
+    return al.valid_actions(al.classify_lines(_lines(spark, data_dir)))

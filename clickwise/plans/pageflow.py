@@ -109,3 +109,39 @@ def page_conversion_by_sessions(spark: SparkSession, data_dir: str, path=pf.DEFA
 def page_transition_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and rates of every observed page-to-page hop."""
     return pf.transition_rates(pf.with_next_page(_actions(spark, data_dir)))
+
+
+# ------------------------------------------------------------ building blocks
+
+
+def path_page_visits(spark: SparkSession, data_dir: str, path=pf.DEFAULT_PATH) -> DataFrame:
+    """Action rows on any page of the path but the last: the rows a path's views count."""
+    return _actions(spark, data_dir).where(F.col("page_id").isin(list(path[:-1])))
+
+
+def path_hops(spark: SparkSession, data_dir: str, path=pf.DEFAULT_PATH) -> DataFrame:
+    """``(session_id, from_page, to_page)``: every occurrence of a path hop between adjacent rows."""
+    rows = pf.with_next_page(_actions(spark, data_dir))
+    pairs = rows.where("has_next").select(
+        "session_id", F.col("page_id").alias("from_page"), F.col("next_page_id").alias("to_page")
+    )
+    return pairs.join(F.broadcast(pf.hops_frame(spark, path)), ["from_page", "to_page"], "left_semi").select(
+        "session_id", "from_page", "to_page"
+    )
+
+
+def hops_with_page_views(spark: SparkSession, data_dir: str, path=pf.DEFAULT_PATH) -> DataFrame:
+    """Occurring path hops with their count and their source page's views, before dividing."""
+    rates = page_conversion_path(spark, data_dir, path)
+    return rates.select("from_page", "to_page", "hop_count", "page_views")
+
+
+def hop_counts(spark: SparkSession, data_dir: str, path=pf.DEFAULT_PATH) -> DataFrame:
+    """Occurrences of each path hop over all sessions."""
+    return hops_with_page_views(spark, data_dir, path).select("from_page", "to_page", "hop_count")
+
+
+def page_views(spark: SparkSession, data_dir: str, path=pf.DEFAULT_PATH) -> DataFrame:
+    """Rows on each page of the path but the last: the conversion denominators."""
+    visits = path_page_visits(spark, data_dir, path)
+    return visits.groupBy("page_id").agg(F.count(F.lit(1)).alias("page_views"))

@@ -10,9 +10,7 @@ from oracle import compare, duck
 
 from clickwise.plans import sql as reference_sql
 
-# Jobs whose SQL describes a streaming job's end state rather than a batch job.
-_NO_BATCH_JOB = {"hourly_category_counts"}
-NAMES = [n for n in reference_sql.names() if n not in _NO_BATCH_JOB]
+NAMES = reference_sql.names()
 
 
 @pytest.mark.parametrize("name", NAMES)
