@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clickwise.functions.ranking import rank_all, top_n, top_n_per_group
 from clickwise.functions.text import split_ids
+from clickwise.session import work_dir
 from clickwise.operators import mentions as m
 
 COUNT_COLUMNS = ("click_count", "order_count", "pay_count")
@@ -55,15 +56,19 @@ def pivoted_counts(mentions_df: DataFrame) -> DataFrame:
     )
 
 
-def behavior_counts(mentions_df: DataFrame) -> DataFrame:
-    """``(category_id, behavior, n)``: mentions per category and behaviour."""
-    return mentions_df.groupBy("category_id", "behavior").agg(F.count(F.lit(1)).alias("n"))
+def single_counts(mentions_df: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The click, order and payment counts per category, as three separate tables.
 
-
-def single_count(by_behavior: DataFrame, behavior: str) -> DataFrame:
-    """One behaviour's count per category, e.g. ``(category_id, click_count)``."""
-    name = _BEHAVIOR_COUNT[behavior]
-    return by_behavior.where(F.col("behavior") == behavior).select("category_id", F.col("n").alias(name))
+    All three come from one aggregation of the mentions, each keeping the
+    categories its behaviour names.  The aggregate (one row per category) is
+    checkpointed to the session's checkpoint folder, so the input is scanned
+    and shuffled once for all three instead of once per count.
+    """
+    work_dir(mentions_df.sparkSession)
+    counts = count_mentions(mentions_df).checkpoint(eager=True)
+    return tuple(
+        counts.where(F.col(c) > 0).select("category_id", c) for c in COUNT_COLUMNS
+    )
 
 
 def click_counts(inp: DataFrame) -> DataFrame:

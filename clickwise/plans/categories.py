@@ -57,16 +57,10 @@ def ranking_from_lines(lines: DataFrame, mode: str = m.EXCLUSIVE, n: int = 10, j
 def joined_counts(inp: DataFrame, mode: str = m.INDEPENDENT) -> DataFrame:
     """Counters built as three single counts joined by category.
 
-    The three counts come from one pre-aggregated ``(category, behaviour)``
-    table, so the input is scanned and shuffled once however the counts
-    are combined afterwards.
+    The three counts are cut from one aggregation, so the input is scanned
+    and shuffled once however the counts are combined afterwards.
     """
-    by_behavior = cat.behavior_counts(m.mentions(inp, mode, keep=[]))
-    return cat.join_counts(
-        cat.single_count(by_behavior, "click"),
-        cat.single_count(by_behavior, "order"),
-        cat.single_count(by_behavior, "payment"),
-    )
+    return cat.join_counts(*cat.single_counts(m.mentions(inp, mode, keep=[])))
 
 
 def run_line_ranking(
@@ -106,12 +100,7 @@ def hot_categories_top10_joined(spark: SparkSession, data_dir: str) -> DataFrame
 def hot_categories_top10_unioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten categories, independent counting, from stacked single counts."""
     inp = m.from_actions(_actions(spark, data_dir))
-    by_behavior = cat.behavior_counts(m.independent_mentions(inp, keep=[]))
-    stacked = cat.stack_counts(
-        cat.single_count(by_behavior, "click"),
-        cat.single_count(by_behavior, "order"),
-        cat.single_count(by_behavior, "payment"),
-    )
+    stacked = cat.stack_counts(*cat.single_counts(m.independent_mentions(inp, keep=[])))
     return cat.top_categories(cat.merge_counts(stacked), 10)
 
 
@@ -329,12 +318,8 @@ def category_counts_joined(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_counts_unioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three single counts padded with zeros and stacked: up to three rows per category."""
-    by_behavior = cat.behavior_counts(m.independent_mentions(m.from_actions(_actions(spark, data_dir)), keep=[]))
-    return cat.stack_counts(
-        cat.single_count(by_behavior, "click"),
-        cat.single_count(by_behavior, "order"),
-        cat.single_count(by_behavior, "payment"),
-    )
+    mentions = m.independent_mentions(m.from_actions(_actions(spark, data_dir)), keep=[])
+    return cat.stack_counts(*cat.single_counts(mentions))
 
 
 def category_counts_pivoted(spark: SparkSession, data_dir: str) -> DataFrame:
