@@ -60,14 +60,15 @@ def page_conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_hops(paths: DataFrame) -> DataFrame:
     """``(path_id, from_page, to_page)``: the distinct consecutive page pairs of every path."""
-    steps = paths.select("path_id", F.posexplode("pages").alias("pos", "page"))
-    a, b = steps.alias("a"), steps.alias("b")
-    pairs = a.join(b, (F.col("a.path_id") == F.col("b.path_id")) & (F.col("b.pos") == F.col("a.pos") + 1))
-    return pairs.select(
-        F.col("a.path_id").alias("path_id"),
-        F.col("a.page").alias("from_page"),
-        F.col("b.page").alias("to_page"),
-    ).distinct()
+    pages = F.col("pages")
+    pairs = F.when(
+        F.size(pages) >= 2,
+        F.transform(
+            F.sequence(F.lit(0), F.size(pages) - 2),
+            lambda i: F.struct(F.get(pages, i).alias("from_page"), F.get(pages, i + 1).alias("to_page")),
+        ),
+    )
+    return paths.select("path_id", F.inline(pairs)).distinct()
 
 
 def page_conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:

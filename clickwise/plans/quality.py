@@ -78,7 +78,7 @@ def export_action_log_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_partition_by_behavior(actions: DataFrame, out_path: str) -> DataFrame:
     """Write every row into the folder of its behaviour and date; return rows per folder."""
     tagged = actions.withColumn("behavior", q.behavior_or_none())
-    write_table(tagged, out_path, partition_by=["behavior", "date"])
+    write_table(tagged, out_path, partition_by=["behavior", "date"], cluster_by=["action_id"])
     written = read_written(actions.sparkSession, out_path, ACTIONS_SCHEMA.replace("date string, ", "") + ", behavior string, date string")
     return written.groupBy("behavior", "date").agg(F.count(F.lit(1)).alias("row_count"))
 

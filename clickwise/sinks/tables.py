@@ -8,13 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+def write_table(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
+) -> str:
     """Write ``df`` as Parquet at ``path``, replacing what was there.
 
     Spark commits a job's files only when every task has succeeded, so a
     stopped run leaves the previous table in place and a rerun simply
     writes it again.
+
+    With ``cluster_by`` the rows are first range partitioned by the folder
+    columns and then ``cluster_by``: each task writes a contiguous run of
+    keys, so a folder gets a few files of even size instead of one small
+    file from every task, and a large folder is still spread over many tasks.
     """
+    if cluster_by:
+        df = df.repartitionByRange(*partition_by, *cluster_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
