@@ -154,14 +154,26 @@ def ingest_outcomes(classified: DataFrame) -> DataFrame:
     )
 
 
-def parse_actions(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_actions(lines: DataFrame, on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
     """Turn log lines into (typed actions, quarantined lines).
 
-    Every line lands in exactly one of the two.  Text fields stay untouched,
-    sentinels included; the five integer fields become bigint.
+    ``on_error`` says what an invalid line does: ``quarantine`` (the
+    default) puts it in the second frame, ``drop`` leaves it out silently
+    (the second frame is then empty), and ``fail`` makes the job that reads
+    the typed rows stop with an error naming the first bad line it meets.
+    Text fields stay untouched, sentinels included; the five integer fields
+    become bigint.
     """
     classified = classify_lines(lines)
-    return valid_actions(classified), invalid_lines(classified)
+    if on_error == "fail":
+        message = F.concat(F.lit("invalid log line "), F.col("line_id").cast("string"), F.lit(": "), F.col("reason"))
+        checked = classified.withColumn("_check", F.when(F.col("reason").isNotNull(), F.raise_error(message)))
+        return valid_actions(checked.where(F.col("_check").isNull())), invalid_lines(classified.limit(0))
+    if on_error == "drop":
+        return valid_actions(classified), invalid_lines(classified.limit(0))
+    if on_error == "quarantine":
+        return valid_actions(classified), invalid_lines(classified)
+    raise ValueError(f"unknown on_error {on_error!r}; use 'quarantine', 'drop' or 'fail'")
 
 
 def split_action_fields(lines: DataFrame) -> DataFrame:
