@@ -18,3 +18,18 @@ def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows read from few file splits over all cores before heavy per-row work.
+
+    A table stored as one small file is read by one task, so everything up
+    to the first shuffle would run on one core.  When the frame has fewer
+    partitions than the session's default parallelism it is hash
+    partitioned on ``keys`` (deterministic, so a retried task sees the same
+    rows); a large input, already read by many tasks, is returned as is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.operators import activity as a
+from clickwise.functions.sizing import spread
 from clickwise.sources.tables import read_table
 
 
 def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "visit_actions")
+    # these jobs first drop re-delivered copies by action id; spreading a
+    # small input by that key also gives the de-duplication its partitioning
+    return spread(read_table(spark, data_dir, "visit_actions"), "action_id")
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.functions.behavior import behavior_of, is_click, is_order, is_payment
-from clickwise.functions.sizing import small_side
+from clickwise.functions.sizing import small_side, spread
 from clickwise.functions.text import canonical_id, is_canonical_id, split_ids
 from clickwise.functions.times import text_time
 from clickwise.operators import categories as cat
@@ -28,6 +28,10 @@ def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "visit_actions")
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "action_lines"), "line_id")
+
+
 # ---------------------------------------------------------------- raw log jobs
 
 
@@ -83,14 +87,14 @@ def run_line_ranking(
 def hot_categories_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten categories of the raw log, each line counted under its first behaviour only."""
     out = run_dir(spark, "hot_categories_top10")
-    run_line_ranking(spark, read_table(spark, data_dir, "action_lines"), out, m.EXCLUSIVE)
+    run_line_ranking(spark, _lines(spark, data_dir), out, m.EXCLUSIVE)
     return read_written(spark, out, RANKING_SCHEMA)
 
 
 def hot_categories_top10_joined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten categories of the raw log, behaviours counted independently and joined by category."""
     out = run_dir(spark, "hot_categories_top10_joined")
-    run_line_ranking(spark, read_table(spark, data_dir, "action_lines"), out, m.INDEPENDENT, joined=True)
+    run_line_ranking(spark, _lines(spark, data_dir), out, m.INDEPENDENT, joined=True)
     return read_written(spark, out, RANKING_SCHEMA)
 
 

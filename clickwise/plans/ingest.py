@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwise.functions.sizing import spread
 from clickwise.session import run_dir
 from clickwise.sinks.tables import write_table
 from clickwise.sources import action_log as al
@@ -24,7 +25,7 @@ LANDED_SCHEMA = TYPED_SCHEMA + ", value string, reason string, outcome string"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "action_lines")
+    return spread(read_table(spark, data_dir, "action_lines"), "line_id")
 
 
 def run_ingest(lines: DataFrame, out_path: str) -> dict:

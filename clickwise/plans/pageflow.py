@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.functions.sizing import small_side
+from clickwise.functions.sizing import small_side, spread
 from clickwise.operators import pageflow as pf
 from clickwise.operators.sessions import SessionOrder
 from clickwise.plans.categories import with_area
@@ -54,7 +54,7 @@ def run_line_conversion(spark: SparkSession, lines: DataFrame, out_path: str, pa
 def page_conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single-hop rates of the path 1..7 over the raw text log, written and read back."""
     out = run_dir(spark, "page_conversion_rate")
-    run_line_conversion(spark, read_table(spark, data_dir, "action_lines"), out)
+    run_line_conversion(spark, spread(read_table(spark, data_dir, "action_lines"), "line_id"), out)
     return read_written(spark, out, RATES_SCHEMA)
 
 

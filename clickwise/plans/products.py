@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickwise.functions.sizing import small_side
+from clickwise.functions.sizing import small_side, spread
 from clickwise.operators import products as p
 from clickwise.plans.categories import hot_categories_top10_pivoted
 from clickwise.sources.tables import read_table
 
 
 def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "visit_actions")
+    # these jobs first drop re-delivered copies by action id; spreading a
+    # small input by that key also gives the de-duplication its partitioning
+    return spread(read_table(spark, data_dir, "visit_actions"), "action_id")
 
 
 def product_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickwise.operators import quality as q
 from clickwise.session import run_dir
 from clickwise.sinks.tables import read_written, write_table
+from clickwise.functions.sizing import spread
 from clickwise.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -23,7 +24,9 @@ ACTIONS_SCHEMA = (
 
 
 def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "visit_actions")
+    # these jobs first drop re-delivered copies by action id; spreading a
+    # small input by that key also gives the de-duplication its partitioning
+    return spread(read_table(spark, data_dir, "visit_actions"), "action_id")
 
 
 def dedupe_visit_actions(spark: SparkSession, data_dir: str) -> DataFrame:

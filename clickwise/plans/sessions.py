@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.operators import session_stats as st
 from clickwise.operators import sessions as se
+from clickwise.functions.sizing import spread
 from clickwise.sources.tables import read_table
 
 
@@ -28,24 +29,30 @@ def session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return se.session_paths(_actions(spark, data_dir))
 
 
+def _distinct_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    # statistics over distinct actions drop copies by action id first; spreading
+    # a small input by that key also gives the de-duplication its partitioning
+    return spread(_actions(spark, data_dir), "action_id")
+
+
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per session."""
-    return st.session_summary(_actions(spark, data_dir))
+    return st.session_summary(_distinct_source(spark, data_dir))
 
 
 def page_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average and longest stay on each page before the session's next action."""
-    return st.page_dwell_time(_actions(spark, data_dir))
+    return st.page_dwell_time(_distinct_source(spark, data_dir))
 
 
 def entry_page_bounce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions and single-action sessions per entry page."""
-    return st.entry_page_bounce(_actions(spark, data_dir))
+    return st.entry_page_bounce(_distinct_source(spark, data_dir))
 
 
 def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of sessions per session length."""
-    return st.session_length_distribution(_actions(spark, data_dir))
+    return st.session_length_distribution(_distinct_source(spark, data_dir))
 
 
 def page_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
