@@ -47,26 +47,26 @@ def action_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_export(actions: DataFrame, out_path: str) -> DataFrame:
-    """Write writable distinct actions as text log lines, and the rejected rows.
+    """Write writable distinct actions as text log lines, and keep the rejected rows.
 
-    Distinct actions are computed once and staged with their line and a
-    writable flag; the text files (``lines``), the ``(action_id, line)`` table
-    and the rejected rows (``rejected``) are all cut from that stage.
-    Returns the ``(action_id, line)`` table.
+    Distinct actions are computed once and written as one table partitioned
+    by ``writable``: ``rows/writable=true`` holds each writable action with
+    its line, ``rows/writable=false`` the rejected rows.  The text files
+    (``lines``) are cut from the writable part.  Returns ``(action_id, line)``
+    of the written lines.
     """
     spark = actions.sparkSession
     staged = q.dedupe_actions(actions).select(
-        "*", q.exportable(actions).alias("_ok"), q.log_line().alias("line")
+        "*", q.log_line().alias("line"), q.exportable(actions).alias("writable")
     )
-    write_table(staged, f"{out_path}/_stage")
-    stage = spark.read.parquet(f"{out_path}/_stage")
-    lines = stage.where("_ok").select("action_id", "line")
-    write_table(lines, f"{out_path}/table")
+    write_table(staged, f"{out_path}/rows", partition_by=["writable"])
+    rows = spark.read.parquet(f"{out_path}/rows")
+    writable = F.col("writable").cast("string") == "true"
+    lines = rows.where(writable).select("action_id", "line")
     lines.select("line").write.mode("overwrite").text(f"{out_path}/lines")
-    write_table(stage.where(~F.col("_ok")).drop("_ok", "line"), f"{out_path}/rejected")
-    n_rejected = spark.read.parquet(f"{out_path}/rejected").count()
+    n_rejected = rows.where(~writable).count()
     log.info("rejected %d rows that cannot be written as log lines", n_rejected)
-    return spark.read.parquet(f"{out_path}/table")
+    return lines
 
 
 def export_action_log_text(spark: SparkSession, data_dir: str) -> DataFrame:
