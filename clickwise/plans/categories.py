@@ -349,3 +349,24 @@ def hourly_category_counts(spark: SparkSession, data_dir: str, lateness_hours: i
     kept = actions.withColumn("window_start", hour).where(F.col("received_at") < deadline)
     counts = cat.category_counts(m.from_actions(kept, keep=["window_start"]), m.EXCLUSIVE, groups=["window_start"])
     return counts.select("window_start", "category_id", *cat.COUNT_COLUMNS)
+
+
+def category_counts_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counters rolled up from categories to their departments, exclusive counting.
+
+    A category text joins the categories table on its exact decimal form;
+    texts naming no category, and categories without a department, fall in
+    the NULL department.  ``categories`` is the number of category texts
+    counted in each department.
+    """
+    counts = category_counts(spark, data_dir)
+    departments = small_side(
+        read_table(spark, data_dir, "categories").select(
+            F.col("category_id").cast("string").alias("category_id"), "department"
+        )
+    )
+    rolled = counts.join(departments, "category_id", "left").groupBy("department")
+    return rolled.agg(
+        F.count(F.lit(1)).alias("categories"),
+        *[F.sum(c).cast("bigint").alias(c) for c in cat.COUNT_COLUMNS],
+    )

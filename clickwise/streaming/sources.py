@@ -31,19 +31,6 @@ def line_stream(spark: SparkSession, path: str, max_files: int | None = None) ->
     return _stream(spark, path, LINES_SCHEMA, max_files)
 
 
-def text_line_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Raw log lines arriving as text files; ``line_id`` orders lines within a file."""
-    reader = spark.readStream.format("text")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    raw = reader.load(path)
-    return raw.select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_path").alias("file_name"),
-        "value",
-    )
-
-
 def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
