@@ -59,11 +59,6 @@ def transitions(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     return trans.withColumn("page_views", F.sum("n").over(per_page).cast("bigint"))
 
 
-def page_views_of(trans: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """Views per page (and group): every row on the page, whatever follows it."""
-    return trans.where(F.col("page_id").isNotNull()).select(*groups, "page_id", "page_views").distinct()
-
-
 def hop_counts_of(trans: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Occurrences of every observed hop between two known pages, with the source's views."""
     hops = trans.where(F.col("page_id").isNotNull() & F.col("next_page_id").isNotNull())

@@ -64,9 +64,4 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file functions can use the path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-__all__ = ["local_session", "work_dir", "run_dir", "path_exists", "local_path"]
+__all__ = ["local_session", "work_dir", "run_dir", "path_exists"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickwise.operators import categories as cat
 from clickwise.operators import mentions as m
 from clickwise.plans.categories import joined_counts, ranking_from_lines, write_daily_counts
-from clickwise.plans.ingest import run_ingest, typed_table
+from clickwise.plans.ingest import quarantine_table, run_ingest, typed_table
 from clickwise.plans.quality import run_export
 from clickwise.sources.action_log import well_formed_fields
 from clickwise.sources.tables import read_table
@@ -119,3 +119,22 @@ def test_line_and_partition_counts_add_up(spark, sf0001):
     assert valid + rejected == lines
     rows = read_table(spark, sf0001, "visit_actions").count()
     assert job("partition_actions_by_behavior")(spark, sf0001).agg(F.sum("row_count")).first()[0] == rows
+
+
+def test_ingest_lands_every_line_once(spark, sf0001, scratch):
+    lines = read_table(spark, sf0001, "action_lines")
+    counts = run_ingest(lines, f"{scratch}/landed")
+    typed = typed_table(spark, f"{scratch}/landed")
+    quarantined = quarantine_table(spark, f"{scratch}/landed")
+    assert typed.count() + quarantined.count() == lines.count()
+    assert typed.count() == counts["valid"]
+    assert quarantined.where(F.col("reason").isNull()).count() == 0
+    ids = typed.select("line_id").unionByName(quarantined.select("line_id"))
+    assert ids.distinct().count() == lines.count()
+
+
+def test_summed_indicators_equal_counts(spark, sf0001):
+    inp = m.from_actions(read_table(spark, sf0001, "visit_actions"))
+    summed = cat.summed_indicators(m.indicators(m.exclusive_mentions(inp, keep=[])))
+    counts = cat.category_counts(inp)
+    assert sorted(summed.collect()) == sorted(counts.select(*summed.columns).collect())
