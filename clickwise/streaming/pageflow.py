@@ -11,7 +11,8 @@ appears on both sides and cancels out.
 
 State, all below one folder:
 
-* ``rows``    - every row received, one folder per batch, partitioned by day;
+* ``rows``    - every row received, one folder per batch, partitioned by chunk
+  (one file per chunk per batch);
 * ``edges``   - first and last row of each chunk touched by a batch;
 * ``hops``    - running ``(from_page, to_page, n)`` counters, one version per batch;
 * ``views``   - running ``(page_id, n)`` counters, one version per batch.
@@ -34,7 +35,7 @@ from clickwise.session import path_exists
 from clickwise.streaming import versioned as vt
 
 ROW_COLS = ("session_id", "action_time", "action_id", "page_id")
-ROWS_SCHEMA = "session_id string, action_time string, action_id bigint, page_id bigint, day string, batch bigint"
+ROWS_SCHEMA = "session_id string, action_time string, action_id bigint, page_id bigint, chunk string, batch bigint"
 _EDGE = "struct<action_time:string,action_id:bigint,page_id:bigint>"
 EDGES_SCHEMA = f"session_id string, _chunk string, first {_EDGE}, last {_EDGE}, batch bigint"
 HOPS_SCHEMA = "from_page bigint, to_page bigint, n bigint"
@@ -99,10 +100,9 @@ def update_page_flow(batch: DataFrame, batch_id: int, root: str) -> None:
 
     if path_exists(spark, f"{root}/rows"):
         stored = spark.read.schema(ROWS_SCHEMA).parquet(f"{root}/rows").where(F.col("batch") < batch_id)
-        # the day folders a batch touches are read, every other day is pruned
-        days = touched.select(F.substring("_chunk", 1, 10).alias("day")).distinct()
-        stored = stored.join(days, "day", "left_semi")
-        old = _chunked(stored).join(touched, ["session_id", "_chunk"], "left_semi").select(*ROW_COLS)
+        # joining on the partition column lets Spark read only the chunk folders the batch touches
+        stored = stored.withColumnRenamed("chunk", "_chunk")
+        old = stored.join(touched, ["session_id", "_chunk"], "left_semi").select(*ROW_COLS)
     else:
         old = spark.createDataFrame([], ", ".join(ROWS_SCHEMA.split(", ")[:4]))
     neighbours = _neighbour_rows(spark, root, touched, batch_id)
@@ -125,10 +125,8 @@ def update_page_flow(batch: DataFrame, batch_id: int, root: str) -> None:
         F.max_by(_row(), F.struct("action_time", "action_id")).alias("last"),
     )
     edges.write.mode("overwrite").parquet(f"{root}/edges/batch={batch_id}")
-    stored_rows = new.withColumn("day", F.substring("_chunk", 1, 10)).drop("_chunk").repartition("day")
-    stored_rows.sortWithinPartitions("session_id").write.mode("overwrite").partitionBy("day").parquet(
-        f"{root}/rows/batch={batch_id}"
-    )
+    stored_rows = new.withColumnRenamed("_chunk", "chunk").repartition("chunk")
+    stored_rows.write.mode("overwrite").partitionBy("chunk").parquet(f"{root}/rows/batch={batch_id}")
     before.unpersist()
     new.unpersist()
 
