@@ -44,7 +44,7 @@ def hourly_behavior_counts(actions: DataFrame) -> DataFrame:
 
 def user_behavior_summary(actions: DataFrame) -> DataFrame:
     """One row per known user: sessions, actions by behaviour, first and last action time."""
-    rows = dedupe_actions(actions).where(F.col("user_id").isNotNull()).withColumn("b", behavior_of())
+    rows = dedupe_actions(actions.where(F.col("user_id").isNotNull())).withColumn("b", behavior_of())
     b = F.col("b")
     return rows.groupBy("user_id").agg(
         F.count_distinct("session_id").alias("sessions"),

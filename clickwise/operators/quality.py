@@ -58,8 +58,12 @@ def date_mismatch() -> Column:
 
 
 def late_arrivals(actions: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
-    """Distinct actions that arrived more than ``lateness_seconds`` after they happened."""
-    late = dedupe_actions(actions).where(is_late(lateness_seconds))
+    """Distinct actions that arrived more than ``lateness_seconds`` after they happened.
+
+    Copies are identical, so the lateness test runs before de-duplication
+    and only late rows are shuffled.
+    """
+    late = dedupe_actions(actions.where(is_late(lateness_seconds)))
     return late.select(
         "action_id",
         "session_id",

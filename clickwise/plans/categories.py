@@ -231,7 +231,8 @@ def write_daily_counts(actions: DataFrame, out_path: str, dates: list[str] | Non
     if dates is not None:
         actions = actions.where(F.col("date").isin(dates))
     counts = cat.category_counts(m.from_actions(actions, keep=["date"]), m.EXCLUSIVE, groups=["date"])
-    return replace_partitions(counts, out_path, ["date"])
+    # a date's counters are a few rows: one file per date folder
+    return replace_partitions(counts.repartition("date"), out_path, ["date"])
 
 
 def category_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
