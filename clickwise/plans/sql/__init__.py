@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, written for DuckDB over the same tables.
+"""Result SQL for the jobs, written for DuckDB over the same tables.
 
 Each file states what one job returns in plain SQL, independently of the
 Spark plan, and the tests compare the two on small tables.  Tables are
@@ -11,10 +11,10 @@ from importlib import resources
 
 
 def names() -> list[str]:
-    """Names of the jobs that have reference SQL."""
+    """Names of the jobs that have result SQL."""
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
 
 
 def load(name: str) -> str:
-    """The reference SQL of job ``name``."""
+    """The result SQL of job ``name``."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()

@@ -1,4 +1,4 @@
-"""Compare a job's DataFrame with its reference SQL run by DuckDB."""
+"""Compare a job's DataFrame with its result SQL run by DuckDB."""
 
 from __future__ import annotations
 

@@ -90,6 +90,7 @@ def test_canonical_id(spark, text, value):
 
 
 def test_malformed_lines(spark):
+    # made-up lines, each broken in one way
     good = "2024-03-01_1_s1_2_2024-03-01 10:00:05_null_1_11_null_null_null_null_11"
     lines = [
         good,

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns what the SQL returns, on small and on odd tables."""
+"""Every job with result SQL returns what the SQL returns, on small and on odd tables."""
 
 from __future__ import annotations
 
@@ -8,14 +8,14 @@ import pytest
 from jobs import job
 from oracle import compare, duck
 
-from clickwise.plans import sql as reference_sql
+from clickwise.plans import sql as result_sql
 
-NAMES = reference_sql.names()
+NAMES = result_sql.names()
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_sql_small(spark, sf0001, name):
-    diff = compare(job(name)(spark, sf0001), duck(sf0001), reference_sql.load(name))
+    diff = compare(job(name)(spark, sf0001), duck(sf0001), result_sql.load(name))
     assert diff is None, diff
 
 
@@ -26,5 +26,5 @@ def test_matches_sql_odd(spark, data_root, name):
         pytest.skip("no odd tables")
     if name == "search_keyword_counts":
         pytest.skip("DuckDB lower-cases some letters differently; covered by test_activity")
-    diff = compare(job(name)(spark, odd), duck(odd), reference_sql.load(name))
+    diff = compare(job(name)(spark, odd), duck(odd), result_sql.load(name))
     assert diff is None, diff

@@ -13,7 +13,7 @@ from clickwise.functions.text import split_ids, strict_bigint
 from clickwise.sources import action_log as al
 
 
-def reference_split(text: str) -> list[str]:
+def plain_split(text: str) -> list[str]:
     """Split on ',' and drop trailing empty pieces; an all-comma text gives nothing."""
     pieces = text.split(",")
     while len(pieces) > 1 and pieces[-1] == "":
@@ -23,7 +23,7 @@ def reference_split(text: str) -> list[str]:
     return pieces
 
 
-def reference_int(text: str) -> int | None:
+def plain_int(text: str) -> int | None:
     s = text.strip()
     if not re.fullmatch(r"[+-]?[0-9]+", s):
         return None
@@ -41,16 +41,16 @@ int_text = st.one_of(
 
 @settings(max_examples=25, deadline=None)
 @given(st.lists(id_text, min_size=1, max_size=40))
-def test_split_ids_matches_reference(spark, texts):
+def test_split_ids_matches_plain_rule(spark, texts):
     got = [r.ids for r in spark.createDataFrame([(t,) for t in texts], "s string").select(split_ids("s").alias("ids")).collect()]
-    assert got == [reference_split(t) for t in texts]
+    assert got == [plain_split(t) for t in texts]
 
 
 @settings(max_examples=25, deadline=None)
 @given(st.lists(int_text, min_size=1, max_size=40))
-def test_strict_bigint_matches_reference(spark, texts):
+def test_strict_bigint_matches_plain_rule(spark, texts):
     got = [r.v for r in spark.createDataFrame([(t,) for t in texts], "s string").select(strict_bigint("s").alias("v")).collect()]
-    assert got == [reference_int(t) for t in texts]
+    assert got == [plain_int(t) for t in texts]
 
 
 def test_on_error_modes(spark):
