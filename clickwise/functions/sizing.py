@@ -29,7 +29,12 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     partitioned on ``keys`` (deterministic, so a retried task sees the same
     rows); a large input, already read by many tasks, is returned as is.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without the RDD API (Spark Connect) keep the frame as it is
+        return df
+    if partitions >= target:
         return df
     return df.repartition(target, *keys)
