@@ -3,7 +3,7 @@
     python -m clickwise <job> <data_dir> [--out PATH] [--show N]
 
 ``data_dir`` holds the tables as ``<name>.parquet``.  With ``--out`` the
-result is written there as Parquet (replacing what was there); otherwise
+result is written there as Parquet (an existing path is refused); otherwise
 the first ``--show`` rows are printed.  ``python -m clickwise --list``
 names every job.
 """
@@ -52,7 +52,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = local_session()
     result = registry[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

@@ -68,7 +68,13 @@ def joined_counts(inp: DataFrame, mode: str = m.INDEPENDENT) -> DataFrame:
 
 
 def run_line_ranking(
-    spark: SparkSession, lines: DataFrame, out_path: str, mode: str = m.EXCLUSIVE, n: int = 10, joined: bool = False
+    spark: SparkSession,
+    lines: DataFrame,
+    out_path: str,
+    mode: str = m.EXCLUSIVE,
+    n: int = 10,
+    joined: bool = False,
+    write_mode: str = "errorifexists",
 ) -> dict:
     """Rank categories of raw log lines, write the ranking at ``out_path``.
 
@@ -78,7 +84,7 @@ def run_line_ranking(
     fields, seen = observed_fields(lines, f"lines-{mode}")
     inp = m.from_fields(fields)
     counts = joined_counts(inp, mode) if joined else cat.category_counts(inp, mode)
-    write_table(cat.top_categories(counts, n), out_path)
+    write_table(cat.top_categories(counts, n), out_path, mode=write_mode)
     stats = dict(seen.get)
     log.info("ranked %s lines, left out %s without 13 fields", stats.get("lines"), stats.get("rejected_lines"))
     return stats
@@ -225,14 +231,19 @@ def classify_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_daily_counts(actions: DataFrame, out_path: str, dates: list[str] | None = None) -> str:
     """Write per-date counters, one folder per log date.
 
+    Without ``dates`` every date is written to a new table at ``out_path``.
     With ``dates`` only those dates are recomputed and only their folders
-    replaced; the filter reaches the Parquet scan.
+    replaced, the rest of the table is left as it is; the date filter
+    reaches the Parquet scan.
     """
     if dates is not None:
         actions = actions.where(F.col("date").isin(dates))
     counts = cat.category_counts(m.from_actions(actions, keep=["date"]), m.EXCLUSIVE, groups=["date"])
     # a date's counters are a few rows: one file per date folder
-    return replace_partitions(counts.repartition("date"), out_path, ["date"])
+    counts = counts.repartition("date")
+    if dates is None:
+        return write_table(counts, out_path, partition_by=["date"])
+    return replace_partitions(counts, out_path, ["date"])
 
 
 def category_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,14 +254,16 @@ def category_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.select("date", "category_id", "click_count", "order_count", "pay_count")
 
 
-def upsert_totals(previous: DataFrame, additions: DataFrame, out_path: str) -> str:
+def upsert_totals(previous: DataFrame, additions: DataFrame, out_path: str, mode: str = "errorifexists") -> str:
     """Write ``previous + additions`` as the new totals table at ``out_path``.
 
     The new totals are a function of the previous snapshot and the month's
-    counters only, never of ``out_path``'s current content, so rerunning a
-    stopped or finished run writes the same table: the month is applied once.
+    counters only, never of ``out_path``'s current content.  A finished run
+    is never applied again (the table exists, the write is refused); a rerun
+    that may replace a stopped run's output passes ``mode="overwrite"`` and
+    writes the same table: the month is applied once.
     """
-    return write_table(cat.merge_counts(previous, additions), out_path)
+    return write_table(cat.merge_counts(previous, additions), out_path, mode=mode)
 
 
 def upsert_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,16 +28,16 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "action_lines"), "line_id")
 
 
-def run_ingest(lines: DataFrame, out_path: str) -> dict:
+def run_ingest(lines: DataFrame, out_path: str, mode: str = "errorifexists") -> dict:
     """Land every line once: valid lines as typed rows, invalid ones in the quarantine.
 
     Lines are split, checked and typed once and written as one table
     partitioned by ``outcome``: ``outcome=valid`` is the typed action table
-    and ``outcome=quarantine`` the quarantine.  The write replaces the table
-    as a whole and Spark commits it only when every task succeeded, so a
-    rerun after a stop neither loses nor repeats a line.
+    and ``outcome=quarantine`` the quarantine.  Spark commits the table only
+    when every task succeeded, and a rerun (``mode="overwrite"``) rewrites it
+    whole from the same lines, so no line is lost or landed twice.
     """
-    write_table(al.ingest_outcomes(al.classify_lines(lines)), out_path, partition_by=["outcome"])
+    write_table(al.ingest_outcomes(al.classify_lines(lines)), out_path, partition_by=["outcome"], mode=mode)
     counts = {
         r.outcome: r["count"]
         for r in lines.sparkSession.read.parquet(out_path).groupBy("outcome").count().collect()

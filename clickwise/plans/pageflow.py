@@ -42,10 +42,12 @@ def line_conversion_rates(spark: SparkSession, lines: DataFrame, path=pf.DEFAULT
     return pf.conversion_rates(rows, pf.hops_frame(spark, path)), seen
 
 
-def run_line_conversion(spark: SparkSession, lines: DataFrame, out_path: str, path=pf.DEFAULT_PATH) -> dict:
+def run_line_conversion(
+    spark: SparkSession, lines: DataFrame, out_path: str, path=pf.DEFAULT_PATH, mode: str = "errorifexists"
+) -> dict:
     """Write the path's rates over the raw log at ``out_path``; return line counts."""
     rates, seen = line_conversion_rates(spark, lines, path)
-    write_table(rates, out_path)
+    write_table(rates, out_path, mode=mode)
     stats = dict(seen.get)
     log.info("rated %s lines, left out %s invalid", stats.get("lines"), stats.get("rejected_lines"))
     return stats

@@ -46,7 +46,7 @@ def action_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.quality_summary(_actions(spark, data_dir))
 
 
-def run_export(actions: DataFrame, out_path: str) -> DataFrame:
+def run_export(actions: DataFrame, out_path: str, mode: str = "errorifexists") -> DataFrame:
     """Write writable distinct actions as text log lines, and keep the rejected rows.
 
     Distinct actions are computed once and written as one table partitioned
@@ -59,11 +59,11 @@ def run_export(actions: DataFrame, out_path: str) -> DataFrame:
     staged = q.dedupe_actions(actions).select(
         "*", q.log_line().alias("line"), q.exportable(actions).alias("writable")
     )
-    write_table(staged, f"{out_path}/rows", partition_by=["writable"])
+    write_table(staged, f"{out_path}/rows", partition_by=["writable"], mode=mode)
     rows = spark.read.parquet(f"{out_path}/rows")
     writable = F.col("writable").cast("string") == "true"
     lines = rows.where(writable).select("action_id", "line")
-    lines.select("line").write.mode("overwrite").text(f"{out_path}/lines")
+    lines.select("line").write.mode(mode).text(f"{out_path}/lines")
     n_rejected = rows.where(~writable).count()
     log.info("rejected %d rows that cannot be written as log lines", n_rejected)
     return lines
@@ -78,10 +78,10 @@ def export_action_log_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_export(_actions(spark, data_dir), run_dir(spark, "export_action_log_text"))
 
 
-def run_partition_by_behavior(actions: DataFrame, out_path: str) -> DataFrame:
+def run_partition_by_behavior(actions: DataFrame, out_path: str, mode: str = "errorifexists") -> DataFrame:
     """Write every row into the folder of its behaviour and date; return rows per folder."""
     tagged = actions.withColumn("behavior", q.behavior_or_none())
-    write_table(tagged, out_path, partition_by=["behavior", "date"], cluster_by=["action_id"])
+    write_table(tagged, out_path, partition_by=["behavior", "date"], cluster_by=["action_id"], mode=mode)
     written = read_written(actions.sparkSession, out_path, ACTIONS_SCHEMA.replace("date string, ", "") + ", behavior string, date string")
     return written.groupBy("behavior", "date").agg(F.count(F.lit(1)).alias("row_count"))
 

@@ -39,11 +39,12 @@ def conversion_lines(rates: DataFrame) -> DataFrame:
     return rates.select("from_page", "to_page", line.alias("line"))
 
 
-def write_report(lines: DataFrame, path: str, order_by: list[str]) -> str:
+def write_report(lines: DataFrame, path: str, order_by: list[str], mode: str = "errorifexists") -> str:
     """Write report lines as one ordered text file at ``path``.
 
     Report tables are small (one line per ranked category or per hop), so
-    they are sorted into a single file.
+    they are sorted into a single file.  An existing ``path`` is refused
+    unless ``mode="overwrite"`` is passed.
     """
-    lines.orderBy(*order_by).select("line").coalesce(1).write.mode("overwrite").text(path)
+    lines.orderBy(*order_by).select("line").coalesce(1).write.mode(mode).text(path)
     return path

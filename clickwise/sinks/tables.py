@@ -9,13 +9,19 @@ from pyspark.sql.types import StructType
 
 
 def write_table(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    cluster_by: Sequence[str] = (),
+    mode: str = "errorifexists",
 ) -> str:
-    """Write ``df`` as Parquet at ``path``, replacing what was there.
+    """Write ``df`` as Parquet at ``path``.
 
-    Spark commits a job's files only when every task has succeeded, so a
-    stopped run leaves the previous table in place and a rerun simply
-    writes it again.
+    By default the write refuses an existing ``path``, so nothing already
+    there is removed; a caller who wants a rerun to replace the table passes
+    ``mode="overwrite"``.  Spark commits a job's files only when every task
+    has succeeded, so a stopped run never leaves a half table behind as if
+    it were complete.
 
     With ``cluster_by`` the rows are first range partitioned by the folder
     columns and then ``cluster_by``: each task writes a contiguous run of
@@ -24,7 +30,7 @@ def write_table(
     """
     if cluster_by:
         df = df.repartitionByRange(*partition_by, *cluster_by)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -35,7 +41,8 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds.
 
     Other partitions under ``path`` are left untouched, so one day can be
-    recomputed without rewriting the rest.
+    recomputed without rewriting the rest.  Calling this is the request to
+    replace those partitions.
     """
     (
         df.write.mode("overwrite")
