@@ -9,7 +9,7 @@ checkpoint folder, so starting again resumes where the last run stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,10 +24,33 @@ COUNTS_SCHEMA = "category_id string, click_count bigint, order_count bigint, pay
 HOURLY_SCHEMA = "window_start timestamp_ntz, " + COUNTS_SCHEMA
 
 
-def _run(writer, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
+def start_with(
+    spark: SparkSession,
+    writer,
+    checkpoint: str,
+    available_now: bool,
+    interval: str,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Start a stream writer with its checkpoint and trigger.
+
+    ``state_partitions`` sets how many partitions the query's state and
+    shuffles use.  Spark fixes that number in the checkpoint when a query
+    first starts, so it only matters for a new checkpoint; it applies to
+    this query alone (the stream takes a copy of the session's settings when
+    it starts).
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 # ------------------------------------------------------------------- ingest
@@ -40,6 +63,7 @@ def start_ingest(
     checkpoint: str,
     available_now: bool = True,
     interval: str = "1 minute",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append valid lines as typed rows and invalid lines, with a reason, to a quarantine.
 
@@ -53,7 +77,7 @@ def start_ingest(
         invalid_lines(classified).write.mode("overwrite").parquet(vt.batch_path(quarantine_path, batch_id))
         classified.unpersist()
 
-    return _run(lines.writeStream.foreachBatch(write_batch), checkpoint, available_now, interval)
+    return start_with(lines.sparkSession, lines.writeStream.foreachBatch(write_batch), checkpoint, available_now, interval, state_partitions)
 
 
 # ----------------------------------------------------------------- counters
@@ -83,12 +107,13 @@ def streaming_category_counts(actions: DataFrame) -> DataFrame:
 
 
 def start_category_counters(
-    actions: DataFrame, counters_path: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute"
+    actions: DataFrame, counters_path: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep a per-category counters table current as action rows arrive."""
     merge = _merge_updates(counters_path, ["category_id"], COUNTS_SCHEMA)
     writer = streaming_category_counts(actions).writeStream.outputMode("update").foreachBatch(merge)
-    return _run(writer, checkpoint, available_now, interval)
+    return start_with(actions.sparkSession, writer, checkpoint, available_now, interval, state_partitions)
 
 
 def start_hot_categories(
@@ -99,6 +124,7 @@ def start_hot_categories(
     n: int = 10,
     available_now: bool = True,
     interval: str = "1 minute",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep counters current and publish the top ``n`` ranking after each batch."""
 
@@ -107,7 +133,7 @@ def start_hot_categories(
 
     merge = _merge_updates(counters_path, ["category_id"], COUNTS_SCHEMA, publish)
     writer = streaming_category_counts(actions).writeStream.outputMode("update").foreachBatch(merge)
-    return _run(writer, checkpoint, available_now, interval)
+    return start_with(actions.sparkSession, writer, checkpoint, available_now, interval, state_partitions)
 
 
 # ------------------------------------------------------------------ dedupe
@@ -120,6 +146,7 @@ def start_dedupe(
     delay: str = "1 hour",
     available_now: bool = True,
     interval: str = "1 minute",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each action once, dropping re-delivered copies.
 
@@ -132,7 +159,7 @@ def start_dedupe(
     keyed = actions.withColumn("_arrival", instant(F.col("received_at"))).withWatermark("_arrival", delay)
     unique = keyed.dropDuplicates(["action_id", "_arrival"]).drop("_arrival")
     writer = unique.writeStream.format("parquet").option("path", out_path).outputMode("append")
-    return _run(writer, checkpoint, available_now, interval)
+    return start_with(actions.sparkSession, writer, checkpoint, available_now, interval, state_partitions)
 
 
 # ------------------------------------------------------------ hourly counts
@@ -164,11 +191,12 @@ def start_hourly_counts(
     lateness_hours: int = 2,
     available_now: bool = True,
     interval: str = "1 minute",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Maintain per-hour category counters; rows too late for their hour are counted apart."""
     merge = _merge_updates(counts_path, ["window_start", "category_id"], HOURLY_SCHEMA)
     writer = hourly_counts(actions, lateness_hours).writeStream.outputMode("update").foreachBatch(merge)
-    return _run(writer, checkpoint, available_now, interval)
+    return start_with(actions.sparkSession, writer, checkpoint, available_now, interval, state_partitions)
 
 
 def observed_total(query: StreamingQuery, name: str, metric: str) -> int:

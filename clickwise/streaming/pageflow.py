@@ -33,6 +33,7 @@ from clickwise.operators import pageflow as pf
 from clickwise.operators.sessions import ACTIONS, ordered_sessions
 from clickwise.session import path_exists
 from clickwise.streaming import versioned as vt
+from clickwise.streaming.jobs import start_with
 
 ROW_COLS = ("session_id", "action_time", "action_id", "page_id")
 ROWS_SCHEMA = "session_id string, action_time string, action_id bigint, page_id bigint, chunk string, batch bigint"
@@ -146,10 +147,13 @@ def current_rates(spark: SparkSession, root: str, path: Sequence[int] = pf.DEFAU
 
 
 def start_page_flow(
-    actions: DataFrame, state_root: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute"
+    actions: DataFrame,
+    state_root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str = "1 minute",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep hop and view counters current as action rows arrive, late ones included."""
     writer = actions.writeStream.foreachBatch(lambda b, i: update_page_flow(b, i, state_root))
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    return start_with(actions.sparkSession, writer, checkpoint, available_now, interval, state_partitions)
