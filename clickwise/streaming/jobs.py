@@ -199,6 +199,32 @@ def start_hourly_counts(
     return start_with(actions.sparkSession, writer, checkpoint, available_now, interval, state_partitions)
 
 
+def start_closed_hourly_counts(
+    actions: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    lateness_hours: int = 2,
+    available_now: bool = True,
+    interval: str = "1 minute",
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Append each hour's category counters once, when the hour can take no more rows.
+
+    The same counting as :func:`start_hourly_counts`, in append mode: an
+    hour is written when the event-time watermark (latest action time minus
+    the allowed lateness) passes its end.  Rows arrive in arrival order and
+    an action never arrives before it happens, so by then every later row
+    is too late for that hour and the written counters are final.
+    """
+    writer = (
+        hourly_counts(actions, lateness_hours)
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", out_path)
+    )
+    return start_with(actions.sparkSession, writer, checkpoint, available_now, interval, state_partitions)
+
+
 def observed_total(query: StreamingQuery, name: str, metric: str) -> int:
     """Sum of an observed metric over the progress reports of a query."""
     total = 0

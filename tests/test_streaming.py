@@ -141,3 +141,23 @@ def test_hourly_counts_leave_out_too_late_rows(spark, scratch):
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
     too_late = actions.count() - kept.count()
     assert sum(jobs.observed_total(q, "lateness", "too_late") for q in queries) == too_late
+
+
+def test_closed_hours_are_written_once_and_final(spark, scratch):
+    actions = _made_up_actions(spark, seed=17)
+    for _ in _feed(actions, f"{scratch}/src"):
+        jobs.start_closed_hourly_counts(
+            action_stream(spark, f"{scratch}/src/part-*"), f"{scratch}/closed", f"{scratch}/ck"
+        ).awaitTermination()
+    closed = spark.read.parquet(f"{scratch}/closed")
+    hour = F.date_trunc("hour", F.to_timestamp_ntz("action_time"))
+    kept = actions.where(F.col("received_at") < hour + F.make_dt_interval(F.lit(0), F.lit(3)))
+    full = cat.count_mentions(
+        m.exclusive_mentions(m.from_actions(kept.withColumn("window_start", hour), keep=["window_start"]), keep=["window_start"]),
+        groups=["window_start"],
+    )
+    assert closed.count() > 0
+    assert closed.select("window_start", "category_id").distinct().count() == closed.count()
+    written = sorted(tuple(r) for r in closed.select(*full.columns).collect())
+    expected = {tuple(r) for r in full.collect()}
+    assert all(r in expected for r in written)
