@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from clickwise.functions.behavior import is_click
@@ -17,9 +20,13 @@ def _within(approx: float, true: int) -> bool:
     return abs(approx - true) <= (1 if true < 20 else 0.05 * true)
 
 
-def test_distinct_users_per_category(spark, sf001):
-    got = {r.category_id: r.approx_users for r in plans.approx_distinct_users_per_category(spark, sf001).collect()}
-    mentions = m.exclusive_mentions(m.from_actions(read_table(spark, sf001, "visit_actions"), keep=["user_id"]))
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_distinct_users_per_category(spark, data_root, tables):
+    data = f"{data_root}/{tables}"
+    if not os.path.isdir(data):
+        pytest.skip(f"no {tables} tables")
+    got = {r.category_id: r.approx_users for r in plans.approx_distinct_users_per_category(spark, data).collect()}
+    mentions = m.exclusive_mentions(m.from_actions(read_table(spark, data, "visit_actions"), keep=["user_id"]))
     true = {r.category_id: r.n for r in mentions.groupBy("category_id").agg(F.count_distinct("user_id").alias("n")).collect()}
     assert got.keys() == true.keys()
     assert all(_within(got[k], true[k]) for k in true)
@@ -59,9 +66,13 @@ def _check_top(got, true: dict[str, int]):
     assert [r.rank for r in ordered] == list(range(1, len(got) + 1))
 
 
-def test_top_clicked_categories(spark, sf001):
-    got = plans.approx_top_clicked_categories(spark, sf001).collect()
-    clicks = read_table(spark, sf001, "visit_actions").where(is_click())
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_top_clicked_categories(spark, data_root, tables):
+    data = f"{data_root}/{tables}"
+    if not os.path.isdir(data):
+        pytest.skip(f"no {tables} tables")
+    got = plans.approx_top_clicked_categories(spark, data).collect()
+    clicks = read_table(spark, data, "visit_actions").where(is_click())
     true = {r.c: r.n for r in clicks.groupBy(F.col("click_category_id").cast("string").alias("c")).count().withColumnRenamed("count", "n").collect()}
     _check_top(got, true)
 
