@@ -165,3 +165,11 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
         last = min(max(last, first + 1), len(texts))
         yield Texts(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
+
+
+def covered(starts: np.ndarray, width: int, count: int) -> np.ndarray:
+    """Which of ``count`` places lie in one of the windows that begin at ``starts``."""
+    edges = np.zeros(count + width + 1, dtype=np.int64)
+    np.add.at(edges, starts, 1)
+    np.add.at(edges, starts + width, -1)
+    return np.cumsum(edges)[:count] > 0
