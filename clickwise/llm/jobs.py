@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.llm import bpe, quality
+from clickwise.llm import bpe, mixing, quality, site_lines
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,3 +30,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality.judge(documents.select("doc_id", "text", "lang", "source"), quality.fit(documents))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "outlyingness", "lang", "source")
+
+
+def page_text_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's visible text without the lines that its site repeats."""
+    pages = _table(spark, data_dir, "pages").select(
+        "page_id", site_lines.url_host(F.col("url")).alias("host"), site_lines.html_lines(F.col("html")).alias("text")
+    )
+    return site_lines.drop_boilerplate(pages, "host")
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of the sources at their target weights takes."""
+    mixed = mixing.mix(_table(spark, data_dir, "documents")).documents
+    return mixed.select(F.col("key").alias("doc_id"), "size", "source_size", "target", "taken", "source")
