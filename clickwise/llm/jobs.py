@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.llm import bpe, mixing, quality, site_lines
+from clickwise.llm import bpe, mixing, quality, site_lines, topk
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,3 +44,11 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of the sources at their target weights takes."""
     mixed = mixing.mix(_table(spark, data_dir, "documents")).documents
     return mixed.select(F.col("key").alias("doc_id"), "size", "source_size", "target", "taken", "source")
+
+
+def top_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth vector with all others, in 64ths."""
+    scaled = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")).cast("double"))
+    vectors = topk.valid_vectors(_table(spark, data_dir, "embeddings"), "embedding")
+    vectors = vectors.select("vec_id", scaled.alias("vector"))
+    return topk.top_inner_products(vectors, F.col("vec_id") % 20 == 0)
