@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.llm import bpe, mixing, quality, site_lines, topk
+from clickwise.llm import bpe, mixing, quality, similar_sets, site_lines, topk
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,3 +52,8 @@ def top_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = topk.valid_vectors(_table(spark, data_dir, "embeddings"), "embedding")
     vectors = vectors.select("vec_id", scaled.alias("vector"))
     return topk.top_inner_products(vectors, F.col("vec_id") % 20 == 0)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of documents with nearly the same 3-word sequences."""
+    return similar_sets.similar_groups(_table(spark, data_dir, "documents"))
