@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.llm import bpe, mixing, quality, similar_sets, site_lines, topk
+from clickwise.llm import bpe, mixing, quality, repeats, similar_sets, site_lines, topk
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,3 +57,9 @@ def top_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of documents with nearly the same 3-word sequences."""
     return similar_sets.similar_groups(_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without runs of 20 words that an earlier one holds."""
+    rows = repeats.remove_repeats(_table(spark, data_dir, "documents"))
+    return rows.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
