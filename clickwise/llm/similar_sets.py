@@ -3,13 +3,15 @@
 All sets keep their n-grams in one global order, that of the hashes.  Equal sets are one
 node.  Two similar sets differ in few n-grams, so if the order is cut into more slices than
 that, at least one slice is the same in both: only sets that share a whole slice can be
-linked.  The sets that hang together by shared slices are stored in a prefix tree, in which
+linked.  N-grams of very many texts are left out of all slices, which takes no difference
+away and keeps a common notice from tying strangers together.  The sets that hang together by shared slices are stored in a prefix tree, in which
 all sets with the same beginning are compared with a query at once, and a subtree is
 left when its sets differ too much already or are too short or too long to match.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +27,9 @@ WORDS = 3
 SIMILARITY = 90  # per cent of the union
 # Sets compared in one task; larger groups are compared block by block.
 BLOCK_SETS = 400
+# N-grams in more than this share of the texts are left out of the slices.  There can't be more
+# of them than n-grams per text divided by it, so every task can hold them.
+COMMON_SHARE = 0.001
 
 _SHORT = np.uint64(0xA0761D6478BD642F)
 
@@ -52,32 +57,44 @@ def ngram_sets(texts: wordhash.Texts, words: int) -> list[np.ndarray]:
     return sets
 
 
-def _slices(grams: np.ndarray, size_class: int, most_changes: int) -> np.ndarray:
+def _common(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams that may be common, seen from one batch of texts, and how many of its texts hold them."""
+    sets = [s for part in wordhash.slices(texts) for s in ngram_sets(part, words)]
+    grams, count = np.unique(np.concatenate(sets), return_counts=True)
+    often = count > max(1, COMMON_SHARE * len(sets))
+    return grams[often], count[often]
+
+
+def _slices(grams: np.ndarray, size_class: int, most_changes: int, percent: int) -> np.ndarray:
     """Hashes of the set's slices under the rules of one size class."""
-    spare = 2 + most_changes // 400  # so many slices may be empty
+    # A slice holds this many n-grams on average, at least; so many slices may be empty.
+    mean = percent * percent / (100 * (100 - percent))
+    spare = 2 + int(2.5 * most_changes * math.exp(-mean))
     parts = most_changes + 1 + spare
     part = ((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-    starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-    sums = np.add.reduceat(wordhash.mix(grams), starts)
+    starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else np.zeros(0, dtype=np.int64)
+    sums = np.add.reduceat(wordhash.mix(grams), starts) if len(part) else np.zeros(0, dtype=np.uint64)
     if len(starts) + spare < parts:  # too many are empty: they count as slices too
         filled = np.zeros(parts, dtype=np.uint64)
-        filled[part[starts]] = sums
+        filled[part[starts].astype(np.int64)] = sums
         sums, numbers = filled, np.arange(parts, dtype=np.uint64)
     else:
         numbers = part[starts]
     return wordhash.mix(sums + wordhash.mix((numbers << np.uint64(16)) + np.uint64(size_class)))
 
 
-def _describe(grams: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+def _describe(grams: np.ndarray, sizes: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
     """Hashes of which two similar, different sets share at least one."""
     own = int(np.searchsorted(sizes, len(grams), side="right")) - 1
+    if len(common):
+        grams = grams[common[np.minimum(np.searchsorted(common, grams), len(common) - 1)] != grams]
     found = []
     for size_class in (own - 1, own):
         if size_class >= 0:
             # the smaller of two similar sets is in this class
             most = int(sizes[size_class + 1] - 1) * (100 - percent) // percent
             if most:
-                found.append(_slices(grams, size_class, most))
+                found.append(_slices(grams, size_class, most, percent))
     return np.concatenate(found) if found else np.zeros(0, dtype=np.uint64)
 
 
@@ -214,13 +231,23 @@ def similar_groups(
     sizes = _sizes(percent)
     source = df.select(F.col(f"`{id_col}`").cast("bigint").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                grams, texts = _common(batch.column(0), words)
+                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(texts)], names=["gram", "texts"])
+
+    seen = source.select("text").mapInArrow(count, "gram long, texts long").groupBy("gram").agg(F.sum("texts").alias("texts"))
+    frequent = seen.where(F.col("texts") > COMMON_SHARE * source.count()).select("gram").toPandas()["gram"]
+    common = np.sort(frequent.to_numpy(dtype=np.int64).view(np.uint64))
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in wordhash.slices(batch.column(1)):
                 sets = ngram_sets(texts, words)
                 whole = np.array([wordhash.mix(s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64)
                 length = np.array([len(s) for s in sets], dtype=np.int64)
-                slices = _lists([_describe(s, sizes, percent) if len(s) else s for s in sets])
+                slices = _lists([_describe(s, sizes, percent, common) if len(s) else s for s in sets])
                 ids = batch.column(0).slice(texts.first, len(texts))
                 yield pa.RecordBatch.from_arrays([ids, pa.array(length), pa.array(whole), slices], names=["id", "n", "whole", "slices"])
 
