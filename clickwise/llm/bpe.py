@@ -23,7 +23,9 @@ from clickwise.llm import wordhash
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Chunks whose ids a worker remembers; it starts afresh when they are more.
-REMEMBERED_CHUNKS = 1_000_000
+REMEMBERED_CHUNKS = 400_000
+# Bytes of text cut into chunks at once.
+_SLICE_BYTES = 1_000_000
 
 # First bytes of characters beyond ASCII that may be white space.
 _MAYBE_SPACE = np.zeros(256, dtype=bool)
@@ -185,7 +187,7 @@ def encode(df: DataFrame, ranks: bytes, text_col: str = "text", offsets: bool =
         _, lengths = _token_bytes(ranks)
         for batch in batches:
             keep = batch.select(rest)
-            for texts in wordhash.slices(batch.column(len(rest))):
+            for texts in wordhash.slices(batch.column(len(rest)), _SLICE_BYTES):
                 ids, begins = chunks.encode(texts)
                 arrays = [ids, _char_starts(texts, ids, begins, lengths)] if offsets else [ids]
                 lists = [pa.ListArray.from_arrays(begins.astype(np.int32), pa.array(a, pa.int32())) for a in arrays]

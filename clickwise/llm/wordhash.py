@@ -46,6 +46,9 @@ def _inverse(odd: int) -> int:
     return pow(odd, -1, 1 << 64)
 
 
+_STEP = 1 << 19
+
+
 class _Powers:
     """Powers of an odd number and of its inverse modulo 2**64, grown on demand."""
 
@@ -54,7 +57,7 @@ class _Powers:
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if n > self.size:
-            self.size = max(n, 2 * self.size, 1 << 16)
+            self.size = -(-n // _STEP) * _STEP
             self.up = self._series(self.base)
             self.down = self._series(_inverse(self.base))
         return self.up, self.down
