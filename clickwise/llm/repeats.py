@@ -25,6 +25,8 @@ from clickwise.session import run_dir
 WINDOW = 20
 # Bytes of text for each bucket of hashes; sets the number of buckets.
 BUCKET_BYTES = 16_000_000
+# The windows around hits are fewer than all windows, and need fewer buckets.
+WINDOW_BUCKET_BYTES = 64_000_000
 _SLICE_BYTES = 6_000_000
 _KEY_BYTES = 5  # of a probe's hash; a rare false hit only costs a comparison
 
@@ -140,16 +142,32 @@ def _near_hits(words: wordhash.Words, hits: list, block: int, window: int, bucke
 
 def _compare(group: pa.Table) -> pa.Table:
     """Windows of one bucket that start earlier elsewhere: ``id, version, starts``."""
-    columns = {}
-    for name, kind in (("ids", np.int64), ("versions", np.int64)):
-        columns[name] = np.concatenate(
-            [np.repeat(v.values.to_numpy(), c.values.to_numpy()) for v, c in zip(group[name], group["counts"], strict=True)]
-        ).astype(kind)
-    starts = np.concatenate([np.frombuffer(x, dtype=np.int32) for x in group["starts"].to_pylist()])
-    hashes = np.concatenate([np.frombuffer(x, dtype=np.uint64) for x in group["hashes"].to_pylist()])
-    order = np.lexsort((starts, columns["versions"], columns["ids"], hashes))
-    later = order[1:][hashes[order[1:]] == hashes[order[:-1]]]
-    return _removals(columns["ids"][later], columns["versions"][later], starts[later])
+    ids, versions = (np.concatenate([x.values.to_numpy() for x in group[name]]) for name in ("ids", "versions"))
+    counts = np.concatenate([x.values.to_numpy() for x in group["counts"]])
+    starts = np.frombuffer(b"".join(group["starts"].to_pylist()), dtype=np.int32)
+    rank, member = _rank(ids, versions)
+    place = np.repeat(rank << 32, counts) + starts
+    _, later = _first_and_later(np.frombuffer(b"".join(group["hashes"].to_pylist()), dtype=np.uint64), place)
+    of = member[place[later] >> 32]
+    return _removals(ids[of], versions[of], place[later] & 0xFFFFFFFF)
+
+
+def _rank(ids: np.ndarray, versions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's place in the order of ids and versions, and a text for each place; equal texts share one."""
+    order = np.lexsort((versions, ids))
+    new = np.append(True, (np.diff(ids[order]) != 0) | (np.diff(versions[order]) != 0))
+    rank = np.empty(len(order), dtype=np.int64)
+    rank[order] = np.cumsum(new) - 1
+    return rank, order[new]
+
+
+def _first_and_later(hashes: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Windows that come first with their hash, and those that come later; the first's equal is neither."""
+    order = np.lexsort((place, hashes))
+    hashes, place = hashes[order], place[order]
+    new = np.append(True, hashes[1:] != hashes[:-1])
+    first = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+    return order[new], order[place != place[first]]
 
 
 def _removals(ids: np.ndarray, versions: np.ndarray, starts: np.ndarray) -> pa.Table:
@@ -161,7 +179,16 @@ def _removals(ids: np.ndarray, versions: np.ndarray, starts: np.ndarray) -> pa.T
     return pa.table({"id": ids[new], "version": versions[new], "starts": pa.array(data, pa.binary())})
 
 
-def _full_windows(texts: wordhash.Texts, ids: np.ndarray, versions: np.ndarray, hits: list, block: int, window: int, buckets: int) -> Iterator[dict]:
+def _full_windows(
+    texts: wordhash.Texts,
+    ids: np.ndarray,
+    versions: np.ndarray,
+    hits: list,
+    block: int,
+    window: int,
+    buckets: int,
+    window_buckets: int,
+) -> Iterator[dict]:
     """Rows of each bucket's windows, first of their slice, and of windows that the slice itself repeats."""
     words = texts.words()
     hashes, starts = _near_hits(words, hits, block, window, buckets)
@@ -169,18 +196,16 @@ def _full_windows(texts: wordhash.Texts, ids: np.ndarray, versions: np.ndarray,
         return
     of = words.text_of()[starts]
     place = (starts - words.offsets[of]).astype(np.int32)
-    order = np.lexsort((place, versions[of], ids[of], hashes))
-    later = np.zeros(len(hashes), dtype=bool)
-    later[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
-    # a repeated row of the same text is no earlier copy
-    bucket = _bucket(hashes, buckets)
+    rank, _ = _rank(ids, versions)
+    first, later = _first_and_later(hashes, (rank[of] << 32) + place)
+    bucket = _bucket(hashes, window_buckets)
     rest = {"ids": [], "versions": [], "counts": [], "starts": b"", "hashes": b""}
     again = _removals(ids[of[later]], versions[of[later]], place[later])
     for id_, version, data in zip(again["id"].to_pylist(), again["version"].to_pylist(), again["starts"].to_pylist(), strict=True):
         yield {"bucket": -1, "id": id_, "version": version, "removed": data, **rest}
-    first = np.flatnonzero(~later)
+    first = np.sort(first)
     first = first[np.argsort(bucket[first], kind="stable")]
-    edges = np.searchsorted(bucket[first], np.arange(buckets + 1))
+    edges = np.searchsorted(bucket[first], np.arange(window_buckets + 1))
     for b in np.flatnonzero(np.diff(edges)):
         mine = first[edges[b] : edges[b + 1]]
         text, counts = _runs(of[mine])
@@ -236,7 +261,7 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         text.alias("text"),
     )
     total = source.agg(F.coalesce(F.sum(F.octet_length("text").cast("bigint")), F.lit(0))).first()[0]
-    buckets = 1 + total // BUCKET_BYTES
+    buckets, window_buckets = 1 + total // BUCKET_BYTES, 1 + total // WINDOW_BUCKET_BYTES
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -256,7 +281,7 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             for texts in wordhash.slices(batch.column(1), _SLICE_BYTES):
                 mine = slice(texts.first, texts.first + len(texts))
                 found = batch.column(3).slice(texts.first, len(texts)).to_pylist()
-                rows = list(_full_windows(texts, ids[mine], versions[mine], found, block, window, buckets))
+                rows = list(_full_windows(texts, ids[mine], versions[mine], found, block, window, buckets, window_buckets))
                 yield from pa.Table.from_pylist(rows, schema=_FULL_TYPES).to_batches()
 
     near = source.join(hits, "id").select("id", "text", F.xxhash64("text").alias("version"), "hits")
