@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.llm import bpe, mixing, quality, repeats, similar_sets, site_lines, topk
+from clickwise.llm import bpe, mixing, quality, repeats, similar_sets, site_lines, suffixes, topk
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,3 +63,9 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without runs of 20 words that an earlier one holds."""
     rows = repeats.remove_repeats(_table(spark, data_dir, "documents"))
     return rows.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without any copy of 200-byte strings that occur more than once."""
+    rows = suffixes.remove_repeated_bytes(_table(spark, data_dir, "documents"), keep_first=False)
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
