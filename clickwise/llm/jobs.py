@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.llm import bpe, mixing, quality, repeats, similar_sets, site_lines, suffixes, topk
+from clickwise.llm import bpe, katz, mixing, quality, repeats, similar_sets, site_lines, suffixes, topk
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,3 +69,9 @@ def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> Data
     """What is left of every document without any copy of 200-byte strings that occur more than once."""
     rows = suffixes.remove_repeated_bytes(_table(spark, data_dir, "documents"), keep_first=False)
     return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def pair_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probabilities of every document under a word-pair model that leaves out a seventh of them."""
+    is_train = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 != 2
+    return katz.score_texts(_table(spark, data_dir, "documents"), is_train)
