@@ -29,16 +29,36 @@ BLOCK_BYTES = 12_000_000
 # Bytes of text for each partition of the tables.
 PARTITION_BYTES = 16_000_000
 
+# Bytes of its hash that tell a word apart from others after the same word.
+_SECOND_BYTES = 6
+
 _END, _START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Small numbers, first bytes first, which compresses well."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+def _planes(values: np.ndarray, width: int = 8) -> bytes:
+    """The lowest ``width`` bytes of numbers, all first bytes first: small numbers compress well so."""
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]).tobytes()
+
+
+def _from_planes(data: bytes, width: int = 8) -> np.ndarray:
+    values = np.zeros((len(data) // width, 8), dtype=np.uint8)
+    values[:, :width] = np.frombuffer(data, dtype=np.uint8).reshape(width, -1).T
+    return values.view("<i8").ravel()
 
 
-def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view("<i8").ravel()
+def _falls(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Numbers that fall from each start on, as first value and steps down."""
+    steps = np.append(0, values[:-1]) - values
+    steps[starts] = values[starts]
+    return steps
+
+
+def _from_falls(steps: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    starts = np.cumsum(sizes) - sizes
+    signed = -steps
+    signed[starts] = steps[starts]
+    sums = np.cumsum(signed)
+    return sums - np.repeat(sums[starts] - steps[starts], sizes)
 
 
 def _partition(hashes: np.ndarray, partitions: int) -> np.ndarray:
@@ -47,7 +67,7 @@ def _partition(hashes: np.ndarray, partitions: int) -> np.ndarray:
 
 @dataclass
 class _Block:
-    """Texts as numbers of distinct words; word 0 is the start before each text."""
+    """Texts as numbers of distinct words; one of these is the start before each text."""
 
     words: np.ndarray
     tokens: np.ndarray
@@ -57,13 +77,21 @@ class _Block:
     @classmethod
     def read(cls, rows: pa.Table) -> _Block:
         row = {name: rows[name][0].as_py() for name in ("words", "tokens", "sizes", "train")}
-        kinds = {"words": np.uint64, "tokens": np.int32, "sizes": np.int32, "train": np.bool_}
-        return cls(**{name: np.frombuffer(row[name], dtype=kind) for name, kind in kinds.items()})
+        kinds = {"words": np.uint64, "sizes": np.int32, "train": np.bool_}
+        arrays = {name: np.frombuffer(row[name], dtype=kind) for name, kind in kinds.items()}
+        return cls(tokens=_from_planes(row["tokens"], 4), **arrays)
+
+    def by_count(self, own: np.ndarray) -> tuple[_Block, np.ndarray]:
+        """The same texts with words numbered by falling count, and the counts."""
+        order = np.lexsort((self.words, -own))
+        number = np.empty(len(order), dtype=np.int64)
+        number[order] = np.arange(len(order))
+        return _Block(self.words[order], number[self.tokens], self.sizes, self.train), own[order]
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Distinct pairs as first and second word, which pair each token ends, and the pairs' training counts."""
-        first = np.append(np.int32(0), self.tokens[:-1]).astype(np.int64)
-        first[np.cumsum(self.sizes) - self.sizes] = 0
+        first = np.append(0, self.tokens[:-1])
+        first[np.cumsum(self.sizes) - self.sizes] = np.flatnonzero(self.words == _START)[0]
         pairs, which = np.unique(first * len(self.words) + self.tokens, return_inverse=True)
         counts = np.bincount(which, weights=np.repeat(self.train, self.sizes), minlength=len(pairs)).astype(np.int64)
         return pairs // len(self.words), pairs % len(self.words), which, counts
@@ -80,7 +108,7 @@ def _make_block(texts: wordhash.Texts, ids: pa.Array, train: np.ndarray) -> dict
     return {
         "ids": ids,
         "words": np.append(_START, distinct[order]).tobytes(),
-        "tokens": number[which].tobytes(),
+        "tokens": _planes(number[which], 4),
         "sizes": sizes.astype(np.int32).tobytes(),
         "train": train.astype(np.bool_).tobytes(),
     }
@@ -201,7 +229,7 @@ def score_texts(df: DataFrame, is_train: Column, id_col: str = "doc_id", text_co
         if not len(rows):
             return pa.Table.from_pylist([], schema=pa.schema(pair_types))
         block = _Block.read(rows)
-        own = word_counts(block, answers)
+        block, own = block.by_count(word_counts(block, answers))
         first, second, _, counts = block.pairs()
         owner = _partition(block.words, partitions)[first]
         asked = []
@@ -215,8 +243,8 @@ def score_texts(df: DataFrame, is_train: Column, id_col: str = "doc_id", text_co
                         "block": rows["block"][0].as_py(),
                         "first": block.words[first[mine][new]].tobytes(),
                         "sizes": _planes(np.diff(np.append(new, len(mine)))),
-                        "second": block.words[second[mine]].tobytes(),
-                        "own": _planes(own[second[mine]]),
+                        "second": _planes(block.words[second[mine]], _SECOND_BYTES),
+                        "own": _planes(_falls(own[second[mine]], new)),
                         "counts": _planes(counts[mine]),
                     }
                 )
@@ -228,7 +256,8 @@ def score_texts(df: DataFrame, is_train: Column, id_col: str = "doc_id", text_co
         sizes = np.concatenate(column("sizes", _from_planes))
         _, context = np.unique(np.concatenate(column("first", hashes)), return_inverse=True)
         context = np.repeat(context, sizes)
-        second, own = np.concatenate(column("second", hashes)), np.concatenate(column("own", _from_planes))
+        second = np.concatenate(column("second", lambda data: _from_planes(data, _SECOND_BYTES)))
+        own = _from_falls(np.concatenate(column("own", _from_planes)), sizes)
         counts = column("counts", _from_planes)
         edges = np.append(0, np.cumsum([len(x) for x in counts]))
         order = np.lexsort((second, context))
@@ -239,7 +268,7 @@ def score_texts(df: DataFrame, is_train: Column, id_col: str = "doc_id", text_co
         chance, _ = pair_probabilities(context[order][new], sums, (own[order][new] + 1) / space)
         logs = np.log10(chance).astype(np.float32)
         rows = [
-            {"part": group["part"][0].as_py(), "block": block, "kind": 1, "data": logs[which[a:b]].tobytes()}
+            {"part": group["part"][0].as_py(), "block": block, "kind": 1, "data": _planes(logs[which[a:b]].view(np.uint32), 4)}
             for block, a, b in zip(group["block"].to_pylist(), edges[:-1], edges[1:], strict=True)
         ]
         return pa.Table.from_pylist(rows, schema=pa.schema(answer))
@@ -249,12 +278,12 @@ def score_texts(df: DataFrame, is_train: Column, id_col: str = "doc_id", text_co
         if not len(rows):
             return pa.table([pa.array([], t) for t in (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64())], names=names)
         block = _Block.read(rows)
-        own = word_counts(block, answers)
+        block, own = block.by_count(word_counts(block, answers))
         first, _, which, _ = block.pairs()
         owner, logs = _partition(block.words, partitions)[first], np.zeros(len(first))
         for part, kind, data in zip(*(answers[c].to_pylist() for c in ("part", "kind", "data")), strict=True):
             if kind == 1:
-                logs[owner == part] = np.frombuffer(data, dtype=np.float32)
+                logs[owner == part] = _from_planes(data, 4).astype(np.uint32).view(np.float32)
         begin = np.cumsum(block.sizes) - block.sizes  # every text has its end, so none is empty
         add = lambda values: np.add.reduceat(values, begin)
         ids = rows["ids"][0].values
