@@ -30,6 +30,8 @@ BLOCK_SETS = 400
 # N-grams in more than this share of the texts are left out of the slices.  There can't be more
 # of them than n-grams per text divided by it, so every task can hold them.
 COMMON_SHARE = 0.001
+# Slices compared in one task.
+BUCKET_SLICES = 2_000_000
 
 _SHORT = np.uint64(0xA0761D6478BD642F)
 
@@ -105,6 +107,18 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(flat.view(np.int64), pa.int64()))
 
 
+def _to_smallest(ids: np.ndarray, slices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct links from each id to the smallest one that shares a slice with it."""
+    if not len(ids):
+        return ids, ids
+    order = np.lexsort((ids, slices))
+    ids, slices = ids[order], slices[order]
+    starts = np.flatnonzero(np.append(True, slices[1:] != slices[:-1]))
+    least = np.repeat(ids[starts], np.diff(np.append(starts, len(ids))))
+    links = np.unique(np.stack([ids, least])[:, ids != least], axis=1)
+    return links[0], links[1]
+
+
 def _items(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Which sets hold each item, and its weight.
 
@@ -259,9 +273,37 @@ def similar_groups(
 
     # Sets that share slices hang together; a slice's sets are linked to its smallest one.
     firsts = sets.join(equal, (sets["id"] == equal["first"]) & (sets["whole"] == equal["whole"]), "left_semi")
-    slices = firsts.select("id", F.explode("slices").alias("slice"))
-    shared = slices.groupBy("slice").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    near = slices.join(shared, "slice").where("id != least").select(F.col("id").alias("a"), F.col("least").alias("b"))
+    slices = firsts.select("id", "slices")
+    buckets = 1 + sets.agg(F.coalesce(F.sum(F.size("slices")), F.lit(0))).first()[0] // BUCKET_SLICES
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("bucket", pa.int64()), ("ids", pa.binary()), ("slices", pa.binary())])
+        for batch in batches:
+            ids = np.repeat(batch.column(0).to_numpy(), np.diff(batch.column(1).offsets.to_numpy()))
+            found = batch.column(1).flatten().to_numpy().view(np.uint64)
+            a, b = _to_smallest(ids, found)
+            # links found here only pass through, in buckets of their own
+            rows = [{"bucket": -1 - int(ids[0]) % buckets, "ids": a.tobytes(), "slices": b.tobytes()}] if len(a) else []
+            # each slice is sent once, with the smallest id that has it here
+            order = np.lexsort((ids, found))
+            once = np.sort(order[np.append(True, found[order][1:] != found[order][:-1])]) if len(order) else order
+            bucket = found[once] % np.uint64(buckets)
+            for n in range(buckets):
+                mine = once[bucket == n]
+                if len(mine):
+                    rows.append({"bucket": n, "ids": ids[mine].tobytes(), "slices": found[mine].tobytes()})
+            yield from pa.Table.from_pylist(rows, schema=schema).to_batches()
+
+    def meet(group: pa.Table) -> pa.Table:
+        ids = np.frombuffer(b"".join(group["ids"].to_pylist()), dtype=np.int64)
+        other = b"".join(group["slices"].to_pylist())
+        if group["bucket"][0].as_py() >= 0:
+            a, b = _to_smallest(ids, np.frombuffer(other, dtype=np.uint64))
+        else:
+            a, b = ids, np.frombuffer(other, dtype=np.int64)
+        return pa.table({"a": a, "b": b})
+
+    near = slices.mapInArrow(deal, "bucket long, ids binary, slices binary").groupBy("bucket").applyInArrow(meet, "a long, b long")
     groups = components(near)
     count = groups.groupBy("component").agg(F.count(F.lit(1)).alias("_sets"))
     blocks = F.ceil(F.col("_sets") / BLOCK_SETS)
