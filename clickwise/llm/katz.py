@@ -97,11 +97,8 @@ class _Block:
         return pairs // len(self.words), pairs % len(self.words), which, counts
 
 
-def _make_block(texts: wordhash.Texts, ids: pa.Array, train: np.ndarray) -> dict:
-    words = texts.words(lower=True)
-    sizes = np.diff(words.offsets) + 1
-    hashes = np.insert(words.hashes, words.offsets[1:], _END)
-    distinct, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+def _make_block(tokens: list[np.ndarray], sizes: list[np.ndarray], ids: list[int | None], train: list[np.ndarray]) -> dict:
+    distinct, which, counts = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
     order = np.argsort(-counts, kind="stable")  # frequent words get small numbers
     number = np.empty(len(order), dtype=np.int32)
     number[order] = np.arange(1, len(order) + 1)
@@ -109,8 +106,8 @@ def _make_block(texts: wordhash.Texts, ids: pa.Array, train: np.ndarray) -> dict
         "ids": ids,
         "words": np.append(_START, distinct[order]).tobytes(),
         "tokens": _planes(number[which], 4),
-        "sizes": sizes.astype(np.int32).tobytes(),
-        "train": train.astype(np.bool_).tobytes(),
+        "sizes": np.concatenate(sizes).astype(np.int32).tobytes(),
+        "train": np.concatenate(train).astype(np.bool_).tobytes(),
     }
 
 
@@ -168,12 +165,21 @@ def score_texts(df: DataFrame, is_train: Column, id_col: str = "doc_id", text_co
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = [("ids", pa.list_(pa.int64()))] + [(name, pa.binary()) for name in ("words", "tokens", "sizes", "train")]
+        parts, held = ([], [], [], []), 0
         for batch in batches:
             train = batch.column(2).to_numpy(zero_copy_only=False)
-            for texts in wordhash.slices(batch.column(1), BLOCK_BYTES):
-                mine = slice(texts.first, texts.first + len(texts))
-                row = _make_block(texts, batch.column(0)[mine].to_pylist(), train[mine])
-                yield from pa.Table.from_pylist([row], schema=pa.schema(types)).to_batches()
+            for texts in wordhash.slices(batch.column(1)):
+                mine, words = slice(texts.first, texts.first + len(texts)), texts.words(lower=True)
+                parts[0].append(np.insert(words.hashes, words.offsets[1:], _END))
+                parts[1].append(np.diff(words.offsets) + 1)
+                parts[2].extend(batch.column(0)[mine].to_pylist())
+                parts[3].append(train[mine])
+                held += len(texts.data)
+                if held >= BLOCK_BYTES:
+                    yield from pa.Table.from_pylist([_make_block(*parts)], schema=pa.schema(types)).to_batches()
+                    parts, held = ([], [], [], []), 0
+        if parts[0]:
+            yield from pa.Table.from_pylist([_make_block(*parts)], schema=pa.schema(types)).to_batches()
 
     columns = "ids array<long>, words binary, tokens binary, sizes binary, train binary"
     blocks = source.mapInArrow(cut, columns).withColumn("block", F.monotonically_increasing_id())
