@@ -1,4 +1,7 @@
-"""Text rules of the action log: id lists, white space and integer fields."""
+"""Text rules of the action log: id lists, white space and integer fields.
+
+Patterns end in ``\\z``, the very end of the text; ``$`` would also match before a last line end.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 # White space as Python's str.strip() sees it: Unicode White_Space plus the
 # four ASCII separators U+001C..U+001F.
 _SPACE = r"[\s\x{1c}-\x{1f}]"
-_EDGE_SPACE = rf"(?U)^{_SPACE}+|{_SPACE}+$"
+_EDGE_SPACE = rf"(?U)^{_SPACE}+|{_SPACE}+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -22,7 +25,7 @@ def strip_space(c: Column | str) -> Column:
 
 # ASCII white space, the separators U+001C..U+001F included.
 _ASCII_SPACE = " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f"
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def strict_bigint(c: Column | str) -> Column:
@@ -48,7 +51,7 @@ def split_ids(c: Column | str) -> Column:
     the empty string -> ['']; NULL -> NULL.
     """
     col = _col(c)
-    head = F.regexp_replace(col, ",+$", "")
+    head = F.regexp_replace(col, r",+\z", "")
     return (
         F.when(col.isNull(), F.lit(None).cast("array<string>"))
         .when((head == "") & (col != ""), F.array().cast("array<string>"))
@@ -58,7 +61,7 @@ def split_ids(c: Column | str) -> Column:
 
 def is_canonical_id(c: Column | str) -> Column:
     """True when the text is a plain decimal integer: no sign, space or leading zero."""
-    return _col(c).rlike(r"^(0|[1-9][0-9]*)$")
+    return _col(c).rlike(r"^(0|[1-9][0-9]*)\z")
 
 
 def canonical_id(c: Column | str) -> Column:
@@ -68,4 +71,4 @@ def canonical_id(c: Column | str) -> Column:
     or does not fit in 64 bits.
     """
     s = strip_space(c)
-    return F.when(s.rlike(r"^[0-9]+$"), s.try_cast("bigint"))
+    return F.when(s.rlike(r"^[0-9]+\z"), s.try_cast("bigint"))

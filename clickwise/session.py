@@ -45,7 +45,6 @@ def work_dir(spark: SparkSession) -> str:
                 "reachable from every executor"
             )
         path = tempfile.mkdtemp(prefix="clickwise-")
-        spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
