@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from clickwise.session import run_dir
 
-QUERY_BLOCK = 2048
+QUERY_BLOCK = 1024
 STRIPE = 8192
 # Leading rotated components in the partial sums, in turn.
 LEADING = (8, 24)
 # Rotated sums are floating point; bounds get this much room, relative to both lengths.
 SLACK = 1e-9
+_PAIRS = 1 << 15
 
 
 def valid_vectors(df: DataFrame, vector_col: str) -> DataFrame:
@@ -63,6 +64,13 @@ def _matrix(lists, width: int) -> np.ndarray:
     return rows
 
 
+def _products(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Products of rows ``i`` of ``a`` with rows ``j`` of ``b``, some at a time to bound memory."""
+    parts = range(0, len(i), _PAIRS)
+    found = [np.einsum("ij,ij->i", a[i[at : at + _PAIRS]], b[j[at : at + _PAIRS]]) for at in parts]
+    return np.concatenate(found) if found else np.zeros(0)
+
+
 class _Best:
     """The k best candidates of every query so far: highest scores, ties to smaller ids."""
 
@@ -112,13 +120,13 @@ def _search(queries: pa.Table, candidates: pa.Table, axes: np.ndarray, k: int) -
                 i, j = np.nonzero(bound + np.outer(rest_q, rest_c) + room[active, None] >= best.least[active, None])
                 pairs_q, pairs_c = active[i], at + j
             else:
-                bound = np.einsum("ij,ij->i", q_turned[pairs_q, :lead], c_turned[pairs_c, :lead])
+                bound = _products(q_turned[:, :lead], c_turned[:, :lead], pairs_q, pairs_c)
                 rest = np.linalg.norm(q_turned[:, lead:], axis=1)[pairs_q] * np.linalg.norm(c_turned[part, lead:], axis=1)[pairs_c - at]
                 keep = bound + rest + room[pairs_q] >= best.least[pairs_q]
                 pairs_q, pairs_c = pairs_q[keep], pairs_c[keep]
         other = q_row[pairs_q] != c_row[pairs_c]
         pairs_q, pairs_c = pairs_q[other], pairs_c[other]
-        exact = np.einsum("ij,ij->i", q[pairs_q], c[pairs_c])
+        exact = _products(q, c, pairs_q, pairs_c)
         good = exact >= best.least[pairs_q]
         best.add(pairs_q[good], exact[good], ids[pairs_c[good]])
         at += step
