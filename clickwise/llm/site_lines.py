@@ -52,9 +52,14 @@ def boilerplate(
         .select(site, F.explode(keys).alias("_line"))
         .groupBy("_site", "_line")
         .agg(F.count(F.lit(1)).alias("_on"))
+        .where(F.col("_line").isNull() | (F.col("_on") >= least_pages))
     )
+    # Written, so that both uses below share one pass over the texts.
+    path = run_dir(df.sparkSession, "site_line_counts")
+    counts.write.parquet(path)
+    counts = df.sparkSession.read.parquet(path)
     pages = counts.where("_line IS NULL").select("_site", F.col("_on").alias("_pages"))
-    frequent = counts.where(F.col("_line").isNotNull() & (F.col("_on") >= least_pages)).join(pages, "_site")
+    frequent = counts.where("_line IS NOT NULL").join(pages, "_site")
     return (
         frequent.where(F.col("_on") > F.lit(max_ratio) * F.col("_pages"))
         .groupBy("_site")
