@@ -3,8 +3,8 @@
 Vectors are rotated onto the singular axes of the whole table, so that few leading
 components carry most of a product.  Within a stripe the candidates come by descending
 length.  A candidate is left out once an upper bound of its product, the partial sum plus
-the Cauchy-Schwarz bound of the rest, is below the query's k-th best; what remains is
-multiplied exactly.  Every query meets every candidate's bound, so the result is exact.
+the Cauchy-Schwarz bound of the rest, is below the k-th best of every query of the block;
+what remains is multiplied exactly, as one matrix.  Every query meets every candidate's bound, so the result is exact.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ STRIPE = 8192
 LEADING = (8, 24)
 # Rotated sums are floating point; bounds get this much room, relative to both lengths.
 SLACK = 1e-9
-_PAIRS = 1 << 15
 
 
 def valid_vectors(df: DataFrame, vector_col: str) -> DataFrame:
@@ -64,13 +63,6 @@ def _matrix(lists, width: int) -> np.ndarray:
     return rows
 
 
-def _products(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """Products of rows ``i`` of ``a`` with rows ``j`` of ``b``, some at a time to bound memory."""
-    parts = range(0, len(i), _PAIRS)
-    found = [np.einsum("ij,ij->i", a[i[at : at + _PAIRS]], b[j[at : at + _PAIRS]]) for at in parts]
-    return np.concatenate(found) if found else np.zeros(0)
-
-
 class _Best:
     """The k best candidates of every query so far: highest scores, ties to smaller ids."""
 
@@ -103,32 +95,25 @@ def _search(queries: pa.Table, candidates: pa.Table, axes: np.ndarray, k: int) -
     c, c_row, ids, length = c[order], c_row[order], ids[order], length[order]
     q_length = np.linalg.norm(q, axis=1)
     q_turned, c_turned = q @ axes, c @ axes
+    q_rest, c_rest = ([np.linalg.norm(v[:, lead:], axis=1) for lead in LEADING] for v in (q_turned, c_turned))
     best = _Best(len(q), k)
     at, step = 0, 4 * k
     while at < len(c):
-        part = slice(at, at + step)
         room = SLACK * (q_length * length[at] + 1)
-        active = np.flatnonzero(q_length * length[at] + room >= best.least)
-        if not len(active):
+        query = np.flatnonzero(q_length * length[at] + room >= best.least)
+        if not len(query):
             break  # all later candidates are shorter still
-        pairs_q, pairs_c = None, None
-        for lead in LEADING:
-            if pairs_q is None:
-                bound = q_turned[active, :lead] @ c_turned[part, :lead].T
-                rest_q = np.linalg.norm(q_turned[active, lead:], axis=1)
-                rest_c = np.linalg.norm(c_turned[part, lead:], axis=1)
-                i, j = np.nonzero(bound + np.outer(rest_q, rest_c) + room[active, None] >= best.least[active, None])
-                pairs_q, pairs_c = active[i], at + j
-            else:
-                bound = _products(q_turned[:, :lead], c_turned[:, :lead], pairs_q, pairs_c)
-                rest = np.linalg.norm(q_turned[:, lead:], axis=1)[pairs_q] * np.linalg.norm(c_turned[part, lead:], axis=1)[pairs_c - at]
-                keep = bound + rest + room[pairs_q] >= best.least[pairs_q]
-                pairs_q, pairs_c = pairs_q[keep], pairs_c[keep]
-        other = q_row[pairs_q] != c_row[pairs_c]
-        pairs_q, pairs_c = pairs_q[other], pairs_c[other]
-        exact = _products(q, c, pairs_q, pairs_c)
-        good = exact >= best.least[pairs_q]
-        best.add(pairs_q[good], exact[good], ids[pairs_c[good]])
+        other = np.arange(at, min(at + step, len(c)))
+        sums, begin = np.zeros((len(query), len(other))), 0
+        for lead, rest_q, rest_c in zip(LEADING, q_rest, c_rest, strict=True):
+            sums += q_turned[query, begin:lead] @ c_turned[other, begin:lead].T
+            bound = sums + np.outer(rest_q[query], rest_c[other]) + room[query, None]
+            near = bound >= best.least[query, None]
+            some_q, some_c = near.any(axis=1), near.any(axis=0)
+            sums, query, other, begin = sums[np.ix_(some_q, some_c)], query[some_q], other[some_c], lead
+        exact = q[query] @ c[other].T
+        i, j = np.nonzero((exact >= best.least[query, None]) & (q_row[query, None] != c_row[other]))
+        best.add(query[i], exact[i, j], ids[other[j]])
         at += step
         step = min(2 * step, 1024)
     return best
