@@ -76,18 +76,26 @@ def conversations(df: DataFrame, id_col: str = "message_id", order_col: str = "s
     parents = quotes.where(earlier).groupBy("id").agg(F.max(nearest)["parent"].alias("parent"))
 
     # Every message points at an ancestor; following pointers of pointers doubles their reach.
+    # Only messages that don't point at a conversation's first one yet go on to the next turn.
     links = parsed.select("id").join(parents, "id", "left")
-    up = links.select("id", "parent", F.coalesce("parent", "id").alias("top"), F.col("parent").isNotNull().cast("long").alias("depth"))
-    turn = 0
+    first = F.col("parent").isNull()
+    moving = links.select("id", "parent", F.coalesce("parent", "id").alias("top"), (~first).cast("long").alias("depth"), first.alias("done"))
+    up, turn = None, 0
     while True:
-        up.write.parquet(f"{folder}/up{turn}")
-        up = spark.read.parquet(f"{folder}/up{turn}")
-        above = up.where("parent IS NOT NULL").select(F.col("id").alias("top"), F.col("top").alias("_top"), F.col("depth").alias("_depth"))
-        moving = up.join(above, "top", "left")
-        if turn and moving.where("_top IS NOT NULL").isEmpty():
+        moving.write.parquet(f"{folder}/up{turn}")
+        written = spark.read.parquet(f"{folder}/up{turn}")
+        moving, done = written.where("NOT done"), written.where("done")
+        up = done if up is None else up.unionByName(done)
+        if moving.isEmpty():
             break
-        up = moving.select("id", "parent", F.coalesce("_top", "top").alias("top"), (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"))
+        above = up.unionByName(moving).select(
+            F.col("id").alias("top"), F.col("top").alias("_top"), F.col("depth").alias("_depth"), F.col("done").alias("_done")
+        )
+        moving = moving.drop("done").join(above, "top").select(
+            "id", "parent", F.col("_top").alias("top"), (F.col("depth") + F.col("_depth")).alias("depth"), F.col("_done").alias("done")
+        )
         turn += 1
+    up = up.drop("done")
 
     ranked = rank_all(up.join(parsed.select("id", "sent"), "id"), [F.col("top"), F.col("sent"), F.col("id")], "place")
     first = ranked.groupBy("top").agg(F.min("place").alias("_first"))

@@ -45,3 +45,11 @@ def test_conversations_follow_quotes(spark):
         "m5": ("m5", 1, 0, None, ""),
     }
     assert quotes.conversations(df.limit(0)).collect() == []
+
+
+def test_long_chains_of_replies_reach_their_first_message(spark):
+    # mails made up for the test: each quotes the one before it, but one in 40 quotes nothing
+    mails = [(f"m{i:03}", i, (f"> line {i - 1}\n\n" if i % 40 else "") + f"line {i}") for i in range(100)]
+    df = spark.createDataFrame(mails, "message_id string, sent long, text string")
+    found = {(r.message_id, r.conversation_id, r.depth, r.position) for r in quotes.conversations(df).collect()}
+    assert found == {(f"m{i:03}", f"m{i // 40 * 40:03}", i % 40, i % 40 + 1) for i in range(100)}
