@@ -9,19 +9,26 @@ checkpoint folder, so starting again resumes where the last run stopped.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickwise.operators import categories as cat
 from clickwise.operators import mentions as m
+from clickwise.session import path_exists
+from clickwise.sinks.tables import replace_partitions
 from clickwise.sources.action_log import classify_lines, invalid_lines, valid_actions
 from clickwise.streaming import versioned as vt
-from clickwise.streaming.sources import instant, wall_clock
 from clickwise.functions.times import text_time
 
 COUNTS_SCHEMA = "category_id string, click_count bigint, order_count bigint, pay_count bigint"
 HOURLY_SCHEMA = "window_start timestamp_ntz, " + COUNTS_SCHEMA
+PROGRESS_SCHEMA = "latest timestamp_ntz, too_late bigint, missed bigint"
+# Folder names of hours; they sort as the hours do.
+_HOUR = "yyyy-MM-dd-HH"
 
 
 def start_with(
@@ -139,97 +146,152 @@ def start_hot_categories(
 # ------------------------------------------------------------------ dedupe
 
 
+def add_new_actions(out_path: str) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function writing the actions that no earlier batch has written.
+
+    A copy is an exact copy of its row, arrival time included, so it can only
+    lie in the folder of its own arrival hour.  A batch reads the keys of the
+    hours it touches, however old they are: a file that comes late loses
+    nothing, and there is no state to forget.  A replayed batch replaces its
+    own folders.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark, key = batch.sparkSession, ["action_id", "received_at"]
+        hour = F.coalesce(F.date_format("received_at", _HOUR), F.lit("none"))
+        rows = batch.dropDuplicates(key).withColumn("arrival_hour", hour).withColumn("batch", F.lit(batch_id).cast("bigint"))
+        if path_exists(spark, out_path):
+            hours = [r.arrival_hour for r in batch.select(hour.alias("arrival_hour")).distinct().collect()]
+            written = spark.read.schema(rows.schema).parquet(out_path)
+            written = written.where(F.col("arrival_hour").isin(hours) & (F.col("batch") < batch_id))
+            written = written.select(*[F.col(c).alias(f"_{c}") for c in key])
+            same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]
+            rows = rows.join(written, same, "left_anti")
+        replace_partitions(rows, out_path, ["arrival_hour", "batch"])
+
+    return write_batch
+
+
 def start_dedupe(
     actions: DataFrame,
     out_path: str,
     checkpoint: str,
-    delay: str = "1 hour",
     available_now: bool = True,
     interval: str = "1 minute",
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each action once, dropping re-delivered copies.
 
-    A copy is an exact copy of its row, arrival time included, so keying the
-    de-duplication on the action id and the arrival time lets Spark forget
-    an action once the arrival watermark has passed it: state stays bounded
-    by the rows of the last ``delay``.  The Parquet sink commits each batch
-    through its own log, so a restart writes no action twice.
+    The table has the folder columns ``arrival_hour`` and ``batch`` beside
+    the actions' own.
     """
-    keyed = actions.withColumn("_arrival", instant(F.col("received_at"))).withWatermark("_arrival", delay)
-    unique = keyed.dropDuplicates(["action_id", "_arrival"]).drop("_arrival")
-    writer = unique.writeStream.format("parquet").option("path", out_path).outputMode("append")
+    writer = actions.writeStream.foreachBatch(add_new_actions(out_path))
     return start_with(actions.sparkSession, writer, checkpoint, available_now, interval, state_partitions)
 
 
 # ------------------------------------------------------------ hourly counts
 
 
-def hourly_counts(actions: DataFrame, lateness_hours: int = 2) -> DataFrame:
-    """Per event-time hour and category counters over a stream, late rows left out.
+def _last_closed(progress: DataFrame | None, lateness_hours: int) -> str:
+    """Folder name of the last hour that can take no more rows; empty if there is none."""
+    row = progress.first() if progress is not None else None
+    if row is None or row.latest is None:
+        return ""
+    return (row.latest - dt.timedelta(hours=1 + lateness_hours)).strftime("%Y-%m-%d-%H")
 
-    A row counts only if it arrived before its hour's end plus the allowed
-    lateness.  The watermark on event time, with the same delay, lets Spark
-    drop an hour's state once no row can count for it any more.
+
+def _sum_hours(spark: SparkSession, out_path: str, due) -> DataFrame:
+    parts = spark.read.schema(HOURLY_SCHEMA + ", hour string, batch bigint").parquet(f"{out_path}/partial")
+    return parts.where(due).groupBy("window_start", "category_id").agg(*[F.sum(c).alias(c) for c in cat.COUNT_COLUMNS])
+
+
+def count_hours(out_path: str, lateness_hours: int = 2) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function counting rows by hour and writing the hours that close.
+
+    Time is told by arrivals alone, so an action dated in the future opens its
+    own hour and closes no other.  Every batch writes its partial counts by
+    hour, the running totals of rows left out, and the sums of the hours that
+    have closed since the batch before; a replay replaces all three.
     """
-    event = text_time("action_time")
-    hour_end = F.date_trunc("hour", event) + F.make_dt_interval(F.lit(0), F.lit(1))
-    on_time = F.col("received_at") < hour_end + F.make_dt_interval(F.lit(0), F.lit(lateness_hours))
-    tagged = actions.withColumn("_on_time", F.coalesce(on_time, F.lit(False)))
-    tagged = tagged.observe("lateness", F.count_if(~F.col("_on_time")).alias("too_late"))
-    kept = tagged.where("_on_time").withColumn("_event", instant(event))
-    kept = kept.withWatermark("_event", f"{lateness_hours} hours")
-    inp = m.from_actions(kept, keep=[F.window("_event", "1 hour").alias("w")])
-    counts = cat.count_mentions(m.exclusive_mentions(inp, keep=["w"]), groups=["w"])
-    return counts.select(wall_clock(F.col("w.start")).alias("window_start"), "category_id", *cat.COUNT_COLUMNS)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark, progress_path = batch.sparkSession, f"{out_path}/progress"
+        before = vt.latest(spark, progress_path, before=batch_id, schema=PROGRESS_SCHEMA)
+        closed = _last_closed(before, lateness_hours)
+        start = F.date_trunc("hour", text_time("action_time")).cast("timestamp_ntz")
+        rows = batch.withColumn("window_start", start).withColumn("hour", F.date_format("window_start", _HOUR))
+        deadline = F.col("window_start") + F.make_dt_interval(F.lit(0), F.lit(1 + lateness_hours))
+        on_time = F.coalesce(F.col("received_at") < deadline, F.lit(False))
+        is_open = F.col("hour") > closed
+
+        kept = m.from_actions(rows.where(on_time & is_open), keep=["window_start", "hour"])
+        counts = cat.category_counts(kept, m.EXCLUSIVE, groups=["window_start", "hour"])
+        counts = counts.select("window_start", "category_id", *cat.COUNT_COLUMNS, "hour", F.lit(batch_id).cast("bigint").alias("batch"))
+        replace_partitions(counts, f"{out_path}/partial", ["hour", "batch"])
+
+        seen = rows.select(
+            F.col("received_at").alias("latest"),
+            (~on_time).cast("bigint").alias("too_late"),
+            (on_time & ~is_open).cast("bigint").alias("missed"),
+        )
+        seen = seen if before is None else seen.unionByName(before)
+        totals = seen.agg(F.max("latest").alias("latest"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("too_late", "missed")])
+        vt.write_version(totals, progress_path, batch_id)
+
+        now = _last_closed(vt.latest(spark, progress_path, before=batch_id + 1, schema=PROGRESS_SCHEMA), lateness_hours)
+        due = (F.col("batch") <= batch_id) & (F.col("hour") > closed) & (F.col("hour") <= now)
+        _sum_hours(spark, out_path, due).write.mode("overwrite").parquet(vt.batch_path(f"{out_path}/closed", batch_id))
+
+    return write_batch
 
 
 def start_hourly_counts(
     actions: DataFrame,
-    counts_path: str,
+    out_path: str,
     checkpoint: str,
     lateness_hours: int = 2,
     available_now: bool = True,
     interval: str = "1 minute",
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Maintain per-hour category counters; rows too late for their hour are counted apart."""
-    merge = _merge_updates(counts_path, ["window_start", "category_id"], HOURLY_SCHEMA)
-    writer = hourly_counts(actions, lateness_hours).writeStream.outputMode("update").foreachBatch(merge)
+    """Write each hour's category counters once, when the hour can take no more rows.
+
+    A row counts if it arrived before its hour's end plus ``lateness_hours``.
+    An hour closes when a row has arrived after that time.  Read the result
+    with :func:`closed_hours`, the hours still open with :func:`open_hours`,
+    and the rows left out with :func:`left_out`.
+    """
+    writer = actions.writeStream.foreachBatch(count_hours(out_path, lateness_hours))
     return start_with(actions.sparkSession, writer, checkpoint, available_now, interval, state_partitions)
 
 
-def start_closed_hourly_counts(
-    actions: DataFrame,
-    out_path: str,
-    checkpoint: str,
-    lateness_hours: int = 2,
-    available_now: bool = True,
-    interval: str = "1 minute",
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    """Append each hour's category counters once, when the hour can take no more rows.
+def closed_hours(spark: SparkSession, out_path: str) -> DataFrame:
+    """Final counters per hour and category."""
+    return vt.read_batches(spark, f"{out_path}/closed", HOURLY_SCHEMA)
+
+
+def open_hours(spark: SparkSession, out_path: str, lateness_hours: int = 2) -> DataFrame:
+    """Counters so far of the hours that can still take rows."""
+    closed = _last_closed(left_out(spark, out_path), lateness_hours)
+    return _sum_hours(spark, out_path, F.col("hour") > closed)
+
 
-    The same counting as :func:`start_hourly_counts`, in append mode: an
-    hour is written when the event-time watermark (latest action time minus
-    the allowed lateness) passes its end.  Rows arrive in arrival order and
-    an action never arrives before it happens, so by then every later row
-    is too late for that hour and the written counters are final.
+def left_out(spark: SparkSession, out_path: str) -> DataFrame | None:
+    """One row: the latest arrival, and how many rows are in no hour's counts.
+
+    ``too_late`` rows arrived after their hour's deadline or have no valid
+    time.  ``missed`` rows arrived in time, but their file came when the hour
+    was closed already.
     """
-    writer = (
-        hourly_counts(actions, lateness_hours)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out_path)
-    )
-    return start_with(actions.sparkSession, writer, checkpoint, available_now, interval, state_partitions)
+    return vt.latest(spark, f"{out_path}/progress", schema=PROGRESS_SCHEMA)
 
 
-def observed_total(query: StreamingQuery, name: str, metric: str) -> int:
-    """Sum of an observed metric over the progress reports of a query."""
-    total = 0
-    for progress in query.recentProgress:
-        row = (progress.observedMetrics or {}).get(name)
-        if row is not None and row[metric] is not None:
-            total += int(row[metric])
-    return total
+def close_open_hours(spark: SparkSession, out_path: str, lateness_hours: int = 2) -> None:
+    """Write the hours still open as closed, at the end of a stream.
+
+    They are written in the next batch's place: if the stream goes on after
+    all, its next batch takes them back.
+    """
+    last = vt.finished_versions(spark, f"{out_path}/progress")[-1]
+    rest = open_hours(spark, out_path, lateness_hours)
+    rest.write.mode("overwrite").parquet(vt.batch_path(f"{out_path}/closed", last + 1))

@@ -124,40 +124,76 @@ def test_ingest_stream_lands_every_line_once(spark, scratch):
     assert sorted(typed.collect()) == sorted(want.select(*typed.columns).collect())
 
 
-def test_hourly_counts_leave_out_too_late_rows(spark, scratch):
-    actions = _made_up_actions(spark, seed=13)
-    queries = []
-    for _ in _feed(actions, f"{scratch}/src"):
-        q = jobs.start_hourly_counts(action_stream(spark, f"{scratch}/src/part-*"), f"{scratch}/hourly", f"{scratch}/ck")
-        q.awaitTermination()
-        queries.append(q)
-    got = vt.latest(spark, f"{scratch}/hourly", schema=jobs.HOURLY_SCHEMA)
-    hour = F.date_trunc("hour", F.to_timestamp_ntz("action_time"))
+def _hourly(actions):
+    """Counts of the rows that arrived within two hours after their hour."""
+    hour = F.date_trunc("hour", F.to_timestamp_ntz("action_time")).cast("timestamp_ntz")
     kept = actions.where(F.col("received_at") < hour + F.make_dt_interval(F.lit(0), F.lit(3)))
-    want = cat.count_mentions(
+    counts = cat.count_mentions(
         m.exclusive_mentions(m.from_actions(kept.withColumn("window_start", hour), keep=["window_start"]), keep=["window_start"]),
         groups=["window_start"],
     )
-    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
-    too_late = actions.count() - kept.count()
-    assert sum(jobs.observed_total(q, "lateness", "too_late") for q in queries) == too_late
+    columns = ["window_start", "category_id", *cat.COUNT_COLUMNS]
+    return {tuple(r) for r in counts.select(*columns).collect()}, actions.count() - kept.count()
 
 
-def test_closed_hours_are_written_once_and_final(spark, scratch):
-    actions = _made_up_actions(spark, seed=17)
+def test_hours_are_written_once_when_closed(spark, scratch):
+    actions = _made_up_actions(spark, seed=13)
+    out = f"{scratch}/hourly"
+    want, too_late = _hourly(actions)
     for _ in _feed(actions, f"{scratch}/src"):
-        jobs.start_closed_hourly_counts(
-            action_stream(spark, f"{scratch}/src/part-*"), f"{scratch}/closed", f"{scratch}/ck"
-        ).awaitTermination()
-    closed = spark.read.parquet(f"{scratch}/closed")
-    hour = F.date_trunc("hour", F.to_timestamp_ntz("action_time"))
-    kept = actions.where(F.col("received_at") < hour + F.make_dt_interval(F.lit(0), F.lit(3)))
-    full = cat.count_mentions(
-        m.exclusive_mentions(m.from_actions(kept.withColumn("window_start", hour), keep=["window_start"]), keep=["window_start"]),
-        groups=["window_start"],
-    )
-    assert closed.count() > 0
-    assert closed.select("window_start", "category_id").distinct().count() == closed.count()
-    written = sorted(tuple(r) for r in closed.select(*full.columns).collect())
-    expected = {tuple(r) for r in full.collect()}
-    assert all(r in expected for r in written)
+        jobs.start_hourly_counts(action_stream(spark, f"{scratch}/src/part-*"), out, f"{scratch}/ck").awaitTermination()
+        closed = [tuple(r) for r in jobs.closed_hours(spark, out).collect()]
+        assert len(set(closed)) == len(closed) and set(closed) <= want
+    assert 0 < len(closed)
+    still_open = {tuple(r) for r in jobs.open_hours(spark, out).collect()}
+    assert set(closed) | still_open == want and not set(closed) & still_open
+    jobs.close_open_hours(spark, out)
+    got = [tuple(r) for r in jobs.closed_hours(spark, out).collect()]
+    assert sorted(got) == sorted(want)
+    totals = jobs.left_out(spark, out).first()
+    assert (totals.too_late, totals.missed) == (too_late, 0)
+
+
+def _click(i: int, category: int, time: str, arrived: str):
+    """A made-up click."""
+    return (i, time[:10], 1, "s", 1, time, "null", category, 1, "null", "null", "null", "null", 1, dt.datetime.fromisoformat(arrived))
+
+
+def test_future_clock_and_replayed_batch_change_no_other_hour(spark, scratch):
+    out = f"{scratch}/hourly"
+    batches = [
+        [_click(1, 5, "2025-06-01 10:10:00", "2025-06-01 10:10:01"), _click(2, 5, "2031-01-01 00:00:00", "2025-06-01 10:11:00")],
+        [_click(3, 5, "2025-06-01 10:20:00", "2025-06-01 10:20:01"), _click(4, 6, "2025-06-01 07:00:00", "2025-06-01 10:21:00")],
+        [_click(5, 7, "2025-06-01 14:00:00", "2025-06-01 14:00:00")],
+        # a file that comes after its hour was closed
+        [_click(6, 5, "2025-06-01 10:30:00", "2025-06-01 10:30:01")],
+    ]
+    write = jobs.count_hours(out)
+    ten = dt.datetime(2025, 6, 1, 10)
+    for i, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, ACTIONS_SCHEMA), i)
+        write(spark.createDataFrame(rows, ACTIONS_SCHEMA), i)
+        closed = [tuple(r) for r in jobs.closed_hours(spark, out).collect()]
+        assert closed == ([(ten, "5", 2, 0, 0)] if i >= 2 else [])
+    totals = jobs.left_out(spark, out).first()
+    assert (totals.latest, totals.too_late, totals.missed) == (dt.datetime(2025, 6, 1, 14), 1, 1)
+    hours = sorted((r.window_start, r.click_count) for r in jobs.open_hours(spark, out).collect())
+    assert hours == [(dt.datetime(2025, 6, 1, 14), 1), (dt.datetime(2031, 1, 1), 1)]
+
+
+def test_hourly_counts_of_no_rows(spark, scratch):
+    jobs.count_hours(f"{scratch}/hourly")(spark.createDataFrame([], ACTIONS_SCHEMA), 0)
+    jobs.close_open_hours(spark, f"{scratch}/hourly")
+    assert jobs.closed_hours(spark, f"{scratch}/hourly").count() == 0
+
+
+def test_dedupe_keeps_late_files_and_replays(spark, scratch):
+    out = f"{scratch}/out"
+    old = _click(1, 5, "2025-06-01 10:10:00", "2025-06-01 10:10:01")
+    new = _click(2, 5, "2025-06-03 10:10:00", "2025-06-03 10:10:01")
+    late = _click(3, 5, "2025-06-01 10:12:00", "2025-06-01 10:12:01")
+    write = jobs.add_new_actions(out)
+    for i, rows in enumerate([[old, old], [new], [late, old, new]]):
+        write(spark.createDataFrame(rows, ACTIONS_SCHEMA), i)
+        write(spark.createDataFrame(rows, ACTIONS_SCHEMA), i)
+    assert sorted(r.action_id for r in spark.read.parquet(out).collect()) == [1, 2, 3]
