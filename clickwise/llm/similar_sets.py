@@ -32,6 +32,8 @@ BLOCK_SETS = 400
 COMMON_SHARE = 0.001
 # Slices compared in one task.
 BUCKET_SLICES = 2_000_000
+# Bits of the map of texts that share slices with others: 8 MB at most.
+MAP_BITS = 1 << 26
 
 _SHORT = np.uint64(0xA0761D6478BD642F)
 
@@ -231,6 +233,23 @@ def _forest(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         label = least
 
 
+def _likely(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``column`` is in ``keys``, and a few others.
+
+    Each key marks one bit of a map of ``MAP_BITS`` bits, whose size doesn't depend on the
+    number of keys.  It keeps most other rows out of the shuffle of the join that follows.
+    """
+    bit = F.pmod(F.xxhash64(column), F.lit(MAP_BITS)) + 1
+    bits = keys.select(F.xxhash64(keys.columns[0]).alias("_key")).select((F.pmod("_key", F.lit(MAP_BITS)) + 1).alias("_bit"))
+    marks = bits.groupBy(F.bitmap_bucket_number("_bit").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_bit")).alias("_marks")
+    )
+    place = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("_marks", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.pmod(F.floor(byte / F.pow(F.lit(2), place % 8)), F.lit(2)) == 1
+    return df.join(F.broadcast(marks), (F.bitmap_bucket_number(bit) == F.col("_bucket")) & marked).select(*df.columns)
+
+
 def similar_groups(
     df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, percent: int = SIMILARITY
 ) -> DataFrame:
@@ -321,7 +340,8 @@ def similar_groups(
                 rest = batch.slice(texts.first, len(texts))
                 yield pa.RecordBatch.from_arrays([rest.column(0), rest.column(1), _lists(ngram_sets(texts, words))], names=["id", "places", "grams"])
 
-    members = source.join(places, F.col("id") == F.col("node")).select("id", "places", "text")
+    texts = _likely(source, "id", groups.select("node"))
+    members = texts.join(places, F.col("id") == F.col("node")).select("id", "places", "text")
     types = members.withColumn("grams", F.array(F.lit(0).cast("bigint"))).drop("text").schema
     members = members.mapInArrow(grams, types).select("id", "grams", F.inline("places"))
 

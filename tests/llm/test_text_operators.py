@@ -199,3 +199,13 @@ def test_single_word_scores(frame, docs, empty):
         assert math.isclose(row.base_score, sum(math.log10((count[w] + 1) / space) for w in found), rel_tol=1e-9)
         assert row.score < 0
     assert katz.score_texts(empty, F.lit(True)).collect() == []
+
+
+def test_map_of_keys_keeps_every_row_that_has_one(spark):
+    rows = spark.range(5000).selectExpr("if(id = 7, null, id - 100) AS id", "cast(id AS string) AS text")
+    keys = rows.where("id % 10 = 0").select(F.col("id").alias("node"))
+    kept = similar_sets._likely(rows, "id", keys)
+    assert kept.columns == ["id", "text"]
+    assert kept.where("id % 10 = 0").count() == keys.count()
+    assert kept.count() < keys.count() + 5
+    assert similar_sets._likely(rows, "id", keys.limit(0)).count() == 0
