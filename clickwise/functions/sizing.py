@@ -1,23 +1,8 @@
-"""Broadcast joins only for sides whose size has been checked."""
+"""Spreading small inputs over the cores."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest lookup table (rows) shipped whole to every task.
-MAX_BROADCAST_ROWS = 200_000
-
-
-def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger table is
-    returned unmarked, so the join falls back to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

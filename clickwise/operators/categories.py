@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from clickwise.functions.ranking import rank_all, top_n, top_n_per_group
 from clickwise.functions.text import split_ids
-from clickwise.session import work_dir
 from clickwise.operators import mentions as m
 
 COUNT_COLUMNS = ("click_count", "order_count", "pay_count")
@@ -56,21 +55,6 @@ def pivoted_counts(mentions_df: DataFrame) -> DataFrame:
     )
 
 
-def single_counts(mentions_df: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The click, order and payment counts per category, as three separate tables.
-
-    All three come from one aggregation of the mentions, each keeping the
-    categories its behaviour names.  The aggregate (one row per category) is
-    checkpointed to the session's checkpoint folder, so the input is scanned
-    and shuffled once for all three instead of once per count.
-    """
-    work_dir(mentions_df.sparkSession)
-    counts = count_mentions(mentions_df).checkpoint(eager=True)
-    return tuple(
-        counts.where(F.col(c) > 0).select("category_id", c) for c in COUNT_COLUMNS
-    )
-
-
 def click_counts(inp: DataFrame) -> DataFrame:
     """Clicks per category: rows whose click is present, counted by click id."""
     return (
@@ -95,24 +79,14 @@ def payment_counts(inp: DataFrame) -> DataFrame:
     return _list_counts(inp, "pay_text", "pay_count")
 
 
-def join_counts(clicks: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Three single counts joined by category; a side without the category counts 0."""
-    joined = clicks.join(orders, "category_id", "full").join(payments, "category_id", "full")
-    return joined.select(
-        "category_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in COUNT_COLUMNS]
-    )
-
-
-def stack_counts(*parts: DataFrame) -> DataFrame:
-    """Single counts padded to full counters with zeros and stacked, duplicates kept."""
-    stacked = None
-    for part in parts:
-        padded = part.select(
-            "category_id",
-            *[(F.col(c) if c in part.columns else F.lit(0)).cast("bigint").alias(c) for c in COUNT_COLUMNS],
-        )
-        stacked = padded if stacked is None else stacked.unionByName(padded)
-    return stacked
+def stacked_counts(counts: DataFrame) -> DataFrame:
+    """Up to three rows per category, each with one behaviour's count and zeros for the others."""
+    rows = [
+        F.struct(*[(F.col(c) if c == own else F.lit(0).cast("bigint")).alias(c) for c in COUNT_COLUMNS])
+        for own in COUNT_COLUMNS
+    ]
+    stacked = counts.select("category_id", F.inline(F.array(*rows)))
+    return stacked.where(F.greatest(*COUNT_COLUMNS) > 0)
 
 
 def merge_counts(*partials: DataFrame, groups: Sequence[str] = ()) -> DataFrame:

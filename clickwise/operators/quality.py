@@ -115,10 +115,10 @@ def quality_summary(actions: DataFrame) -> DataFrame:
 
 
 def exportable(actions: DataFrame) -> Column:
-    """Whether a row can be written as a log line: ids present and no ``_`` in its text."""
+    """Whether a row can be written as a log line: ids present, and no ``_`` or line end in its text."""
     ok = F.col("user_id").isNotNull() & F.col("page_id").isNotNull() & F.col("city_id").isNotNull()
     for c in TEXT_FIELDS:
-        ok = ok & ~F.coalesce(F.col(c).contains("_"), F.lit(False))
+        ok = ok & ~F.coalesce(F.col(c).rlike(r"[_\r\n]"), F.lit(False))
     return ok
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.functions.behavior import behavior_of, is_click, is_order, is_payment
-from clickwise.functions.sizing import small_side, spread
+from clickwise.functions.sizing import spread
 from clickwise.functions.text import canonical_id, is_canonical_id, split_ids
 from clickwise.functions.times import text_time
 from clickwise.operators import categories as cat
 from clickwise.operators import mentions as m
-from clickwise.session import run_dir
+from clickwise.session import path_exists, run_dir
 from clickwise.sinks.tables import read_written, replace_partitions, write_table
 from clickwise.sources.action_log import has_all_fields, split_lines, well_formed_fields, well_formed_of_split
 from clickwise.sources.tables import read_table
@@ -59,12 +59,12 @@ def ranking_from_lines(lines: DataFrame, mode: str = m.EXCLUSIVE, n: int = 10, j
 
 
 def joined_counts(inp: DataFrame, mode: str = m.INDEPENDENT) -> DataFrame:
-    """Counters built as three single counts joined by category.
+    """The click, order and payment counts of every category side by side.
 
-    The three counts are cut from one aggregation, so the input is scanned
-    and shuffled once however the counts are combined afterwards.
+    One aggregation gives all three, which equals joining three single
+    counts by category without their extra scans and shuffles.
     """
-    return cat.join_counts(*cat.single_counts(m.mentions(inp, mode, keep=[])))
+    return cat.count_mentions(m.mentions(inp, mode, keep=[]))
 
 
 def run_line_ranking(
@@ -110,7 +110,7 @@ def hot_categories_top10_joined(spark: SparkSession, data_dir: str) -> DataFrame
 def hot_categories_top10_unioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten categories, independent counting, from stacked single counts."""
     inp = m.from_actions(_actions(spark, data_dir))
-    stacked = cat.stack_counts(*cat.single_counts(m.independent_mentions(inp, keep=[])))
+    stacked = cat.stacked_counts(cat.count_mentions(m.independent_mentions(inp, keep=[])))
     return cat.top_categories(cat.merge_counts(stacked), 10)
 
 
@@ -155,7 +155,7 @@ def hot_categories_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_area(spark: SparkSession, data_dir: str, actions: DataFrame) -> DataFrame:
     """Actions with the ``area`` of their city; NULL for an unknown or missing city."""
-    cities = small_side(read_table(spark, data_dir, "cities").select("city_id", "area"))
+    cities = read_table(spark, data_dir, "cities").select("city_id", "area")
     return actions.join(cities, "city_id", "left")
 
 
@@ -172,7 +172,7 @@ def hot_categories_named(spark: SparkSession, data_dir: str) -> DataFrame:
     names = read_table(spark, data_dir, "categories").select(
         F.col("category_id").cast("string").alias("category_id"), "category_name", "department"
     )
-    named = top.join(small_side(names), "category_id", "left")
+    named = top.join(names, "category_id", "left")
     return named.select(
         "rank", "category_id", "category_name", "department", "click_count", "order_count", "pay_count"
     )
@@ -182,7 +182,7 @@ def city_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counters per city and category, with city names."""
     inp = m.from_actions(_actions(spark, data_dir), keep=["city_id"])
     counts = cat.category_counts(inp, m.EXCLUSIVE, groups=["city_id"])
-    cities = small_side(read_table(spark, data_dir, "cities").select("city_id", "city_name"))
+    cities = read_table(spark, data_dir, "cities").select("city_id", "city_name")
     return counts.join(cities, "city_id", "left").select(
         "city_id", "city_name", "category_id", "click_count", "order_count", "pay_count"
     )
@@ -234,24 +234,31 @@ def write_daily_counts(actions: DataFrame, out_path: str, dates: list[str] | Non
     Without ``dates`` every date is written to a new table at ``out_path``.
     With ``dates`` only those dates are recomputed and only their folders
     replaced, the rest of the table is left as it is; the date filter
-    reaches the Parquet scan.
+    reaches the Parquet scan.  A requested date without rows loses its old
+    counters.  Folder names can't tell an empty date from none, so the
+    column ``log_date`` has the date as stored.
     """
     if dates is not None:
         actions = actions.where(F.col("date").isin(dates))
     counts = cat.category_counts(m.from_actions(actions, keep=["date"]), m.EXCLUSIVE, groups=["date"])
     # a date's counters are a few rows: one file per date folder
-    counts = counts.repartition("date")
+    counts = counts.withColumn("log_date", F.col("date")).repartition("date")
     if dates is None:
         return write_table(counts, out_path, partition_by=["date"])
-    return replace_partitions(counts, out_path, ["date"])
+    replace_partitions(counts, out_path, ["date"])
+    spark, held = actions.sparkSession, {r.date for r in counts.select("date").distinct().collect()}
+    for date in set(dates) - held:
+        if path_exists(spark, f"{out_path}/date={date}"):
+            counts.drop("date").limit(0).write.mode("overwrite").parquet(f"{out_path}/date={date}")
+    return out_path
 
 
 def category_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-date counters, written one folder per date and read back."""
     out = run_dir(spark, "category_counts_daily")
     write_daily_counts(_actions(spark, data_dir), out)
-    daily = read_written(spark, out, COUNTS_SCHEMA + ", date string")
-    return daily.select("date", "category_id", "click_count", "order_count", "pay_count")
+    daily = read_written(spark, out, COUNTS_SCHEMA + ", log_date string, date string")
+    return daily.select(F.col("log_date").alias("date"), "category_id", "click_count", "order_count", "pay_count")
 
 
 def upsert_totals(previous: DataFrame, additions: DataFrame, out_path: str, mode: str = "errorifexists") -> str:
@@ -337,7 +344,7 @@ def category_counts_joined(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_counts_unioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three single counts padded with zeros and stacked: up to three rows per category."""
     mentions = m.independent_mentions(m.from_actions(_actions(spark, data_dir)), keep=[])
-    return cat.stack_counts(*cat.single_counts(mentions))
+    return cat.stacked_counts(cat.count_mentions(mentions))
 
 
 def category_counts_pivoted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -374,10 +381,8 @@ def category_counts_by_department(spark: SparkSession, data_dir: str) -> DataFra
     counted in each department.
     """
     counts = category_counts(spark, data_dir)
-    departments = small_side(
-        read_table(spark, data_dir, "categories").select(
-            F.col("category_id").cast("string").alias("category_id"), "department"
-        )
+    departments = read_table(spark, data_dir, "categories").select(
+        F.col("category_id").cast("string").alias("category_id"), "department"
     )
     rolled = counts.join(departments, "category_id", "left").groupBy("department")
     return rolled.agg(

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.functions.sizing import small_side, spread
+from clickwise.functions.sizing import spread
 from clickwise.operators import pageflow as pf
 from clickwise.operators.sessions import SessionOrder
 from clickwise.plans.categories import with_area
@@ -76,7 +76,7 @@ def funnel_hops(paths: DataFrame) -> DataFrame:
 def page_conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single-hop rates of every path of the funnel table, in one pass over the actions."""
     rows = pf.with_next_page(_actions(spark, data_dir))
-    hops = small_side(funnel_hops(read_table(spark, data_dir, "funnel_paths")))
+    hops = funnel_hops(read_table(spark, data_dir, "funnel_paths"))
     counts = pf.hop_counts_of(pf.transitions(rows)).join(hops, ["from_page", "to_page"])
     return pf.with_rate(counts, carry=["path_id"])
 

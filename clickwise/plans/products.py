@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickwise.functions.sizing import small_side, spread
+from clickwise.functions.sizing import spread
 from clickwise.operators import products as p
 from clickwise.plans.categories import hot_categories_top10_pivoted
 from clickwise.sources.tables import read_table
@@ -18,7 +18,7 @@ def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click, order and payment counts per product, independent counting, with names."""
-    products = small_side(read_table(spark, data_dir, "products"))
+    products = read_table(spark, data_dir, "products")
     return p.product_counts(_actions(spark, data_dir), products)
 
 

@@ -80,10 +80,11 @@ def export_action_log_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_partition_by_behavior(actions: DataFrame, out_path: str, mode: str = "errorifexists") -> DataFrame:
     """Write every row into the folder of its behaviour and date; return rows per folder."""
-    tagged = actions.withColumn("behavior", q.behavior_or_none())
+    # folder names can't tell an empty date from none
+    tagged = actions.withColumn("behavior", q.behavior_or_none()).withColumn("log_date", F.col("date"))
     write_table(tagged, out_path, partition_by=["behavior", "date"], cluster_by=["action_id"], mode=mode)
-    written = read_written(actions.sparkSession, out_path, ACTIONS_SCHEMA.replace("date string, ", "") + ", behavior string, date string")
-    return written.groupBy("behavior", "date").agg(F.count(F.lit(1)).alias("row_count"))
+    written = read_written(actions.sparkSession, out_path, ACTIONS_SCHEMA.replace("date string, ", "") + ", log_date string, behavior string, date string")
+    return written.groupBy("behavior", F.col("log_date").alias("date")).agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def partition_actions_by_behavior(spark: SparkSession, data_dir: str) -> DataFrame:

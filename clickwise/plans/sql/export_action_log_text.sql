@@ -6,4 +6,4 @@ SELECT action_id, concat_ws('_', coalesce(date, 'null'), CAST(user_id AS VARCHAR
     coalesce(order_category_ids, 'null'), coalesce(order_product_ids, 'null'),
     coalesce(pay_category_ids, 'null'), coalesce(pay_product_ids, 'null'), CAST(city_id AS VARCHAR)) AS line
 FROM d
-WHERE user_id IS NOT NULL AND page_id IS NOT NULL AND city_id IS NOT NULL AND coalesce(strpos(date, '_') = 0, true) AND coalesce(strpos(session_id, '_') = 0, true) AND coalesce(strpos(action_time, '_') = 0, true) AND coalesce(strpos(search_keyword, '_') = 0, true) AND coalesce(strpos(order_category_ids, '_') = 0, true) AND coalesce(strpos(order_product_ids, '_') = 0, true) AND coalesce(strpos(pay_category_ids, '_') = 0, true) AND coalesce(strpos(pay_product_ids, '_') = 0, true)
+WHERE user_id IS NOT NULL AND page_id IS NOT NULL AND city_id IS NOT NULL AND coalesce(NOT regexp_matches(date, '[_\r\n]'), true) AND coalesce(NOT regexp_matches(session_id, '[_\r\n]'), true) AND coalesce(NOT regexp_matches(action_time, '[_\r\n]'), true) AND coalesce(NOT regexp_matches(search_keyword, '[_\r\n]'), true) AND coalesce(NOT regexp_matches(order_category_ids, '[_\r\n]'), true) AND coalesce(NOT regexp_matches(order_product_ids, '[_\r\n]'), true) AND coalesce(NOT regexp_matches(pay_category_ids, '[_\r\n]'), true) AND coalesce(NOT regexp_matches(pay_product_ids, '[_\r\n]'), true)

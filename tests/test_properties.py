@@ -12,7 +12,7 @@ from clickwise.operators import categories as cat
 from clickwise.operators import mentions as m
 from clickwise.plans.categories import joined_counts, ranking_from_lines, write_daily_counts
 from clickwise.plans.ingest import quarantine_table, run_ingest, typed_table
-from clickwise.plans.quality import run_export
+from clickwise.plans.quality import run_export, run_partition_by_behavior
 from clickwise.sources.action_log import well_formed_fields
 from clickwise.sources.tables import read_table
 
@@ -64,14 +64,38 @@ def test_daily_partials_merge_to_the_total(spark, sf0001, scratch):
     assert sorted(tuple(r) for r in merged.collect()) == sorted(tuple(r) for r in total.select(*merged.columns).collect())
 
 
-def test_rerunning_one_date_replaces_only_it(spark, sf0001, scratch):
+def test_rerunning_dates_replaces_only_them(spark, sf0001, scratch):
     actions = read_table(spark, sf0001, "visit_actions")
     out = f"{scratch}/daily"
+
+    def clicks():
+        rows = spark.read.parquet(out).groupBy(F.col("date").cast("string").alias("date")).agg(F.sum("click_count").alias("n"))
+        return {r.date: r.n for r in rows.collect()}
+
     write_daily_counts(actions, out)
-    before = spark.read.parquet(out).groupBy("date").count().collect()
-    write_daily_counts(actions, out, dates=["2025-06-03"])
-    after = spark.read.parquet(out).groupBy("date").count().collect()
-    assert sorted(before) == sorted(after)
+    before = clicks()
+    # one date has every row twice now, another has none left
+    changed = actions.where("date != '2025-06-04'").unionByName(actions.where("date = '2025-06-03'"))
+    write_daily_counts(changed, out, dates=["2025-06-03", "2025-06-04"])
+    want = before | {"2025-06-03": 2 * before["2025-06-03"]}
+    del want["2025-06-04"]
+    assert clicks() == want
+
+
+def test_empty_and_missing_dates_stay_apart(spark, sf0001, scratch):
+    date = F.when(F.col("action_id") % 3 == 0, "").when(F.col("action_id") % 3 == 1, F.col("date"))
+    actions = read_table(spark, sf0001, "visit_actions").withColumn("date", date)
+    folders = run_partition_by_behavior(actions, f"{scratch}/folders").groupBy("date").agg(F.sum("row_count").alias("n"))
+    assert {r.date: r.n for r in folders.collect()} == {r.date: r["count"] for r in actions.groupBy("date").count().collect()}
+
+
+def test_texts_with_line_ends_are_not_exported(spark, sf0001, scratch):
+    # made-up keywords that would break a log line in two
+    keyword = F.when(F.col("action_id") % 3 == 0, "a\nb").when(F.col("action_id") % 3 == 1, "a\rb").otherwise("ab")
+    actions = read_table(spark, sf0001, "visit_actions").limit(300).withColumn("search_keyword", keyword)
+    lines = run_export(actions, f"{scratch}/export")
+    assert lines.count() > 0 and lines.where("action_id % 3 < 2").count() == 0
+    assert spark.read.text(f"{scratch}/export/lines").count() == lines.count()
 
 
 def test_merge_order_does_not_matter(spark, sf0001):
