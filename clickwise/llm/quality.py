@@ -5,11 +5,16 @@ minimum covariance determinant: start from medians, then repeatedly take mean an
 covariance of the ``CORE`` share of documents nearest to the last estimate.  One step is one
 aggregation: sums per group and distance band, from which the nearest bands are added up.
 A text far from its group's bulk, by Mahalanobis distance, is an outlier.
+
+A group with few texts is judged by the estimate of its language over all sources, and a
+language with few texts by that of all texts.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -28,11 +33,13 @@ CORE = 0.75
 STEPS = 4
 # Texts further out than all but one in a million of normally distributed vectors are outliers.
 NORMAL_TAIL = 4.753
-# A group with fewer texts has no estimate and no outliers.
+# A group or language with fewer texts has no estimate of its own.
 LEAST_GROUP = 50
 _BANDS = 12  # distance bands per factor of e
 
-_GROUP = ("_lang", "_source")
+# Estimates are made for a language and source (width 0), a language (1) and all texts (2).
+_GROUP = ("_width", "_lang", "_source")
+_WIDTHS = (("_lang", "_source"), ("_lang",), ())
 
 
 def _chi2(z: float) -> float:
@@ -61,9 +68,16 @@ def _distance() -> Column:
 
 
 def _with_estimate(df: DataFrame, estimate: DataFrame) -> DataFrame:
-    same = [F.col(f"t.{c}").eqNullSafe(F.col(f"e.{c}")) for c in _GROUP]
-    joined = df.alias("t").join(estimate.alias("e"), same[0] & same[1], "left")
-    return joined.select("t.*", "e._mean", "e._root")
+    """``df`` with the narrowest estimate that there is for each row's language and source."""
+    names = df.columns
+    for width, group in enumerate(_WIDTHS):
+        found = estimate.where(F.col("_width") == width).select(
+            *[F.col(c).alias(f"{c}{width}") for c in group], F.struct("_mean", "_root").alias(f"_found{width}")
+        )
+        same = [F.col(c).eqNullSafe(F.col(f"{c}{width}")) for c in group]
+        df = df.join(found, reduce(and_, same, F.lit(True)), "left")
+    narrowest = F.coalesce(*[F.col(f"_found{width}") for width in range(len(_WIDTHS))])
+    return df.select(*[F.col(f"`{c}`") for c in names], narrowest["_mean"].alias("_mean"), narrowest["_root"].alias("_root"))
 
 
 def _root(cov: np.ndarray) -> list[float]:
@@ -72,7 +86,7 @@ def _root(cov: np.ndarray) -> list[float]:
     return np.linalg.inv(np.linalg.cholesky(cov)).ravel().tolist()
 
 
-_ESTIMATE = "_lang string, _source string, _mean array<double>, _root array<double>"
+_ESTIMATE = "_width int, _lang string, _source string, _mean array<double>, _root array<double>"
 
 
 def _first(group: pd.DataFrame) -> pd.DataFrame:
@@ -116,26 +130,32 @@ def base_failed() -> Column:
 
 
 def fit(df: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
-    """The estimate of every language and source, from all texts that pass the fixed limits."""
+    """The estimates of every language and source, every language and all texts, from those that pass the fixed limits."""
     spark = df.sparkSession
     folder = run_dir(spark, "quality_fit")
     rows = text_stats.with_counts(df.select(*{text_col, lang_col, source_col}), text_col)
-    _grouped(rows.where(~base_failed()), lang_col, source_col).select(*_GROUP, "_x").write.parquet(f"{folder}/vectors")
-    vectors = spark.read.parquet(f"{folder}/vectors")
+    _grouped(rows.where(~base_failed()), lang_col, source_col).select(*_GROUP[1:], "_x").write.parquet(f"{folder}/vectors")
+    groups = [
+        F.struct(F.lit(width).alias("_width"), *[(F.col(c) if c in group else F.lit(None).cast("string")).alias(c) for c in _GROUP[1:]])
+        for width, group in enumerate(_WIDTHS)
+    ]
+    vectors = spark.read.parquet(f"{folder}/vectors").select(F.inline(F.array(*groups)), "_x")
 
     n = len(SPREAD)
     quartiles = F.array(*[F.percentile_approx(F.col("_x")[i], [0.25, 0.5, 0.75], 1000) for i in range(n)])
     groups = vectors.groupBy(*_GROUP).agg(F.count(F.lit(1)).alias("_n"), quartiles.alias("_quartiles"))
-    estimate = groups.where(F.col("_n") >= LEAST_GROUP).groupBy(*_GROUP).applyInPandas(_first, _ESTIMATE)
+    estimate = groups.where((F.col("_n") >= LEAST_GROUP) | (F.col("_width") == len(_WIDTHS) - 1)).groupBy(*_GROUP).applyInPandas(_first, _ESTIMATE)
     for step in range(STEPS):
         estimate.write.parquet(f"{folder}/estimate{step}")
         last = spark.read.parquet(f"{folder}/estimate{step}")
         x = [F.col("_x")[i] for i in range(n)]
         sums = [F.sum(v) for v in x] + [F.sum(x[i] * x[j]) for i in range(n) for j in range(i + 1)]
         band = F.floor(_BANDS * F.log(_distance() + 0.01)).alias("_band")
+        same = [F.col(f"t.{c}").eqNullSafe(F.col(f"e.{c}")) for c in _GROUP]
         bands = (
-            _with_estimate(vectors, last)
-            .where("_mean IS NOT NULL")
+            vectors.alias("t")
+            .join(last.alias("e"), reduce(and_, same))
+            .select("t.*", "e._mean", "e._root")
             .groupBy(*_GROUP, band)
             .agg(F.count(F.lit(1)).alias("_n"), F.array(*sums).alias("_sums"))
         )
@@ -149,8 +169,8 @@ def judge(
 ) -> DataFrame:
     """``df`` with the counts of ``text_stats``, ``base_failed``, the ``outlyingness`` and ``kept``.
 
-    ``outlyingness`` is the squared distance from the group's bulk, null where the group has
-    no estimate; null languages and sources form groups of their own.  Null and empty texts
+    ``outlyingness`` is the squared distance from the bulk of the group, or of its language or
+    all texts where it is small; null languages and sources form groups of their own.  Null and empty texts
     fail the fixed limits.
     """
     names = df.columns

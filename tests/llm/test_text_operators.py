@@ -151,6 +151,19 @@ def test_outliers_of_a_group_go_and_its_bulk_stays(spark):
     assert quality.judge(df.limit(0), quality.fit(df.limit(0))).collect() == []
 
 
+def test_small_groups_are_judged_by_their_language_or_all_texts(spark):
+    # texts made up for the test
+    rng = random.Random(2)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 8)))
+    plain, odd = (lambda: " ".join(word() for _ in range(60))), (lambda: " ".join(word() + "%%%" for _ in range(60)))
+    rows = [(i, plain(), "en", f"s{i % 20}") for i in range(200)] + [(300, plain(), "de", "s1"), (301, plain(), None, None)]
+    rows += [(1000, odd(), "en", "s1"), (1001, odd(), "de", "s1"), (1002, odd(), None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    for some in (df, df.where("doc_id % 10 = 0 OR doc_id > 200")):  # the second has no large language either
+        judged = quality.judge(some, quality.fit(some)).collect()
+        assert {r.doc_id for r in judged if not r.kept} == {1000, 1001, 1002}
+
+
 def test_mix_meets_targets(frame, docs, empty):
     mixed = mixing.mix(frame, block_words=16)
     rows = mixed.documents.collect()
