@@ -40,7 +40,8 @@ def boilerplate(
 ) -> DataFrame:
     """Per site its number of ``_pages`` and the keys of its ``_boilerplate`` lines.
 
-    A page counts once for a line that it repeats.  A site can't have more boilerplate lines
+    A page counts once for a line that it repeats, and pages with the same lines count as one:
+    copies of a page don't make its text boilerplate.  A site can't have more boilerplate lines
     than lines per page divided by ``max_ratio``, so the keys fit in a row.
     """
     site, text = F.col(f"`{site_col}`").alias("_site"), F.col(f"`{text_col}`")
@@ -49,7 +50,9 @@ def boilerplate(
     keys = F.concat(F.array(F.lit(None).cast("bigint")), F.coalesce(F.array_distinct(F.transform(lines, _key)), F.array()))
     counts = (
         df.where(site.isNotNull())
-        .select(site, F.explode(keys).alias("_line"))
+        .select(site, keys.alias("_keys"))
+        .distinct()
+        .select("_site", F.explode("_keys").alias("_line"))
         .groupBy("_site", "_line")
         .agg(F.count(F.lit(1)).alias("_on"))
         .where(F.col("_line").isNull() | (F.col("_on") >= least_pages))

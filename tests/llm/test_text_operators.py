@@ -189,6 +189,14 @@ def test_lines_of_many_pages_of_a_site_go(spark):
     assert site_lines.drop_boilerplate(df.limit(0), "host").collect() == []
 
 
+def test_copies_of_a_page_keep_their_lines(spark):
+    # pages made up for the test
+    rows = [(i, "a", "menu\nthe same\ntext") for i in range(30)] + [(100 + i, "a", f"menu\ntext {i}") for i in range(20)]
+    df = spark.createDataFrame(rows, "page_id long, host string, text string")
+    result = {r.page_id: r.text for r in site_lines.drop_boilerplate(df, "host").collect()}
+    assert result == {i: text.removeprefix("menu\n") for i, _, text in rows}
+
+
 def test_pair_probabilities_of_a_context_sum_to_one():
     rng = np.random.default_rng(3)
     own = rng.dirichlet(np.ones(50))
