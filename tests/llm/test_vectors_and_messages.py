@@ -53,3 +53,18 @@ def test_long_chains_of_replies_reach_their_first_message(spark):
     df = spark.createDataFrame(mails, "message_id string, sent long, text string")
     found = {(r.message_id, r.conversation_id, r.depth, r.position) for r in quotes.conversations(df).collect()}
     assert found == {(f"m{i:03}", f"m{i // 40 * 40:03}", i % 40, i % 40 + 1) for i in range(100)}
+
+
+def test_replies_to_equal_messages_stay_in_their_conversation(spark):
+    # mails made up for the test: both conversations hold the same short answer
+    mails = []
+    for c in "ab":
+        mails += [
+            (f"{c}1", 1, f"Question {c}"),
+            (f"{c}2", 2, f"> Question {c}\n\nYes.\n\nThanks."),
+            (f"{c}3", 3, f">> Question {c}\n\n> Yes.\n>\n> Thanks.\n\nGood {c}"),
+            (f"{c}4", 4, f">> Question {c}\n\n> Thanks.\n\nOnly a part {c}"),
+        ]
+    df = spark.createDataFrame(mails, "message_id string, sent long, text string")
+    found = {r.message_id: r.parent_id for r in quotes.conversations(df).collect()}
+    assert found == {f"{c}{i}": parent and f"{c}{parent}" for c in "ab" for i, parent in ((1, None), (2, 1), (3, 2), (4, 2))}
