@@ -1,9 +1,7 @@
 """Finds byte strings that repeat anywhere in a corpus by suffix order, and removes them.
 
-A suffix whose first ``length`` bytes also begin another suffix stands next to it in suffix
-order.  With ties in text order, the neighbour before it is the previous smaller position:
-an earlier match of at least ``length`` bytes, the longest previous factor that counts here.
-The neighbour after it is the next match.
+Suffixes whose first ``length`` bytes are equal have the same rank in suffix order.  Whether a
+string repeats needs no more than that, so the lengths of longer matches aren't computed.
 
 Sorting all suffixes of a corpus in one place is impossible, so they are dealt out by content.
 Every string of ``length`` bytes has one anchor: of the half-length strings in it the one with
