@@ -143,7 +143,9 @@ def top_inner_products(df: DataFrame, is_query, k: int = 20, id_col: str = "vec_
     block = F.pmod(F.xxhash64("row", F.lit(1)), F.lit(blocks)).alias("block")
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint")))
     candidates = vectors.select("row", "id", "vector", stripe, every(blocks).alias("block"))
-    queries = vectors.where("is_query").select("row", "id", "vector", block, every(stripes).alias("stripe"))
+    # names of its own for the query side: with one identity on both sides Spark could prune a column of only one
+    own = [F.col(c).alias(c) for c in ("row", "id", "vector")]
+    queries = vectors.where("is_query").select(*own, block, every(stripes).alias("stripe"))
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         if not len(left) or not len(right):

@@ -68,3 +68,11 @@ def test_replies_to_equal_messages_stay_in_their_conversation(spark):
     df = spark.createDataFrame(mails, "message_id string, sent long, text string")
     found = {r.message_id: r.parent_id for r in quotes.conversations(df).collect()}
     assert found == {f"{c}{i}": parent and f"{c}{parent}" for c in "ab" for i, parent in ((1, None), (2, 1), (3, 2), (4, 2))}
+
+
+def test_top_products_can_be_counted_grouped_and_joined(spark):
+    df = spark.createDataFrame([(i, [float(i % 7), 1.0]) for i in range(50)], "vec_id long, vector array<double>")
+    top = topk.top_inner_products(df, F.col("vec_id") % 10 == 0, k=3)
+    assert top.count() == 15
+    assert {tuple(r) for r in top.groupBy("query_id").count().collect()} == {(q, 3) for q in range(0, 50, 10)}
+    assert top.join(top.select("query_id", F.col("rank").alias("other")), "query_id").count() == 45
