@@ -6,6 +6,12 @@
 result is written there as Parquet (an existing path is refused); otherwise
 the first ``--show`` rows are printed.  ``python -m clickwise --list``
 names every job.
+
+    python -m clickwise log_reports <log_folder> --out PATH [--top N] [--counting MODE] [--path PAGES]
+
+reads a log kept as text files and writes both of its reports below ``--out``:
+the ``--top`` hot categories, counted ``independent`` or ``exclusive``, and the
+conversion along the comma-joined ``--path``.
 """
 
 from __future__ import annotations
@@ -14,8 +20,12 @@ import argparse
 import importlib
 import inspect
 
+from clickwise.operators.mentions import EXCLUSIVE, INDEPENDENT
+from clickwise.operators.pageflow import DEFAULT_PATH
+from clickwise.plans.log_reports import read_log_reports, run_log_reports
 from clickwise.session import local_session
 
+LOG_REPORTS = "log_reports"
 _MODULES = ("categories", "pageflow", "sessions", "ingest", "quality", "activity", "products", "reports", "approx")
 
 
@@ -42,10 +52,21 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--list", action="store_true")
+    parser.add_argument("--top", type=int, default=10)
+    parser.add_argument("--counting", choices=(INDEPENDENT, EXCLUSIVE), default=INDEPENDENT)
+    parser.add_argument("--path", type=lambda pages: tuple(map(int, pages.split(","))), default=DEFAULT_PATH)
     args = parser.parse_args(argv)
     registry = jobs()
     if args.list or not args.job:
-        print("\n".join(sorted(registry)))
+        print("\n".join(sorted([*registry, LOG_REPORTS])))
+        return
+    if args.job == LOG_REPORTS:
+        if not args.data_dir or not args.out:
+            parser.error("log_reports needs a log folder and --out")
+        spark = local_session()
+        run_log_reports(spark, args.data_dir, args.out, args.top, args.counting, args.path)
+        for report in read_log_reports(spark, args.out):
+            report.orderBy(report.columns[0]).show(args.show, truncate=False)
         return
     if args.job not in registry or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data_dir; see --list")

@@ -38,6 +38,13 @@ def hops_frame(spark: SparkSession, path: Sequence[int]) -> DataFrame:
     return spark.createDataFrame(path_hops(path), "from_page bigint, to_page bigint")
 
 
+def hop_places(spark: SparkSession, path: Sequence[int]) -> DataFrame:
+    """A path's hops with their first place in it, ``(position, from_page, to_page)``, counted from 1."""
+    pairs = list(zip(path, path[1:]))
+    rows = [(pairs.index(hop) + 1, *hop) for hop in path_hops(path)]
+    return spark.createDataFrame(rows, "position bigint, from_page bigint, to_page bigint")
+
+
 def with_next_page(
     df: DataFrame, order: SessionOrder = ACTIONS, keep: Sequence[str] = (), dedupe: bool = False
 ) -> DataFrame:

@@ -77,3 +77,47 @@ def ordered_category_pairs(actions: DataFrame) -> DataFrame:
         ).alias("p")
     ).select("p.category_a", "p.category_b")
     return pairs.groupBy("category_a", "category_b").agg(F.count(F.lit(1)).alias("order_count"))
+
+
+# Products of one session that are paired within one row; larger sessions are cut into blocks of so many.
+PAIR_BLOCK = 256
+
+
+def _product_blocks(actions: DataFrame) -> DataFrame:
+    """Blocks ``(left, right)`` of products clicked in one session, which together hold each of its pairs.
+
+    A session holds no more products than the shop sells.  Its products are
+    sorted and cut into blocks, and every two blocks make a row of their own,
+    so the pairs of a very large session are formed by many tasks.
+    """
+    clicks = actions.where(is_click("click_product_id")).select("session_id", "click_product_id")
+    held = clicks.groupBy("session_id").agg(F.array_sort(F.collect_set("click_product_id")).alias("ids"))
+    held = held.where(F.size("ids") > 1)
+    small = held.where(F.size("ids") <= PAIR_BLOCK).select(F.col("ids").alias("left"), F.col("ids").alias("right"))
+    starts = F.sequence(F.lit(1), F.size("ids"), F.lit(PAIR_BLOCK))
+    large = (
+        held.where(F.size("ids") > PAIR_BLOCK)
+        .select("session_id", "ids", F.explode(starts).alias("i"))
+        .select("session_id", "i", F.slice("ids", F.col("i"), PAIR_BLOCK).alias("left"), F.slice("ids", F.col("i"), F.size("ids")).alias("rest"))
+        .select("session_id", "i", "left", F.posexplode(F.transform(F.sequence(F.lit(1), F.size("rest"), F.lit(PAIR_BLOCK)), lambda j: F.slice("rest", j, PAIR_BLOCK))).alias("j", "right"))
+        .repartition("session_id", "i", "j")
+    )
+    return small.unionByName(large.select("left", "right"))
+
+
+def also_clicked_products(actions: DataFrame, n: int = 10) -> DataFrame:
+    """For each clicked product, the ``n`` products that most sessions clicked as well.
+
+    Ties go to the smaller id.  A session counts once for a pair, however
+    often it clicked the two.  Pairs are counted once, as (smaller, larger),
+    with a partial count in every task, and turned around afterwards.
+    """
+    pairs = _product_blocks(actions).select(F.explode("left").alias("a"), "right").select("a", F.explode("right").alias("b"))
+    counts = pairs.where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_sessions"))
+    both = F.array(
+        F.struct(F.col("a").alias("product_id"), F.col("b").alias("other_product_id")),
+        F.struct(F.col("b").alias("product_id"), F.col("a").alias("other_product_id")),
+    )
+    partners = counts.select("shared_sessions", F.inline(both))
+    ranked = top_n_per_group(partners, ["product_id"], [F.desc("shared_sessions"), F.asc("other_product_id")], n)
+    return ranked.select("product_id", "rank", "other_product_id", "shared_sessions")

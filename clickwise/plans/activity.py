@@ -33,3 +33,8 @@ def user_behavior_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uses and users of each search keyword, ignoring case and surrounding space."""
     return a.search_keyword_counts(_actions(spark, data_dir))
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each day's new users who are active again after so many days."""
+    return a.user_retention(read_table(spark, data_dir, "visit_actions"))

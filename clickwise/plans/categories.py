@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.functions.behavior import behavior_of, is_click, is_order, is_payment
@@ -35,6 +35,19 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- raw log jobs
 
 
+def seen_counts(seen: Observation, result: DataFrame, lines: DataFrame, counts: list[Column]) -> dict:
+    """The ``counts`` that ``seen`` gathered over ``lines`` while ``result`` was made.
+
+    Spark drops a plan's observed counts when its result turns out to be
+    empty; the lines are then counted on their own.
+    """
+    return lines.agg(*counts).first().asDict() if result.isEmpty() else dict(seen.get)
+
+
+def _field_counts() -> list[Column]:
+    return [F.count(F.lit(1)).alias("lines"), F.count_if(~has_all_fields()).alias("rejected_lines")]
+
+
 def observed_fields(lines: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     """Well-formed lines as named text fields, counting all and rejected lines on the way.
 
@@ -42,12 +55,7 @@ def observed_fields(lines: DataFrame, name: str) -> tuple[DataFrame, Observation
     be read from the returned observation once an action has run.
     """
     seen = Observation(name)
-    split = split_lines(lines).observe(
-        seen,
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(~has_all_fields()).alias("rejected_lines"),
-    )
-    return well_formed_of_split(split), seen
+    return well_formed_of_split(split_lines(lines).observe(seen, *_field_counts())), seen
 
 
 def ranking_from_lines(lines: DataFrame, mode: str = m.EXCLUSIVE, n: int = 10, joined: bool = False) -> DataFrame:
@@ -85,7 +93,7 @@ def run_line_ranking(
     inp = m.from_fields(fields)
     counts = joined_counts(inp, mode) if joined else cat.category_counts(inp, mode)
     write_table(cat.top_categories(counts, n), out_path, mode=write_mode)
-    stats = dict(seen.get)
+    stats = seen_counts(seen, lines.sparkSession.read.parquet(out_path), split_lines(lines), _field_counts())
     log.info("ranked %s lines, left out %s without 13 fields", stats.get("lines"), stats.get("rejected_lines"))
     return stats
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.functions.sizing import spread
 from clickwise.operators import pageflow as pf
 from clickwise.operators.sessions import SessionOrder
-from clickwise.plans.categories import with_area
+from clickwise.plans.categories import seen_counts, with_area
 from clickwise.session import run_dir
 from clickwise.sinks.tables import read_written, write_table
 from clickwise.sources.action_log import classify_lines, valid_actions
@@ -28,6 +28,10 @@ def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "visit_actions")
 
 
+def _valid_counts() -> list[Column]:
+    return [F.count(F.lit(1)).alias("lines"), F.count_if(F.col("reason").isNotNull()).alias("rejected_lines")]
+
+
 def line_conversion_rates(spark: SparkSession, lines: DataFrame, path=pf.DEFAULT_PATH) -> tuple[DataFrame, Observation]:
     """Rates of a path's hops over the valid lines of the raw log.
 
@@ -35,20 +39,28 @@ def line_conversion_rates(spark: SparkSession, lines: DataFrame, path=pf.DEFAULT
     observation.
     """
     seen = Observation("conversion-lines")
-    classified = classify_lines(lines).observe(
-        seen, F.count(F.lit(1)).alias("lines"), F.count_if(F.col("reason").isNotNull()).alias("rejected_lines")
-    )
+    classified = classify_lines(lines).observe(seen, *_valid_counts())
     rows = pf.with_next_page(valid_actions(classified), LINE_ORDER)
     return pf.conversion_rates(rows, pf.hops_frame(spark, path)), seen
 
 
 def run_line_conversion(
-    spark: SparkSession, lines: DataFrame, out_path: str, path=pf.DEFAULT_PATH, mode: str = "errorifexists"
+    spark: SparkSession,
+    lines: DataFrame,
+    out_path: str,
+    path=pf.DEFAULT_PATH,
+    mode: str = "errorifexists",
+    places: bool = False,
 ) -> dict:
-    """Write the path's rates over the raw log at ``out_path``; return line counts."""
+    """Write the path's rates over the raw log at ``out_path``; return line counts.
+
+    With ``places`` each hop also gets its first ``position`` in the path.
+    """
     rates, seen = line_conversion_rates(spark, lines, path)
+    if places:
+        rates = rates.join(F.broadcast(pf.hop_places(spark, path)), ["from_page", "to_page"])
     write_table(rates, out_path, mode=mode)
-    stats = dict(seen.get)
+    stats = seen_counts(seen, spark.read.parquet(out_path), classify_lines(lines), _valid_counts())
     log.info("rated %s lines, left out %s invalid", stats.get("lines"), stats.get("rejected_lines"))
     return stats
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.functions.sizing import spread
 from clickwise.operators import products as p
+from clickwise.operators import purchases
 from clickwise.plans.categories import hot_categories_top10_pivoted
 from clickwise.sources.tables import read_table
 
@@ -38,3 +39,19 @@ def hot_category_top_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordered_category_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of categories ordered together, counted over distinct orders."""
     return p.ordered_category_pairs(_actions(spark, data_dir))
+
+
+def also_clicked_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products most often clicked in the same sessions as each clicked product."""
+    return p.also_clicked_products(read_table(spark, data_dir, "visit_actions"))
+
+
+def order_payment_followup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ordered product with the first payment for it afterwards, if any."""
+    return purchases.order_payment_followup(read_table(spark, data_dir, "visit_actions"))
+
+
+def category_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and revenue per day and category of the paid products."""
+    tables = [read_table(spark, data_dir, name) for name in ("visit_actions", "products", "categories")]
+    return purchases.category_revenue_daily(*tables)

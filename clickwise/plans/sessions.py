@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickwise.operators import journeys
 from clickwise.operators import session_stats as st
 from clickwise.operators import sessions as se
 from clickwise.functions.sizing import spread
@@ -58,3 +59,13 @@ def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame
 def page_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, sessions and distinct actions per page."""
     return st.page_view_counts(_actions(spark, data_dir))
+
+
+def session_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that reach each step of every funnel path, in order."""
+    return journeys.conversion_funnel(_actions(spark, data_dir), read_table(spark, data_dir, "funnel_paths"))
+
+
+def search_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches per keyword that lead to a click, an order or a payment before the next search."""
+    return journeys.search_to_purchase(_actions(spark, data_dir))

@@ -8,6 +8,7 @@ from clickwise.sources.action_log import (
     field_columns,
     invalid_lines,
     parse_actions,
+    read_log_folder,
     read_log_text,
     split_action_fields,
     split_lines,
@@ -23,6 +24,7 @@ __all__ = [
     "field_columns",
     "invalid_lines",
     "parse_actions",
+    "read_log_folder",
     "read_log_text",
     "read_table",
     "split_action_fields",

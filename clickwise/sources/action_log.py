@@ -65,6 +65,26 @@ def read_log_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
     )
 
 
+def read_log_folder(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read a log kept as text files, below one or more folders, as lines ``(line_id, file_name, value)``.
+
+    A line ends at a line feed, a carriage return or both.  ``line_id`` sorts
+    the lines as the log has them: by file path, then by place in the file.
+    Spark may read a file in several blocks and in any order, so the place is
+    the block's start and the line's number within that block.  Sorting by
+    ``line_id`` therefore gives the same order however the log is cut into
+    files and the files into blocks.
+    """
+    paths = [path] if isinstance(path, str) else list(path)
+    raw = spark.read.option("recursiveFileLookup", "true").text(paths)
+    place = F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+    )
+    return raw.select(place.alias("line_id"), F.col("_metadata.file_path").alias("file_name"), "value")
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add ``fields``: the line split on ``_``, every piece kept as text."""
     return lines.withColumn("fields", F.split(F.col("value"), "_", -1))
