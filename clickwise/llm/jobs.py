@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.llm import bpe, katz, mixing, quality, repeats, similar_sets, site_lines, suffixes, topk
+from clickwise.llm import bpe, katz, mixing, quality, repeats, secrets, similar_sets, site_lines, suffixes, topk
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,3 +75,17 @@ def pair_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probabilities of every document under a word-pair model that leaves out a seventh of them."""
     is_train = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 != 2
     return katz.score_texts(_table(spark, data_dir, "documents"), is_train)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's credentials: how many each pattern finds, and where all of them are."""
+    found = secrets.find_secrets(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["begin"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    base = F.filter("secrets", lambda s: s["kind"].isin(*secrets.KINDS))
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in secrets.KINDS],
+        F.sha2(joined(base), 256).alias("base_sha256"),
+        joined(F.col("secrets")).alias("spans"),
+    )
