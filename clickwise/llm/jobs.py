@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.llm import bpe, katz, mixing, quality, repeats, secrets, similar_sets, site_lines, suffixes, topk
+from clickwise.llm import bpe, collocations, katz, mixing, quality, repeats, secrets, similar_sets, site_lines, suffixes, topk
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -89,3 +89,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(joined(base), 256).alias("base_sha256"),
         joined(F.col("secrets")).alias("spans"),
     )
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 phrases whose words are seldom apart."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
