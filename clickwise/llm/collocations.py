@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +56,7 @@ class _Groups:
 
 
 def _words(text: bytes) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """Every word's number in the list of different words, that list, and how many words its piece has from it on."""
+    """Every word's number in the sorted list of different words, that list, and how many words its piece has from it on."""
     data = np.frombuffer(text, dtype=np.uint8)
     kind = _KIND[data]
     edges = np.diff(np.concatenate([[False], kind == 0, [False]]).astype(np.int8))
@@ -67,17 +68,34 @@ def _words(text: bytes) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     piece = np.cumsum(kind == 2, dtype=np.int32)[begin]
     last = np.append(np.flatnonzero(piece[1:] != piece[:-1]), len(begin) - 1)
     left = np.repeat(last, np.diff(np.append(-1, last))) - np.arange(len(begin)) + 1
-    return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary, left
+    in_order = pc.array_sort_indices(encoded.dictionary)
+    number = np.empty(len(in_order), dtype=np.int64)
+    number[in_order.to_numpy()] = np.arange(len(in_order))
+    return number[encoded.indices.to_numpy()], encoded.dictionary.take(in_order), left
 
 
-def _counted(text: bytes, parts: int) -> Iterator[tuple[int, int, bytes, bytes, bytes]]:
-    """``size, part, words, codes, counts`` of the text's phrases: codes number the part's own words."""
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers compressed by their first bytes, then their second bytes, and so on: high bytes hardly vary."""
+    return pa.compress(np.ascontiguousarray(numbers.ravel().view(np.uint8).reshape(-1, numbers.itemsize).T), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, kind: np.dtype, count: int) -> np.ndarray:
+    plain = pa.decompress(packed, count * kind.itemsize, "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(plain, dtype=np.uint8).reshape(kind.itemsize, -1).T).view(kind).ravel()
+
+
+def _counted(text: bytes, parts: int) -> Iterator[tuple[int, int, int, int, int, bytes, bytes, bytes]]:
+    """``size, part, width, length, letters, words, codes, counts`` of the text's phrases.
+
+    Codes number the part's own words in ``width`` bytes; ``length`` phrases are in the part,
+    and its words take ``letters`` bytes.  Sorted words compress well.
+    """
     ids, words, left = _words(text)
     if not len(ids):
         return
     ends = np.frombuffer(words.buffers()[1], dtype=np.int32)[words.offset : words.offset + len(words) + 1]
     hashes = wordhash.byte_ranges(np.frombuffer(words.buffers()[2], dtype=np.uint8), ends[:-1], ends[1:])
-    known = words.to_pylist()
+    known = np.array(words.to_pylist(), dtype=object)
     at, key = np.arange(len(ids)), ids
     for size in range(1, MOST_WORDS + 1):
         if size > 1:
@@ -96,7 +114,9 @@ def _counted(text: bytes, parts: int) -> Iterator[tuple[int, int, bytes, bytes,
             if len(chosen):
                 own, local = np.unique(codes[chosen], return_inverse=True)
                 local = local.reshape(-1, size).T.astype(np.uint16 if len(own) <= 1 << 16 else np.uint32)
-                yield size, number, b" ".join(known[i] for i in own), local.tobytes(), counts[chosen].tobytes()
+                spelled = b" ".join(known[own])
+                packed = pa.compress(spelled, "zstd", asbytes=True), _pack(local), _pack(counts[chosen])
+                yield size, number, local.itemsize, len(chosen), len(spelled), *packed
 
 
 def _blocks(texts: Iterator[bytes]) -> Iterator[bytes]:
@@ -117,7 +137,7 @@ def _blocks(texts: Iterator[bytes]) -> Iterator[bytes]:
 
 
 _PACKED = pa.schema(
-    [("lang", pa.string()), ("size", pa.int32()), ("part", pa.int32()), ("words", pa.binary()), ("codes", pa.binary()), ("counts", pa.binary())]
+    [("lang", pa.string()), *[(c, pa.int32()) for c in ("size", "part", "width", "length", "letters")], *[(c, pa.binary()) for c in ("words", "codes", "counts")]]
 )
 _COUNTED = pa.schema([("lang", pa.string()), ("words", pa.list_(pa.string())), ("n", pa.int64())])
 
@@ -156,14 +176,13 @@ def phrase_counts(df: DataFrame, text_col: str = "text", lang_col: str = "lang",
     def merge(table: pa.Table) -> pa.Table:
         size, lang = table["size"][0].as_py(), table["lang"][0].as_py()
         words, codes, counts = [], [], []
-        for own, code, count in zip(*[table[c].to_pylist() for c in ("words", "codes", "counts")]):
-            counts.append(np.frombuffer(count, dtype=np.int32))
-            kind = np.uint16 if len(code) == 2 * size * len(counts[-1]) else np.uint32
-            codes.append(np.frombuffer(code, dtype=kind).reshape(size, -1).astype(np.int64) + len(words))
-            words += own.split(b" ")
+        for width, length, letters, own, code, count in zip(*[table[c].to_pylist() for c in _PACKED.names[3:]]):
+            counts.append(_unpack(count, np.dtype(np.int32), length))
+            codes.append(_unpack(code, np.dtype(f"u{width}"), size * length).reshape(size, -1).astype(np.int32) + len(words))
+            words += pa.decompress(own, letters, "zstd", asbytes=True).split(b" ")
         encoded = pa.array(words, pa.binary()).dictionary_encode()
-        ids = encoded.indices.to_numpy()[np.concatenate(codes, axis=1)].astype(np.int64)
-        key = ids[0]
+        ids = encoded.indices.to_numpy()[np.concatenate(codes, axis=1)]
+        key = ids[0].astype(np.int64)
         for column in ids[1:]:
             key = _Groups(key).group * len(encoded.dictionary) + column
         groups, counts = _Groups(key), np.concatenate(counts).astype(np.int64)
@@ -176,7 +195,7 @@ def phrase_counts(df: DataFrame, text_col: str = "text", lang_col: str = "lang",
         total = pa.table([[lang], pa.array([[]], _COUNTED.types[1]), [int(counts.sum())]], schema=_COUNTED)
         return pa.concat_tables([found, total]) if size == 1 else found
 
-    packed = rows.mapInArrow(count, "lang string, size int, part int, words binary, codes binary, counts binary")
+    packed = rows.mapInArrow(count, "lang string, size int, part int, width int, length int, letters int, words binary, codes binary, counts binary")
     merged = packed.groupBy("lang", "size", "part").applyInArrow(merge, "lang string, words array<string>, n bigint")
     # only the totals have more than one row
     return merged.groupBy("lang", "words").agg(F.sum("n").alias("n"))
