@@ -9,7 +9,10 @@ from clickwise.functions.behavior import is_click
 from clickwise.functions.ranking import top_n
 from clickwise.operators import approx as ap
 from clickwise.operators import mentions as m
+from clickwise.operators import reach
 from clickwise.operators.session_stats import session_lengths
+from clickwise.session import run_dir
+from clickwise.sinks.tables import read_written
 from clickwise.sources.tables import read_table
 
 
@@ -43,3 +46,10 @@ def approx_top_clicked_categories(spark: SparkSession, data_dir: str) -> DataFra
     return top_n(est, [F.desc("est"), F.asc("category_id")], 10).select(
         "rank", "category_id", F.col("est").alias("est_clicks")
     )
+
+
+def weekly_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct users per category in the seven days ending on each day."""
+    out = run_dir(spark, "daily_category_reach")
+    reach.write_daily_reach(read_table(spark, data_dir, "visit_actions"), out)
+    return reach.category_reach(read_written(spark, out, reach.SUMMARY_SCHEMA))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.operators import journeys
 from clickwise.operators import session_stats as st
+from clickwise.operators import sequences
 from clickwise.operators import sessions as se
 from clickwise.functions.sizing import spread
 from clickwise.sources.tables import read_table
@@ -69,3 +70,8 @@ def session_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches per keyword that lead to a click, an order or a payment before the next search."""
     return journeys.search_to_purchase(_actions(spark, data_dir))
+
+
+def frequent_page_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of three to five pages that at least one in a hundred sessions follows."""
+    return sequences.frequent_page_sequences(_actions(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
     "action_id": None,
+    "date": "2024-03-01",
     "user_id": 1,
     "session_id": "s",
     "page_id": 1,

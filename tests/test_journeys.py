@@ -7,7 +7,7 @@ import random
 import pytest
 from actions import actions_frame
 
-from clickwise.operators import journeys
+from clickwise.operators import journeys, sequences
 from clickwise.operators.sessions import MINUTE_CHUNK, SessionOrder
 
 PATHS = {1: [1, 2, 3], 2: [2, 2, 1, 2], 3: [], 4: [9, 1], 5: [3], 6: [1, None, 2]}
@@ -104,3 +104,29 @@ def test_a_search_stays_open_over_quiet_hours(spark):
         {"action_time": "2024-03-02 08:00:02", "click_category_id": 3},
     ]
     assert [tuple(r) for r in journeys.search_to_purchase(actions_frame(spark, rows)).collect()] == [("hat", 1, 0, 0, 1, 1.0)]
+
+
+@pytest.mark.parametrize("chunk", [13, MINUTE_CHUNK, 8])
+def test_page_sequences_equal_a_loop_over_each_session(spark, chunk):
+    rows, held, hits = _rows(5), {}, {}
+    # some sessions share a run that crosses hours
+    for s in range(12):
+        times = [f"2024-03-01 1{i // 2}:5{i % 2}:00" for i in range(6)]
+        rows += [{"action_id": 1000 + 10 * s + i, "session_id": f"x{s}", "page_id": i + 5, "action_time": t} for i, t in enumerate(times)]
+    sessions = _sessions(rows)
+    for name, session in sessions.items():
+        pages = [row.get("page_id") for row in session]
+        for n in (3, 4, 5):
+            for run in (tuple(pages[i : i + n]) for i in range(len(pages) - n + 1)):
+                if None not in run:
+                    held.setdefault(run, set()).add(name)
+                    hits[run] = hits.get(run, 0) + 1
+    expected = {
+        (",".join(map(str, run)), len(run), len(who), hits[run], len(who) / len(sessions))
+        for run, who in held.items()
+        if 100 * len(who) >= 2 * len(sessions)
+    }
+    order = SessionOrder(chunk_chars=chunk)
+    found = sequences.frequent_page_sequences(actions_frame(spark, rows), percent=2, order=order)
+    assert {tuple(r) for r in found.collect()} == expected
+    assert len({n for _, n, *_ in expected}) == 3
