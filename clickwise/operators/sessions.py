@@ -84,7 +84,10 @@ def ordered_sessions(
     row), plus ``has_next``.  All input columns are kept.
     """
     keyed = keyed_by_chunk(df, order, dedupe)
-    within = Window.partitionBy(order.session, "_chunk").orderBy(*order.keys)
+    # The other columns never decide the order, as row ids are unique.  But so both uses of the rows
+    # below need the same columns, and Spark scans and shuffles them once.
+    others = [c for c in df.columns if c not in (order.session, *order.keys)]
+    within = Window.partitionBy(order.session, "_chunk").orderBy(*order.keys, *others)
     whole_chunk = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     local = keyed.select(
         "*",

@@ -43,6 +43,17 @@ def test_page_flow_scans_and_shuffles_rows_once(spark, sf0001):
     assert "ReadSchema: struct<action_id:bigint,session_id:string,page_id:bigint,action_time:string>" in plan
 
 
+@pytest.mark.parametrize(
+    "name, lookups",
+    [("session_order", 0), ("session_hops", 0), ("page_dwell_time", 0), ("page_conversion_daily", 0), ("page_conversion_by_area", 1)],
+)
+def test_session_jobs_scan_the_actions_once(spark, sf0001, name, lookups):
+    plan = _final_plan(job(name)(spark, sf0001))
+    reused = plan.count("ReusedExchange")
+    assert reused >= 1
+    assert plan.count("FileScan parquet") == 1 + lookups
+
+
 def test_typed_ranking_prunes_columns(spark, sf0001):
     plan = _final_plan(job("hot_categories_top10_pivoted")(spark, sf0001))
     assert plan.count("FileScan") == 1
