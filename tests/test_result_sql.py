@@ -25,6 +25,6 @@ def test_matches_sql_odd(spark, data_root, name):
     if not os.path.isdir(odd):
         pytest.skip("no odd tables")
     if name == "search_keyword_counts":
-        pytest.skip("DuckDB lower-cases some letters differently; covered by test_activity")
+        pytest.skip("DuckDB lower-cases some letters differently; tests/test_activity.py has such letters")
     diff = compare(job(name)(spark, odd), duck(odd), result_sql.load(name))
     assert diff is None, diff
