@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwise.functions.behavior import is_order, is_payment
+from clickwise.functions.ranking import rank_all
+from clickwise.session import run_dir
 
 
 def listed_products(product_ids: str) -> Column:
@@ -77,6 +79,12 @@ def order_payment_followup(actions: DataFrame) -> DataFrame:
     return answered.unionByName(unknown.select(*columns, F.lit(None).cast("string").alias("paid_time")))
 
 
+def _price(products: DataFrame, *keep: str) -> DataFrame:
+    """``_product`` and ``_price``: prices by product id as text, NULL where there is none."""
+    price = F.when(~F.isnan("unit_price"), F.col("unit_price")).alias("_price")
+    return products.select(F.col("product_id").cast("string").alias("_product"), *keep, price)
+
+
 def category_revenue_daily(actions: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Per day and category of the paid products: units sold, those without a price, and the revenue.
 
@@ -89,8 +97,7 @@ def category_revenue_daily(actions: DataFrame, products: DataFrame, categories:
     )
     pieces = paid.distinct().select("day", F.explode(listed_products("pay_product_ids")).alias("_product"))
     units = pieces.groupBy("day", "_product").agg(F.count(F.lit(1)).alias("_units"))
-    price = F.when(~F.isnan("unit_price"), F.col("unit_price")).alias("_price")
-    known = products.select(F.col("product_id").cast("string").alias("_product"), "category_id", price)
+    known = _price(products, "category_id")
     sold = units.join(known, "_product", "left").groupBy("day", "category_id").agg(
         F.sum("_units").cast("bigint").alias("units"),
         F.coalesce(F.sum(F.when(F.col("_price").isNull(), F.col("_units"))), F.lit(0)).cast("bigint").alias("unpriced_units"),
@@ -98,3 +105,41 @@ def category_revenue_daily(actions: DataFrame, products: DataFrame, categories:
     )
     named = sold.join(categories.select("category_id", "category_name"), "category_id", "left")
     return named.select("day", "category_id", "category_name", "units", "unpriced_units", "revenue")
+
+
+def _fifth(users: DataFrame, total: int, value: str) -> Column:
+    """Which fifth of the users ``value`` falls into, 1 to 5: 1 + floor(5 * users with less / all users).
+
+    At least ``k`` users have less than a value exactly when it is above the
+    k-th smallest.  So the four values at the fifths' edges, found in the
+    distributed ranking, are all that the scores need.
+    """
+    edges = [-(-total * i // 5) for i in range(1, 5)]
+    ranked = rank_all(users.select(value, "user_id"), [F.asc(value), F.asc("user_id")])
+    at = {row["rank"]: row[value] for row in ranked.where(F.col("rank").isin(edges)).collect()}
+    return sum([(F.col(value) > F.lit(at[k])).cast("bigint") for k in edges], F.lit(1).cast("bigint"))
+
+
+def customer_value_segments(actions: DataFrame, products: DataFrame) -> DataFrame:
+    """Every paying user's last payment, payments and revenue, each with a score from 1 to 5 (best).
+
+    Equal values score equally.  Units of unknown products and without a
+    price add nothing to the revenue.
+    """
+    known = is_payment("pay_product_ids") & F.col("user_id").isNotNull()
+    paid = actions.where(known).select("action_id", "user_id", "action_time", "pay_product_ids").distinct()
+    payments = paid.groupBy("user_id").agg(F.max("action_time").alias("last_paid"), F.count(F.lit(1)).alias("payments"))
+    units = paid.select("user_id", F.explode(listed_products("pay_product_ids")).alias("_product"))
+    units = units.groupBy("user_id", "_product").agg(F.count(F.lit(1)).alias("_units"))
+    revenue = units.join(_price(products), "_product").groupBy("user_id").agg(F.sum(F.col("_units") * F.col("_price")).alias("_revenue"))
+    users = payments.join(revenue, "user_id", "left").select(
+        *payments.columns, F.round(F.coalesce("_revenue", F.lit(0.0)), 2).alias("revenue")
+    )
+    path = run_dir(actions.sparkSession, "customer_value")
+    users.write.parquet(path)
+    users = actions.sparkSession.read.parquet(path)
+    total = users.count()
+    scores = {"recency_score": "last_paid", "frequency_score": "payments", "value_score": "revenue"}
+    if not total:
+        return users.withColumns({name: F.lit(1).cast("bigint") for name in scores})
+    return users.withColumns({name: _fifth(users, total, value) for name, value in scores.items()})

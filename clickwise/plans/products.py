@@ -55,3 +55,8 @@ def category_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and revenue per day and category of the paid products."""
     tables = [read_table(spark, data_dir, name) for name in ("visit_actions", "products", "categories")]
     return purchases.category_revenue_daily(*tables)
+
+
+def customer_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every paying user scored by how recently, how often and for how much they bought."""
+    return purchases.customer_value_segments(*[read_table(spark, data_dir, name) for name in ("visit_actions", "products")])

@@ -77,3 +77,22 @@ def test_retention_counts_each_user_once_a_day(spark):
         ("1969-12-31", 0, 1, 1, 1.0),
         ("1969-12-31", 19755, 1, 1, 1.0),
     }
+
+
+def test_equal_customers_score_equally(spark):
+    goods = spark.createDataFrame([(7, 2.5), (8, None), (9, float("nan"))], "product_id bigint, unit_price double")
+    rows = []
+    for user, n in {1: 1, 2: 1, 3: 1, 4: 2, 5: 3, 6: 4, None: 9}.items():
+        rows += [{"user_id": user, "pay_product_ids": "7,7", "action_time": f"2024-03-0{i + 1} 10:00:00"} for i in range(n)]
+    rows += [{"user_id": 7, "pay_product_ids": "8,9,10,,"}, {"user_id": 8, "order_product_ids": "7"}]
+    found = purchases.customer_value_segments(actions_frame(spark, [*rows, {**rows[0], "action_id": 0}]), goods)
+    assert {r.user_id: tuple(r)[2:] for r in found.collect()} == {
+        1: (1, 5.0, 1, 1, 1),
+        2: (1, 5.0, 1, 1, 1),
+        3: (1, 5.0, 1, 1, 1),
+        4: (2, 10.0, 3, 3, 3),
+        5: (3, 15.0, 4, 4, 4),
+        6: (4, 20.0, 5, 5, 5),
+        7: (1, 0.0, 1, 1, 1),
+    }
+    assert purchases.customer_value_segments(actions_frame(spark, rows[:1]).limit(0), goods).collect() == []
