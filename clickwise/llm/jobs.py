@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.llm import bpe, collocations, katz, mixing, quality, repeats, secrets, similar_sets, site_lines, suffixes, topk
+from clickwise.session import run_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,7 +38,10 @@ def page_text_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
     pages = _table(spark, data_dir, "pages").select(
         "page_id", site_lines.url_host(F.col("url")).alias("host"), site_lines.html_lines(F.col("html")).alias("text")
     )
-    return site_lines.drop_boilerplate(pages, "host")
+    # The text is used twice, to find the boilerplate and to drop it; written, each page is stripped once.
+    path = run_dir(spark, "page_text")
+    pages.write.parquet(path)
+    return site_lines.drop_boilerplate(spark.read.parquet(path), "host")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
