@@ -8,6 +8,7 @@ from clickwise.operators import journeys
 from clickwise.operators import session_stats as st
 from clickwise.operators import sequences
 from clickwise.operators import sessions as se
+from clickwise.operators import visits
 from clickwise.functions.sizing import spread
 from clickwise.sources.tables import read_table
 
@@ -75,3 +76,8 @@ def search_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_page_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of three to five pages that at least one in a hundred sessions follows."""
     return sequences.frequent_page_sequences(_actions(spark, data_dir))
+
+
+def user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's visits: runs of actions with less than half an hour between them."""
+    return visits.user_visits(_actions(spark, data_dir))

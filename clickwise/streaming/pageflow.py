@@ -11,8 +11,8 @@ appears on both sides and cancels out.
 
 State, all below one folder:
 
-* ``rows``    - every row received, one folder per batch, partitioned by chunk
-  (one file per chunk per batch);
+* ``rows``    - every row received, one folder per batch, partitioned by day
+  (one file per day per batch);
 * ``edges``   - first and last row of each chunk touched by a batch;
 * ``hops``    - running ``(from_page, to_page, n)`` counters, one version per batch;
 * ``views``   - running ``(page_id, n)`` counters, one version per batch.
@@ -36,7 +36,7 @@ from clickwise.streaming import versioned as vt
 from clickwise.streaming.jobs import start_with
 
 ROW_COLS = ("session_id", "action_time", "action_id", "page_id")
-ROWS_SCHEMA = "session_id string, action_time string, action_id bigint, page_id bigint, chunk string, batch bigint"
+ROWS_SCHEMA = "session_id string, action_time string, action_id bigint, page_id bigint, day string, batch bigint"
 _EDGE = "struct<action_time:string,action_id:bigint,page_id:bigint>"
 EDGES_SCHEMA = f"session_id string, _chunk string, first {_EDGE}, last {_EDGE}, batch bigint"
 HOPS_SCHEMA = "from_page bigint, to_page bigint, n bigint"
@@ -47,15 +47,26 @@ def _chunked(rows: DataFrame) -> DataFrame:
     return rows.select(*ROW_COLS).withColumn("_chunk", F.substring("action_time", 1, ACTIONS.chunk_chars))
 
 
+def _day() -> F.Column:
+    """The day of a chunk, as a folder name: an empty text has none of its own."""
+    day = F.substring("_chunk", 1, 10)
+    return F.when(day == "", F.lit("none")).otherwise(day)
+
+
 def _row() -> F.Column:
     return F.struct("action_time", "action_id", "page_id")
 
 
-def _hop_counts(seq: DataFrame) -> DataFrame:
-    ordered = ordered_sessions(seq.select(*ROW_COLS), ["page_id"], ACTIONS)
+def _hop_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How many more times each hop occurs after than before, both ordered in one pass."""
+    sides = [rows.withColumn("n", F.lit(n).cast("bigint")) for rows, n in ((before, -1), (after, 1))]
+    both = sides[0].unionByName(sides[1])
+    # a session before and the same session after count as two
+    both = both.select(F.struct("session_id", "n").alias("session_id"), *ROW_COLS[1:])
+    ordered = ordered_sessions(both, ["page_id"], ACTIONS)
     hops = ordered.where(F.col("has_next") & F.col("page_id").isNotNull() & F.col("next_page_id").isNotNull())
     return hops.groupBy(F.col("page_id").alias("from_page"), F.col("next_page_id").alias("to_page")).agg(
-        F.count(F.lit(1)).alias("n")
+        F.sum("session_id.n").alias("n")
     )
 
 
@@ -101,9 +112,9 @@ def update_page_flow(batch: DataFrame, batch_id: int, root: str) -> None:
 
     if path_exists(spark, f"{root}/rows"):
         stored = spark.read.schema(ROWS_SCHEMA).parquet(f"{root}/rows").where(F.col("batch") < batch_id)
-        # joining on the partition column lets Spark read only the chunk folders the batch touches
-        stored = stored.withColumnRenamed("chunk", "_chunk")
-        old = stored.join(touched, ["session_id", "_chunk"], "left_semi").select(*ROW_COLS)
+        stored = stored.withColumn("_chunk", F.substring("action_time", 1, ACTIONS.chunk_chars))
+        # joining on the partition column lets Spark read only the day folders the batch touches
+        old = stored.join(touched.withColumn("day", _day()), ["day", "session_id", "_chunk"], "left_semi").select(*ROW_COLS)
     else:
         old = spark.createDataFrame([], ", ".join(ROWS_SCHEMA.split(", ")[:4]))
     neighbours = _neighbour_rows(spark, root, touched, batch_id)
@@ -111,10 +122,8 @@ def update_page_flow(batch: DataFrame, batch_id: int, root: str) -> None:
     before = (old if neighbours is None else old.unionByName(neighbours)).persist()
     after = before.unionByName(new.select(*ROW_COLS))
 
-    delta_hops = _hop_counts(after).unionByName(
-        _hop_counts(before).select("from_page", "to_page", (-F.col("n")).alias("n"))
-    )
-    hops = _add(vt.latest(spark, f"{root}/hops", before=batch_id, schema=HOPS_SCHEMA), delta_hops, ["from_page", "to_page"])
+    changes = _hop_changes(before, after)
+    hops = _add(vt.latest(spark, f"{root}/hops", before=batch_id, schema=HOPS_SCHEMA), changes, ["from_page", "to_page"])
     vt.write_version(hops, f"{root}/hops", batch_id)
     delta_views = new.where(F.col("page_id").isNotNull()).groupBy("page_id").agg(F.count(F.lit(1)).alias("n"))
     views = _add(vt.latest(spark, f"{root}/views", before=batch_id, schema=VIEWS_SCHEMA), delta_views, ["page_id"])
@@ -126,8 +135,8 @@ def update_page_flow(batch: DataFrame, batch_id: int, root: str) -> None:
         F.max_by(_row(), F.struct("action_time", "action_id")).alias("last"),
     )
     edges.write.mode("overwrite").parquet(f"{root}/edges/batch={batch_id}")
-    stored_rows = new.withColumnRenamed("_chunk", "chunk").repartition("chunk")
-    stored_rows.write.mode("overwrite").partitionBy("chunk").parquet(f"{root}/rows/batch={batch_id}")
+    stored_rows = new.withColumn("day", _day()).drop("_chunk").hint("rebalance", "day")
+    stored_rows.write.mode("overwrite").partitionBy("day").parquet(f"{root}/rows/batch={batch_id}")
     before.unpersist()
     new.unpersist()
 
