@@ -7,7 +7,8 @@ words not seen after the first one exactly what the discounts left over.
 Texts travel as blocks: the distinct words of some megabytes of text, and the texts as numbers
 of these words.  A block asks the table partition that owns a word, or a first word's pairs,
 once for each distinct word or pair, so no partition gets more than one request a block for
-any of them.  Discounts are estimated in each partition, from its share of all pairs.
+any of them.  The answers on pairs are written before the discounts are known: these come from the
+counts of all pairs together.
 """
 
 from __future__ import annotations
@@ -111,39 +112,59 @@ def _make_block(tokens: list[np.ndarray], sizes: list[np.ndarray], ids: list[int
     }
 
 
-def discounts(counts: np.ndarray) -> np.ndarray:
-    """What is left of one occurrence of a pair seen 0, 1, 2, ... times, up to ``MOST_DISCOUNTED``.
+def count_of_counts(counts: np.ndarray) -> np.ndarray:
+    """How many pairs were seen once, twice and so on, up to one more than ``MOST_DISCOUNTED``."""
+    return np.bincount(np.minimum(counts, MOST_DISCOUNTED + 2), minlength=MOST_DISCOUNTED + 3)[1:-1]
 
-    Good-Turing estimates where they lie between 0 and 1, else half an occurrence is taken off.
+
+def discounts(found: np.ndarray) -> np.ndarray:
+    """What is left of one occurrence of a pair seen 1, 2, ... times, up to ``MOST_DISCOUNTED``.
+
+    ``found`` is the :func:`count_of_counts` of all pairs.  Good-Turing estimates hold if they rise
+    with the count and lie between 0 and 1.  Else they come from a straight line through the
+    logarithms of ``found``; where none falls steeply enough, half an occurrence is taken off.
     """
-    k = MOST_DISCOUNTED
-    of = np.bincount(np.minimum(counts, k + 2), minlength=k + 3).astype(float)
-    r = np.arange(1, k + 1)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        beyond = (k + 1) * of[k + 1] / of[1]
-        left = ((r + 1) * of[r + 1] / (r * of[r]) - beyond) / (1 - beyond)
-    good = np.isfinite(left) & (left > 0) & (left < 1)
-    return np.append(1.0, np.where(good, left, (r - 0.5) / r))
-
-
-def pair_probabilities(
-    context: np.ndarray, counts: np.ndarray, own: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Probability of each distinct pair, and backoff weight of each context.
-
-    ``context`` numbers the pairs' first words without gaps, ``counts`` may be 0, and ``own``
-    is the second word's own probability.
+    r = np.arange(1.0, len(found) + 1)
+
+    def estimate(of: np.ndarray) -> np.ndarray | None:
+        with np.errstate(divide="ignore", invalid="ignore"):
+            beyond = r[-1] * of[-1] / of[0]
+            left = (r[1:] * of[1:] / (r[:-1] * of[:-1]) - beyond) / (1 - beyond)
+        return left if np.all((left > 0) & (left < 1)) and np.all(np.diff(left) > 0) else None
+
+    left, some = estimate(np.asarray(found, dtype=float)), np.asarray(found) > 0
+    if left is None and some.sum() > 1:
+        slope = np.polyfit(np.log(r[some]), np.log(np.asarray(found)[some]), 1)[0]
+        left = estimate(r**slope)
+    return (r[:-1] - 0.5) / r[:-1] if left is None else left
+
+
+def pair_terms(context: np.ndarray, counts: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What is known of each distinct pair's probability before the discounts are.
+
+    ``context`` numbers the pairs' first words without gaps, ``counts`` may be 0, and ``own`` is the
+    second word's own probability.  Returns log10 probabilities without discounts; what each still needs
+    (0: the context's backoff, 1 and more: the discount of that count, one above the last: nothing); and
+    for each context the occurrences of its pairs seen once, twice and so on.
     """
-    left = discounts(counts)
-    kept = counts * left[np.where(counts <= MOST_DISCOUNTED, counts, 0)]
+    k = MOST_DISCOUNTED
     total = np.bincount(context, weights=counts)
-    used = np.bincount(context, weights=kept)
+    rare = np.bincount(context * (k + 2) + np.minimum(counts, k + 1), weights=counts, minlength=len(total) * (k + 2))
+    rare = rare.reshape(-1, k + 2)[:, 1 : k + 1].astype(np.int64)
     # Without any discount one more occurrence is assumed, and left to the unseen words.
-    total = total + ((total > 0) & (total - used < 1e-9 * total))
-    seen = np.bincount(context, weights=np.where(counts > 0, own, 0.0))
-    safe = np.maximum(total, 1)
-    weight = np.where(total > 0, (1 - used / safe) / (1 - np.minimum(seen, 1 - 1e-12)), 1.0)
-    return np.where(counts > 0, kept / safe[context], weight[context] * own), weight
+    whole = rare.sum(axis=1) == 0
+    space = np.maximum(total + (whole & (total > 0)), 1)
+    unseen = 1 - np.minimum(np.bincount(context, weights=np.where(counts > 0, own, 0.0)), 1 - 1e-12)
+    fallback = np.where(total[context] > 0, own / (unseen * space)[context], own)
+    needs = np.where(counts > 0, np.minimum(counts, k + 1), np.where(whole[context], k + 1, 0))
+    return np.log10(np.where(counts > 0, counts / space[context], fallback)), needs, rare
+
+
+def finish_terms(logs: np.ndarray, needs: np.ndarray, rare: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """Log10 probabilities from :func:`pair_terms` and the :func:`discounts`; ``rare`` has a row for each pair that needs 0."""
+    logs = logs + np.log10(np.concatenate([[1.0], left, [1.0]]))[needs]
+    logs[needs == 0] += np.log10(rare @ (1 - left))
+    return logs
 
 
 def score_texts(df: DataFrame, is_train: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -229,6 +250,7 @@ def score_texts(df: DataFrame, is_train: Column, id_col: str = "doc_id", text_co
                 counts[owner == part] = _from_planes(data)
         return counts
 
+    pair_answer = [*answer[:4], ("needs", pa.binary()), ("rare", pa.binary()), ("found", pa.list_(pa.int64()))]
     pair_types = [("part", pa.int64()), ("block", pa.int64()), *[(c, pa.binary()) for c in ("first", "sizes", "second", "own", "counts")]]
 
     def ask_pairs(rows: pa.Table, answers: pa.Table) -> pa.Table:
@@ -271,13 +293,15 @@ def score_texts(df: DataFrame, is_train: Column, id_col: str = "doc_id", text_co
         which = np.empty(len(order), dtype=np.int64)
         which[order] = np.cumsum(new) - 1
         sums = np.bincount(which, weights=np.concatenate(counts)).astype(np.int64)
-        chance, _ = pair_probabilities(context[order][new], sums, (own[order][new] + 1) / space)
-        logs = np.log10(chance).astype(np.float32)
-        rows = [
-            {"part": group["part"][0].as_py(), "block": block, "kind": 1, "data": _planes(logs[which[a:b]].view(np.uint32), 4)}
-            for block, a, b in zip(group["block"].to_pylist(), edges[:-1], edges[1:], strict=True)
-        ]
-        return pa.Table.from_pylist(rows, schema=pa.schema(answer))
+        logs, needs, rare = pair_terms(context[order][new], sums, (own[order][new] + 1) / space)
+        logs, needs = logs.astype(np.float32).view(np.uint32), needs.astype(np.uint8)
+        rows = [{"part": group["part"][0].as_py(), "found": count_of_counts(sums)}]
+        for block, a, b in zip(group["block"].to_pylist(), edges[:-1], edges[1:], strict=True):
+            mine = which[a:b]
+            backed = rare[context[a:b][needs[mine] == 0]]
+            data = {"data": _planes(logs[mine], 4), "needs": needs[mine].tobytes(), "rare": _planes(backed.T.ravel())}
+            rows.append({"part": rows[0]["part"], "block": block, "kind": 1, **data})
+        return pa.Table.from_pylist(rows, schema=pa.schema(pair_answer))
 
     def add_up(rows: pa.Table, answers: pa.Table) -> pa.Table:
         names = ["id", "train", "n_tokens", "n_known", "base_score", "score"]
@@ -287,9 +311,11 @@ def score_texts(df: DataFrame, is_train: Column, id_col: str = "doc_id", text_co
         block, own = block.by_count(word_counts(block, answers))
         first, _, which, _ = block.pairs()
         owner, logs = _partition(block.words, partitions)[first], np.zeros(len(first))
-        for part, kind, data in zip(*(answers[c].to_pylist() for c in ("part", "kind", "data")), strict=True):
+        for part, kind, *data in zip(*(answers[c].to_pylist() for c in ("part", "kind", "data", "needs", "rare")), strict=True):
             if kind == 1:
-                logs[owner == part] = _from_planes(data, 4).astype(np.uint32).view(np.float32)
+                known = _from_planes(data[0], 4).astype(np.uint32).view(np.float32).astype(float)
+                rare = _from_planes(data[2]).reshape(MOST_DISCOUNTED, -1).T
+                logs[owner == part] = finish_terms(known, np.frombuffer(data[1], dtype=np.uint8), rare, left)
         begin = np.cumsum(block.sizes) - block.sizes  # every text has its end, so none is empty
         add = lambda values: np.add.reduceat(values, begin)
         ids = rows["ids"][0].values
@@ -299,8 +325,14 @@ def score_texts(df: DataFrame, is_train: Column, id_col: str = "doc_id", text_co
     asked = blocks.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
         ask_pairs, "part long, block long, first binary, sizes binary, second binary, own binary, counts binary"
     )
-    pairs = asked.groupBy("part").applyInArrow(evaluate_pairs, answer_types)
-    scored = blocks.groupBy("block").cogroup(words.unionByName(pairs).groupBy("block")).applyInArrow(
+    pair_answer_types = "part long, block long, kind int, data binary, needs binary, rare binary, found array<long>"
+    pairs = asked.groupBy("part").applyInArrow(evaluate_pairs, pair_answer_types)
+    pairs.write.option("compression", "zstd").parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    found = pairs.agg(*[F.coalesce(F.sum(F.get("found", F.lit(i))), F.lit(0)) for i in range(MOST_DISCOUNTED + 1)]).first()
+    left = discounts(np.array(found))
+    answers = words.drop("types", "tokens").unionByName(pairs.where("block IS NOT NULL").drop("found"), allowMissingColumns=True)
+    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         add_up, "id long, train boolean, n_tokens long, n_known long, base_score double, score double"
     )
     return scored.select(

@@ -197,16 +197,55 @@ def test_copies_of_a_page_keep_their_lines(spark):
     assert result == {i: text.removeprefix("menu\n") for i, _, text in rows}
 
 
-def test_pair_probabilities_of_a_context_sum_to_one():
-    rng = np.random.default_rng(3)
-    own = rng.dirichlet(np.ones(50))
-    context, second = np.repeat(np.arange(8), 49), np.tile(np.arange(49), 8)
-    counts = rng.poisson(0.7, len(context)) * (context > 0)
-    counts[context == 1] *= 9  # a context without discounted counts
-    chance, weight = katz.pair_probabilities(context, counts, own[second])
-    # the last word follows nothing, so it always falls back
-    sums = np.bincount(context, weights=chance) + weight * own[49]
-    assert np.allclose(sums, 1)
+@pytest.mark.parametrize("most", [2, 6, 40])
+def test_pair_probabilities_of_a_context_sum_to_one(most):
+    rng = np.random.default_rng(1)
+    context, own = np.repeat(np.arange(30), 50), rng.dirichlet(np.ones(50))
+    counts = rng.integers(0, most, 1500) * rng.integers(0, 2, 1500)
+    counts[:50], counts[50:100] = 0, [*[9] * 20, *[0] * 30]  # nothing seen; nothing to discount
+    left = katz.discounts(katz.count_of_counts(counts))
+    logs, needs, rare = katz.pair_terms(context, counts, np.tile(own, 30))
+    chance = 10 ** katz.finish_terms(logs, needs, rare[context[needs == 0]], left)
+    assert np.allclose(np.bincount(context, weights=chance), 1)
+
+
+def test_discounts_rise_with_the_count():
+    for found in ([900, 300, 140, 80, 50, 36], [900, 300, 10, 80, 5, 36], [1, 0, 0, 0, 0, 0], [3, 3, 3, 3, 3, 3], [0] * 6):
+        left = katz.discounts(np.array(found))
+        assert np.all(np.diff([0, *left, 1]) > 0)
+    once = (2 * 300 / 900 - 6 * 36 / 900) / (1 - 6 * 36 / 900)
+    assert math.isclose(katz.discounts(np.array([900, 300, 140, 80, 50, 36]))[0], once)
+
+
+def _pair_model(tokens: dict[int, list], learned: list[int]) -> dict[int, float]:
+    """Plain scores of a backoff model of word pairs, word by word."""
+    single = collections.Counter(w for i in learned for w in tokens[i])
+    pairs = collections.Counter(p for i in learned for p in zip(["<start>", *tokens[i]], tokens[i]))
+    space = sum(single.values()) + len(single) + 1
+    found = [sum(c == r for c in pairs.values()) for r in range(1, 7)]
+    left = dict(enumerate(katz.discounts(np.array(found)), 1))
+    own = lambda w: (single[w] + 1) / space
+
+    def chance(first, second) -> float:
+        after = {w: c for (f, w), c in pairs.items() if f == first}
+        if not after:
+            return own(second)
+        kept = {w: c * left.get(c, 1) for w, c in after.items()}
+        total = sum(after.values()) + all(c > 5 for c in after.values())
+        if second in after:
+            return kept[second] / total
+        return (1 - sum(kept.values()) / total) / (1 - sum(map(own, after))) * own(second)
+
+    return {i: sum(math.log10(chance(a, b)) for a, b in zip(["<start>", *found], found)) for i, found in tokens.items()}
+
+
+@pytest.mark.parametrize("size", [300, 16_000_000])
+def test_pair_scores_do_not_depend_on_the_number_of_partitions(frame, docs, monkeypatch, size):
+    monkeypatch.setattr(katz, "PARTITION_BYTES", size)
+    tokens = {i: [*WORD.findall((text or "").translate(LOWER)), None] for i, text in docs.items()}
+    expected = _pair_model(tokens, [i for i in docs if i % 4])
+    for row in katz.score_texts(frame, F.col("doc_id") % 4 != 0).collect():
+        assert math.isclose(row.score, expected[row.doc_id], rel_tol=1e-5), row.doc_id
 
 
 def test_single_word_scores(frame, docs, empty):
