@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.operators import activity as a
+from clickwise.operators import predictions
 from clickwise.functions.sizing import spread
 from clickwise.sources.tables import read_table
 
@@ -38,3 +39,8 @@ def search_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each day's new users who are active again after so many days."""
     return a.user_retention(read_table(spark, data_dir, "visit_actions"))
+
+
+def next_week_buyers(spark: SparkSession, data_dir: str, week_start: str = "2025-06-24") -> DataFrame:
+    """Every known user's chance of a payment in the week from ``week_start`` on, and whether they paid."""
+    return predictions.payment_chances(read_table(spark, data_dir, "visit_actions"), week_start)
