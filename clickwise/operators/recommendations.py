@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Vectors
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,10 +40,9 @@ def _tastes(clicks: DataFrame) -> tuple[DataFrame, DataFrame]:
     users = model.userFactors.select(F.col("id").alias("user"), array_to_vector("features").alias("_factors"))
     # the direction tells the taste, the length only how much a user clicks
     users = _written(Normalizer(inputCol="_factors", outputCol="_direction").transform(users), "taste_factors")
-    # the grouping fails where all users agree; two made-up ones of opposite tastes never do
-    made_up = [(Vectors.dense([sign] + [0.0] * (FACTORS - 1)),) for sign in (1.0, -1.0)]
-    directions = users.select("_direction").unionByName(users.sparkSession.createDataFrame(made_up, ["_direction"]))
-    groups = KMeans(featuresCol="_direction", predictionCol="taste", k=TASTE_GROUPS, seed=_SEED).fit(directions)
+    # by rows, as the grouping by blocks fails where users have fewer different tastes than there are groups
+    learner = KMeans(featuresCol="_direction", predictionCol="taste", k=TASTE_GROUPS, seed=_SEED, solver="row")
+    groups = learner.fit(users)
     centres = [F.array(*[F.lit(float(x)) for x in centre]) for centre in groups.clusterCenters()]
     fits = model.itemFactors.select(F.col("id").alias("product"), "features", F.posexplode(F.array(*centres)).alias("taste", "_centre"))
     products = F.zip_with("features", "_centre", lambda x, y: x * y)
