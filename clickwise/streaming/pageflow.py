@@ -1,21 +1,27 @@
 """Page conversion kept current while rows arrive late and out of order.
 
 A late row that lands between two stored rows of its session replaces
-their hop with two new hops.  Each micro-batch therefore recomputes hops
-only where they can change: in the *(session, hour) chunks* that receive
-new rows, plus the first and last stored row of the nearest untouched chunk
-on each side.  Hops are counted over that neighbourhood before and after
-adding the new rows; the difference is added to running hop and view
-counters.  A hop inside an untouched neighbour (its first row to its last)
+their hop with two new hops.  There are two ways to keep the counters:
+
+* a stream (:func:`start_page_flow`) keeps the rows in its own keyed state,
+  see :mod:`clickwise.streaming.page_state`, and adds up the changes;
+* single loads (:func:`update_page_flow`), for jobs without a running stream,
+  keep the rows in files.
+
+A load recomputes hops only where they can change: in the *(session, hour)
+chunks* that receive new rows, plus the first and last stored row of the
+nearest untouched chunk on each side.  Hops are counted over that neighbourhood
+before and after adding the new rows; the difference is added to running hop and
+view counters.  A hop inside an untouched neighbour (its first row to its last)
 appears on both sides and cancels out.
 
-State, all below one folder:
+Below one folder lie:
 
-* ``rows``    - every row received, one folder per batch, partitioned by day
-  (one file per day per batch);
-* ``edges``   - first and last row of each chunk touched by a batch;
 * ``hops``    - running ``(from_page, to_page, n)`` counters, one version per batch;
-* ``views``   - running ``(page_id, n)`` counters, one version per batch.
+* ``views``   - running ``(page_id, n)`` counters, one version per batch;
+* ``rows``    - for loads: every row received, one folder per batch, partitioned by day
+  (one file per day per batch);
+* ``edges``   - for loads: first and last row of each chunk touched by a batch.
 
 Every write belongs to one batch and is replaced if that batch is replayed,
 and each batch reads only state written by earlier batches.
@@ -34,6 +40,7 @@ from clickwise.operators.sessions import ACTIONS, ordered_sessions
 from clickwise.session import path_exists
 from clickwise.streaming import versioned as vt
 from clickwise.streaming.jobs import start_with
+from clickwise.streaming.page_state import page_changes
 
 ROW_COLS = ("session_id", "action_time", "action_id", "page_id")
 ROWS_SCHEMA = "session_id string, action_time string, action_id bigint, page_id bigint, day string, batch bigint"
@@ -41,6 +48,8 @@ _EDGE = "struct<action_time:string,action_id:bigint,page_id:bigint>"
 EDGES_SCHEMA = f"session_id string, _chunk string, first {_EDGE}, last {_EDGE}, batch bigint"
 HOPS_SCHEMA = "from_page bigint, to_page bigint, n bigint"
 VIEWS_SCHEMA = "page_id bigint, n bigint"
+_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _chunked(rows: DataFrame) -> DataFrame:
@@ -155,6 +164,18 @@ def current_rates(spark: SparkSession, root: str, path: Sequence[int] = pf.DEFAU
     return pf.rates(counts, views.select("page_id", F.col("n").alias("page_views")))
 
 
+def add_changes(changes: DataFrame, batch_id: int, root: str) -> None:
+    """Add one micro-batch's changes of hops and views to the running counters under ``root``."""
+    spark = changes.sparkSession
+    changes = changes.persist()
+    hops = vt.latest(spark, f"{root}/hops", before=batch_id, schema=HOPS_SCHEMA)
+    vt.write_version(_add(hops, changes.where("to_page IS NOT NULL"), ["from_page", "to_page"]), f"{root}/hops", batch_id)
+    seen = changes.where("to_page IS NULL").select(F.col("from_page").alias("page_id"), "n")
+    views = vt.latest(spark, f"{root}/views", before=batch_id, schema=VIEWS_SCHEMA)
+    vt.write_version(_add(views, seen, ["page_id"]), f"{root}/views", batch_id)
+    changes.unpersist()
+
+
 def start_page_flow(
     actions: DataFrame,
     state_root: str,
@@ -163,6 +184,17 @@ def start_page_flow(
     interval: str = "1 minute",
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep hop and view counters current as action rows arrive, late ones included."""
-    writer = actions.writeStream.foreachBatch(lambda b, i: update_page_flow(b, i, state_root))
-    return start_with(actions.sparkSession, writer, checkpoint, available_now, interval, state_partitions)
+    """Keep hop and view counters current as action rows arrive, late ones included.
+
+    The rows are kept in the stream's own state, by session and hour; only the
+    counters lie below ``state_root``.
+    """
+    spark = actions.sparkSession
+    writer = page_changes(actions).writeStream.foreachBatch(lambda b, i: add_changes(b, i, state_root))
+    previous = spark.conf.get(_STORE_SETTING)
+    # the only state store that keeps more than one value a key; the query takes a copy of the setting
+    spark.conf.set(_STORE_SETTING, _ROCKSDB)
+    try:
+        return start_with(spark, writer, checkpoint, available_now, interval, state_partitions)
+    finally:
+        spark.conf.set(_STORE_SETTING, previous)
