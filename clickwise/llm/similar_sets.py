@@ -32,6 +32,9 @@ BLOCK_SETS = 400
 COMMON_SHARE = 0.001
 # Slices compared in one task.
 BUCKET_SLICES = 2_000_000
+# Bytes kept of a slice's hash.  Only slices of one bucket are compared, so one in a million meets a
+# stranger, which costs a comparison and changes no result.
+SLICE_BYTES = 5
 # Bits of the map of texts that share slices with others: 8 MB at most.
 MAP_BITS = 1 << 26
 
@@ -233,8 +236,25 @@ def _forest(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         label = least
 
 
-def _likely(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-    """The rows of ``df`` whose ``column`` is in ``keys``, and a few others.
+def _pack(numbers: np.ndarray, slices: np.ndarray) -> tuple[bytes, bytes]:
+    """One bucket's slices and the sets that have them, sorted by set, in bytes that compress well.
+
+    Differences of sorted numbers are small, so with equal places together most bytes are zero.
+    """
+    steps = np.diff(numbers, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8)
+    return steps.T.tobytes(), slices.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SLICE_BYTES].tobytes()
+
+
+def _unpack(numbers: bytes, slices: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """What :func:`_pack` was given, of each slice the last ``SLICE_BYTES`` bytes."""
+    steps = np.ascontiguousarray(np.frombuffer(numbers, dtype=np.uint8).reshape(8, -1).T)
+    whole = np.zeros((len(steps), 8), dtype=np.uint8)
+    whole[:, :SLICE_BYTES] = np.frombuffer(slices, dtype=np.uint8).reshape(-1, SLICE_BYTES)
+    return np.cumsum(steps.view("<i8").ravel()), whole.view("<u8").ravel()
+
+
+def _likely(df: DataFrame, column: str, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of ``df`` whose ``column`` is in ``keys``, and a few others; with ``left_anti`` all the rest.
 
     Each key marks one bit of a map of ``MAP_BITS`` bits, whose size doesn't depend on the
     number of keys.  It keeps most other rows out of the shuffle of the join that follows.
@@ -247,7 +267,17 @@ def _likely(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     place = F.bitmap_bit_position(bit)
     byte = F.conv(F.hex(F.substring("_marks", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
     marked = F.pmod(F.floor(byte / F.pow(F.lit(2), place % 8)), F.lit(2)) == 1
-    return df.join(F.broadcast(marks), (F.bitmap_bucket_number(bit) == F.col("_bucket")) & marked).select(*df.columns)
+    return df.join(F.broadcast(marks), (F.bitmap_bucket_number(bit) == F.col("_bucket")) & marked, how)
+
+
+def _one_of_each(sets: DataFrame, equal: DataFrame) -> DataFrame:
+    """``number, slices`` of one set of each group of equal ones; only sets that may have equals are shuffled."""
+    known = sets.where("id IS NOT NULL AND n > 0").select("number", "whole", "slices")
+    repeated = equal.where("times > 1")
+    alone = _likely(known, "whole", repeated.select("whole"), "left_anti")
+    others = _likely(known, "whole", repeated.select("whole"))
+    kept = others.join(equal.select(F.col("first.number").alias("number")), "number", "left_semi")
+    return alone.unionByName(kept).select("number", "slices")
 
 
 def similar_groups(
@@ -263,6 +293,8 @@ def similar_groups(
     spark, folder = df.sparkSession, run_dir(df.sparkSession, "similar_sets")
     sizes = _sizes(percent)
     source = df.select(F.col(f"`{id_col}`").cast("bigint").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
+    # Texts of one task have close numbers, which take less room than ids.  They are written with the sets.
+    numbered = source.select("id", "text", F.monotonically_increasing_id().alias("number"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -281,49 +313,56 @@ def similar_groups(
                 whole = np.array([wordhash.mix(s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64)
                 length = np.array([len(s) for s in sets], dtype=np.int64)
                 slices = _lists([_describe(s, sizes, percent, common) if len(s) else s for s in sets])
-                ids = batch.column(0).slice(texts.first, len(texts))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(length), pa.array(whole), slices], names=["id", "n", "whole", "slices"])
+                ids, numbers = (batch.column(c).slice(texts.first, len(texts)) for c in (0, 2))
+                columns = {"id": ids, "number": numbers, "n": pa.array(length), "whole": pa.array(whole), "slices": slices}
+                yield pa.RecordBatch.from_pydict(columns)
 
-    source.mapInArrow(describe, "id long, n long, whole long, slices array<long>").write.parquet(f"{folder}/sets")
+    numbered.mapInArrow(describe, "id long, number long, n long, whole long, slices array<long>").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    equal = sets.where("id IS NOT NULL AND n > 0").groupBy("n", "whole").agg(F.min("id").alias("first"))
+    equal = sets.where("id IS NOT NULL AND n > 0").groupBy("n", "whole").agg(
+        F.min(F.struct("id", "number")).alias("first"), F.count(F.lit(1)).alias("times")
+    )
     equal.write.parquet(f"{folder}/equal")
     equal = spark.read.parquet(f"{folder}/equal")
 
     # Sets that share slices hang together; a slice's sets are linked to its smallest one.
-    firsts = sets.join(equal, (sets["id"] == equal["first"]) & (sets["whole"] == equal["whole"]), "left_semi")
-    slices = firsts.select("id", "slices")
+    slices = _one_of_each(sets, equal)
     buckets = 1 + sets.agg(F.coalesce(F.sum(F.size("slices")), F.lit(0))).first()[0] // BUCKET_SLICES
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("bucket", pa.int64()), ("ids", pa.binary()), ("slices", pa.binary())])
+        schema = pa.schema([("bucket", pa.int64()), ("numbers", pa.binary()), ("slices", pa.binary())])
         for batch in batches:
-            ids = np.repeat(batch.column(0).to_numpy(), np.diff(batch.column(1).offsets.to_numpy()))
+            numbers = np.repeat(batch.column(0).to_numpy(), np.diff(batch.column(1).offsets.to_numpy()))
             found = batch.column(1).flatten().to_numpy().view(np.uint64)
-            a, b = _to_smallest(ids, found)
+            a, b = _to_smallest(numbers, found)
             # links found here only pass through, in buckets of their own
-            rows = [{"bucket": -1 - int(ids[0]) % buckets, "ids": a.tobytes(), "slices": b.tobytes()}] if len(a) else []
-            # each slice is sent once, with the smallest id that has it here
-            order = np.lexsort((ids, found))
-            once = np.sort(order[np.append(True, found[order][1:] != found[order][:-1])]) if len(order) else order
+            own = -1 - int(wordhash.mix(numbers[:1].view(np.uint64))[0]) % buckets if len(a) else 0
+            rows = [{"bucket": own, "numbers": a.tobytes(), "slices": b.tobytes()}] if len(a) else []
+            # each slice is sent once, with the smallest number that has it here
+            order = np.lexsort((numbers, found))
+            once = order[np.append(True, found[order][1:] != found[order][:-1])] if len(order) else order
             bucket = found[once] % np.uint64(buckets)
-            for n in range(buckets):
-                mine = once[bucket == n]
-                if len(mine):
-                    rows.append({"bucket": n, "ids": ids[mine].tobytes(), "slices": found[mine].tobytes()})
+            once = once[np.lexsort((numbers[once], bucket))]
+            ends = np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets)).tolist()
+            for n, (begin, end) in enumerate(zip([0, *ends], ends)):
+                if begin < end:
+                    packed = _pack(numbers[once[begin:end]], found[once[begin:end]] // np.uint64(buckets))
+                    rows.append({"bucket": n, "numbers": packed[0], "slices": packed[1]})
             yield from pa.Table.from_pylist(rows, schema=schema).to_batches()
 
     def meet(group: pa.Table) -> pa.Table:
-        ids = np.frombuffer(b"".join(group["ids"].to_pylist()), dtype=np.int64)
-        other = b"".join(group["slices"].to_pylist())
+        parts = zip(group["numbers"].to_pylist(), group["slices"].to_pylist(), strict=True)
         if group["bucket"][0].as_py() >= 0:
-            a, b = _to_smallest(ids, np.frombuffer(other, dtype=np.uint64))
+            numbers, found = zip(*(_unpack(*part) for part in parts), strict=True)
+            a, b = _to_smallest(np.concatenate(numbers), np.concatenate(found))
         else:
-            a, b = ids, np.frombuffer(other, dtype=np.int64)
+            a, b = (np.frombuffer(b"".join(side), dtype=np.int64) for side in zip(*parts, strict=True))
         return pa.table({"a": a, "b": b})
 
-    near = slices.mapInArrow(deal, "bucket long, ids binary, slices binary").groupBy("bucket").applyInArrow(meet, "a long, b long")
-    groups = components(near)
+    near = slices.mapInArrow(deal, "bucket long, numbers binary, slices binary").groupBy("bucket").applyInArrow(meet, "a long, b long")
+    numbers = equal.select(F.col("first.number").alias("_number"), F.col("first.id").alias("_id"))
+    groups = components(near).join(numbers, F.col("node") == F.col("_number"))
+    groups = groups.select(F.col("_id").alias("node"), "component").distinct()
     count = groups.groupBy("component").agg(F.count(F.lit(1)).alias("_sets"))
     blocks = F.ceil(F.col("_sets") / BLOCK_SETS)
     own = F.pmod(F.xxhash64("node"), blocks)
@@ -361,8 +400,8 @@ def similar_groups(
 
     linked = members.groupBy("component", "i", "j").applyInArrow(link, "a long, b long")
     found = components(linked)
-    named = equal.join(found, F.col("first") == F.col("node"), "left").select(
-        F.col("n").alias("_n"), F.col("whole").alias("_whole"), F.coalesce("component", "first").alias("_component")
+    named = equal.join(found, F.col("first.id") == F.col("node"), "left").select(
+        F.col("n").alias("_n"), F.col("whole").alias("_whole"), F.coalesce("component", "first.id").alias("_component")
     )
     rows = sets.select("id", "n", "whole").join(named, (F.col("n") == F.col("_n")) & (F.col("whole") == F.col("_whole")), "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("_component", "id"))

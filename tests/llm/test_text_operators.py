@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -269,3 +270,22 @@ def test_map_of_keys_keeps_every_row_that_has_one(spark):
     assert kept.where("id % 10 = 0").count() == keys.count()
     assert kept.count() < keys.count() + 5
     assert similar_sets._likely(rows, "id", keys.limit(0)).count() == 0
+
+
+def test_slices_take_half_the_room_of_their_hashes_and_sets():
+    rng = np.random.default_rng(5)
+    numbers = (7 << 33) + np.sort(rng.integers(0, 10_000, 8_000))
+    slices = rng.integers(0, 1 << 62, 8_000).astype(np.uint64)
+    packed = similar_sets._pack(numbers, slices)
+    assert sum(len(pa.compress(part, "lz4", asbytes=True)) for part in packed) < 8 * len(slices)
+    back = similar_sets._unpack(*packed)
+    assert (back[0] == numbers).all() and (back[1] == slices % np.uint64(1 << 40)).all()
+
+
+def test_one_of_each_group_of_equal_sets_sends_its_slices(spark):
+    rows = [(i, i, 5, i % 40 if i < 80 else i, [i]) for i in range(200)] + [(None, 200, 5, 3, [0]), (201, 201, 0, 0, [])]
+    sets = spark.createDataFrame(rows, "id long, number long, n long, whole long, slices array<long>")
+    known = sets.where("id IS NOT NULL AND n > 0")
+    equal = known.groupBy("n", "whole").agg(F.min(F.struct("id", "number")).alias("first"), F.count("*").alias("times"))
+    found = similar_sets._one_of_each(sets, equal).collect()
+    assert sorted(r.number for r in found) == [*range(40), *range(80, 200)]
