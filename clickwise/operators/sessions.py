@@ -38,11 +38,18 @@ class SessionOrder:
     time: str = "action_time"
     row_id: str = "action_id"
     chunk_chars: int = HOUR_CHUNK
+    # Parts to shuffle the rows into, see clickwise.functions.sizing; Spark's choice if None.
+    parts: int | None = None
 
     @property
     def keys(self) -> list[str]:
         return [self.time, self.row_id]
 
+    def by_chunk(self, df: DataFrame) -> DataFrame:
+        """Rows hash partitioned by session and chunk."""
+        keys = [self.session, "_chunk"]
+        return df.repartition(self.parts, *keys) if self.parts else df.repartition(*keys)
+
 
 ACTIONS = SessionOrder()
 
@@ -60,12 +67,8 @@ def keyed_by_chunk(df: DataFrame, order: SessionOrder = ACTIONS, dedupe: bool =
     its own.
     """
     present = F.col(order.session).isNotNull() & F.col(order.time).isNotNull()
-    keyed = (
-        df.where(present)
-        .withColumn("_chunk", F.substring(F.col(order.time), 1, order.chunk_chars))
-        .where(F.col("_chunk").isNotNull())
-        .repartition(order.session, "_chunk")
-    )
+    chunked = df.where(present).withColumn("_chunk", F.substring(F.col(order.time), 1, order.chunk_chars))
+    keyed = order.by_chunk(chunked.where(F.col("_chunk").isNotNull()))
     if dedupe:
         keyed = keyed.dropDuplicates([order.session, "_chunk", order.row_id])
     return keyed
@@ -107,8 +110,8 @@ def ordered_sessions(
             "_offset"
         ),
         F.lead("_first").over(by_chunk).alias("_next_first"),
-    ).repartition(order.session, "_chunk")
-    joined = local.join(offsets, [order.session, "_chunk"])
+    )
+    joined = local.join(order.by_chunk(offsets), [order.session, "_chunk"])
     inside = F.col("_pos") < F.col("_n")
     return joined.select(
         *[F.col(c) for c in df.columns],

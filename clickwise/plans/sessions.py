@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.operators import journeys
@@ -9,7 +11,7 @@ from clickwise.operators import session_stats as st
 from clickwise.operators import sequences
 from clickwise.operators import sessions as se
 from clickwise.operators import visits
-from clickwise.functions.sizing import spread
+from clickwise.functions.sizing import parts_of, spread
 from clickwise.sources.tables import read_table
 
 
@@ -17,19 +19,28 @@ def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "visit_actions")
 
 
+def _sized(spark: SparkSession, data_dir: str) -> tuple[DataFrame, se.SessionOrder]:
+    """The actions, and their session order with parts that suit the table's size."""
+    actions = _actions(spark, data_dir)
+    return actions, replace(se.ACTIONS, parts=parts_of(actions))
+
+
 def session_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every action numbered by its position in its session."""
-    return se.session_order(_actions(spark, data_dir))
+    actions, order = _sized(spark, data_dir)
+    return se.session_order(actions, order=order)
 
 
 def session_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every adjacent pair of actions of every session."""
-    return se.session_hops(_actions(spark, data_dir))
+    actions, order = _sized(spark, data_dir)
+    return se.session_hops(actions, order=order)
 
 
 def session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's pages in time order."""
-    return se.session_paths(_actions(spark, data_dir))
+    actions, order = _sized(spark, data_dir)
+    return se.session_paths(actions, order=order)
 
 
 def _distinct_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +76,14 @@ def page_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions that reach each step of every funnel path, in order."""
-    return journeys.conversion_funnel(_actions(spark, data_dir), read_table(spark, data_dir, "funnel_paths"))
+    actions, order = _sized(spark, data_dir)
+    return journeys.conversion_funnel(actions, read_table(spark, data_dir, "funnel_paths"), order)
 
 
 def search_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches per keyword that lead to a click, an order or a payment before the next search."""
-    return journeys.search_to_purchase(_actions(spark, data_dir))
+    actions, order = _sized(spark, data_dir)
+    return journeys.search_to_purchase(actions, order=order)
 
 
 def frequent_page_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
