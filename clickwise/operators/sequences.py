@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickwise.functions.sizing import deal
 from clickwise.operators.sessions import ACTIONS, SessionOrder, keyed_by_chunk
 from clickwise.session import run_dir
 
@@ -59,7 +60,7 @@ def frequent_page_sequences(
             shorter = spark.read.parquet(f"{folder}/runs-{size - 1}")
             for part in ("_begin", "_end"):
                 runs = runs.join(shorter.select(F.col("pages").alias(part)), part, "left_semi")
-        held = runs.groupBy("run", order.session).agg(F.count(F.lit(1)).alias("_n"))
+        held = deal(runs.select("run", order.session), order.parts, "run", order.session).groupBy("run", order.session).agg(F.count(F.lit(1)).alias("_n"))
         counts = held.groupBy("run").agg(F.count(F.lit(1)).alias("sessions"), F.sum("_n").alias("hits"))
         counts.where(F.col("sessions") * 100 >= total * percent).select(
             F.col("run").alias("pages"),

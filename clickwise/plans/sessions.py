@@ -88,7 +88,8 @@ def search_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_page_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of three to five pages that at least one in a hundred sessions follows."""
-    return sequences.frequent_page_sequences(_actions(spark, data_dir))
+    actions, order = _sized(spark, data_dir)
+    return sequences.frequent_page_sequences(actions, order=order)
 
 
 def user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
