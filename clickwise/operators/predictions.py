@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.functions.behavior import is_payment
+from clickwise.functions.sizing import deal
 from clickwise.session import run_dir
 
 # Days before a week in which activity counts.
@@ -42,7 +43,7 @@ def _before(week: dt.date) -> Column:
     return F.when(F.min("action_time") < str(week), F.struct(*features, paid.alias("paid")))
 
 
-def payment_chances(actions: DataFrame, week_start: str) -> DataFrame:
+def payment_chances(actions: DataFrame, week_start: str, parts: int | None = None) -> DataFrame:
     """``pay_chance`` of every user known before the week from ``week_start`` on, and whether they ``paid``.
 
     Only actions before the week have a part in the chance.  Re-delivered
@@ -54,7 +55,8 @@ def payment_chances(actions: DataFrame, week_start: str) -> DataFrame:
     week = dt.date.fromisoformat(week_start)
     weeks = [week - dt.timedelta(days=7 * i) for i in range(EXAMPLE_WEEKS + 1)]
     known = actions.where(F.col("user_id").isNotNull())
-    known = known.select("action_id", "user_id", "action_time", is_payment().alias("_pays")).distinct()
+    known = known.select("action_id", "user_id", "action_time", is_payment().alias("_pays"))
+    known = deal(known, parts, "action_id").distinct()
     path = run_dir(spark, "payment_chances")
     known.groupBy("user_id").agg(*[_before(w).alias(f"_week{i}") for i, w in enumerate(weeks)]).write.parquet(path)
     users = spark.read.parquet(path)

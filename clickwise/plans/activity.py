@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.operators import activity as a
 from clickwise.operators import predictions
-from clickwise.functions.sizing import spread
+from clickwise.functions.sizing import parts_of, spread
 from clickwise.sources.tables import read_table
 
 
@@ -43,4 +43,5 @@ def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_week_buyers(spark: SparkSession, data_dir: str, week_start: str = "2025-06-24") -> DataFrame:
     """Every known user's chance of a payment in the week from ``week_start`` on, and whether they paid."""
-    return predictions.payment_chances(read_table(spark, data_dir, "visit_actions"), week_start)
+    actions = read_table(spark, data_dir, "visit_actions")
+    return predictions.payment_chances(actions, week_start, parts_of(actions))

@@ -8,12 +8,13 @@ import pytest
 from actions import actions_frame
 
 from clickwise.functions.sizing import parts_of
-from clickwise.operators import journeys, sequences
+from clickwise.operators import journeys, predictions, sequences
 from clickwise.operators.sessions import ACTIONS
 
 JOBS = {
     "search_to_purchase": lambda actions, parts: journeys.search_to_purchase(actions, replace(ACTIONS, parts=parts)),
     "frequent_page_sequences": lambda actions, parts: sequences.frequent_page_sequences(actions, order=replace(ACTIONS, parts=parts)),
+    "next_week_buyers": lambda actions, parts: predictions.payment_chances(actions, "2024-03-15", parts),
 }
 
 
