@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwise.functions.behavior import is_payment
+from clickwise.functions.sizing import deal
 from clickwise.functions.times import seconds_between, text_time
 
 # Seconds without an action that end a visit; also the length of a slot of the clock.
@@ -70,7 +71,10 @@ def visits_of_slots(slots: DataFrame) -> DataFrame:
     )
 
 
-def user_visits(actions: DataFrame) -> DataFrame:
-    """One row per visit of every user; re-delivered copies of an action count once."""
+def user_visits(actions: DataFrame, parts: int | None = None) -> DataFrame:
+    """One row per visit of every user; re-delivered copies of an action count once.
+
+    ``parts`` says into how many parts the actions are shuffled to find copies.
+    """
     columns = ["action_id", "user_id", "action_time", "page_id", "pay_category_ids"]
-    return visits_of_slots(visit_slots(actions.select(*columns).dropDuplicates(["action_id"])))
+    return visits_of_slots(visit_slots(deal(actions.select(*columns), parts, "action_id").dropDuplicates(["action_id"])))

@@ -94,4 +94,5 @@ def frequent_page_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's visits: runs of actions with less than half an hour between them."""
-    return visits.user_visits(_actions(spark, data_dir))
+    actions = _actions(spark, data_dir)
+    return visits.user_visits(actions, parts_of(actions))
