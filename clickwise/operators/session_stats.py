@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.functions.behavior import behavior_of
+from clickwise.functions.sizing import deal
 from clickwise.functions.times import seconds_between, text_time
 from clickwise.operators.sessions import ACTIONS, SessionOrder, first_and_last, ordered_sessions
 
@@ -101,13 +102,15 @@ def page_dwell_time(actions: DataFrame, order: SessionOrder = ACTIONS) -> DataFr
 
 
 def page_view_counts(actions: DataFrame, order: SessionOrder = ACTIONS) -> DataFrame:
-    """Per page: views (all rows), distinct sessions and distinct actions."""
-    return (
-        actions.where(F.col("page_id").isNotNull())
-        .groupBy("page_id")
-        .agg(
-            F.count(F.lit(1)).alias("page_views"),
-            F.count_distinct(order.session).alias("sessions"),
-            F.count_distinct(order.row_id).alias("unique_actions"),
-        )
+    """Per page: views (all rows), distinct sessions and distinct actions.
+
+    Hardly two rows share a page and an action or session, so rows are dealt
+    out before they are made distinct.
+    """
+    rows = actions.where(F.col("page_id").isNotNull())
+    held = lambda key: deal(rows.select("page_id", key), order.parts, "page_id", key).groupBy("page_id", key)
+    views = held(order.row_id).agg(F.count(F.lit(1)).alias("_n")).groupBy("page_id").agg(
+        F.sum("_n").alias("page_views"), F.count(order.row_id).alias("unique_actions")
     )
+    sessions = held(order.session).agg(F.lit(1)).groupBy("page_id").agg(F.count(order.session).alias("sessions"))
+    return views.join(sessions, "page_id").select("page_id", "page_views", "sessions", "unique_actions")

@@ -71,7 +71,8 @@ def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame
 
 def page_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, sessions and distinct actions per page."""
-    return st.page_view_counts(_actions(spark, data_dir))
+    actions, order = _sized(spark, data_dir)
+    return st.page_view_counts(actions, order=order)
 
 
 def session_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

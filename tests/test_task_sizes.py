@@ -8,7 +8,7 @@ import pytest
 from actions import actions_frame
 
 from clickwise.functions.sizing import parts_of
-from clickwise.operators import journeys, predictions, sequences, visits
+from clickwise.operators import journeys, predictions, sequences, session_stats, visits
 from clickwise.operators.sessions import ACTIONS
 
 JOBS = {
@@ -16,6 +16,7 @@ JOBS = {
     "frequent_page_sequences": lambda actions, parts: sequences.frequent_page_sequences(actions, order=replace(ACTIONS, parts=parts)),
     "next_week_buyers": lambda actions, parts: predictions.payment_chances(actions, "2024-03-15", parts),
     "user_visits": lambda actions, parts: visits.user_visits(actions, parts),
+    "page_view_counts": lambda actions, parts: session_stats.page_view_counts(actions, replace(ACTIONS, parts=parts)),
 }
 
 
