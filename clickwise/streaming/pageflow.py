@@ -1,30 +1,25 @@
 """Page conversion kept current while rows arrive late and out of order.
 
 A late row that lands between two stored rows of its session replaces
-their hop with two new hops.  There are two ways to keep the counters:
+their hop with two new hops.  The rows are kept in files, gathered by session
+and hour, and each batch reads only what its own rows can change:
 
-* a stream (:func:`start_page_flow`) keeps the rows in its own keyed state,
-  see :mod:`clickwise.streaming.page_state`, and adds up the changes;
-* single loads (:func:`update_page_flow`), for jobs without a running stream,
-  keep the rows in files.
+* hops within an hour change only where late rows join an hour that has rows
+  already, so of earlier rows only those of such hours are read;
+* hops from one hour into the next follow from each hour's first and last page.
 
-A load recomputes hops only where they can change: in the *(session, hour)
-chunks* that receive new rows, plus the first and last stored row of the
-nearest untouched chunk on each side.  Hops are counted over that neighbourhood
-before and after adding the new rows; the difference is added to running hop and
-view counters.  A hop inside an untouched neighbour (its first row to its last)
-appears on both sides and cancels out.
-
-Below one folder lie:
+The differences are added to running hop and view counters.  Below one folder lie:
 
 * ``hops``    - running ``(from_page, to_page, n)`` counters, one version per batch;
 * ``views``   - running ``(page_id, n)`` counters, one version per batch;
-* ``rows``    - for loads: every row received, one folder per batch, partitioned by day
-  (one file per day per batch);
-* ``edges``   - for loads: first and last row of each chunk touched by a batch.
+* ``chunks``  - every row received: one list for each session and hour of a batch;
+* ``ends``    - first and last page of each session's hour, as of the last batch that touched it.
 
 Every write belongs to one batch and is replaced if that batch is replayed,
 and each batch reads only state written by earlier batches.
+
+The stream (:func:`start_page_flow`) keeps the rows in its own keyed state instead,
+see :mod:`clickwise.streaming.page_state`.
 """
 
 from __future__ import annotations
@@ -36,118 +31,107 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickwise.operators import pageflow as pf
-from clickwise.operators.sessions import ACTIONS, ordered_sessions
+from clickwise.operators.sessions import ACTIONS
 from clickwise.session import path_exists
 from clickwise.streaming import versioned as vt
 from clickwise.streaming.jobs import start_with
 from clickwise.streaming.page_state import page_changes
 
-ROW_COLS = ("session_id", "action_time", "action_id", "page_id")
-ROWS_SCHEMA = "session_id string, action_time string, action_id bigint, page_id bigint, day string, batch bigint"
-_EDGE = "struct<action_time:string,action_id:bigint,page_id:bigint>"
-EDGES_SCHEMA = f"session_id string, _chunk string, first {_EDGE}, last {_EDGE}, batch bigint"
+_ROW = "struct<action_time:string,action_id:bigint,page_id:bigint>"
+CHUNKS_SCHEMA = f"session_id string, hour string, rows array<{_ROW}>"
+ENDS_SCHEMA = "session_id string, hour string, first bigint, last bigint, batch bigint"
 HOPS_SCHEMA = "from_page bigint, to_page bigint, n bigint"
 VIEWS_SCHEMA = "page_id bigint, n bigint"
+_CHUNK = ("session_id", "hour")
 _STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _chunked(rows: DataFrame) -> DataFrame:
-    return rows.select(*ROW_COLS).withColumn("_chunk", F.substring("action_time", 1, ACTIONS.chunk_chars))
-
-
-def _day() -> F.Column:
-    """The day of a chunk, as a folder name: an empty text has none of its own."""
-    day = F.substring("_chunk", 1, 10)
-    return F.when(day == "", F.lit("none")).otherwise(day)
-
-
-def _row() -> F.Column:
-    return F.struct("action_time", "action_id", "page_id")
-
-
-def _hop_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """How many more times each hop occurs after than before, both ordered in one pass."""
-    sides = [rows.withColumn("n", F.lit(n).cast("bigint")) for rows, n in ((before, -1), (after, 1))]
-    both = sides[0].unionByName(sides[1])
-    # a session before and the same session after count as two
-    both = both.select(F.struct("session_id", "n").alias("session_id"), *ROW_COLS[1:])
-    ordered = ordered_sessions(both, ["page_id"], ACTIONS)
-    hops = ordered.where(F.col("has_next") & F.col("page_id").isNotNull() & F.col("next_page_id").isNotNull())
-    return hops.groupBy(F.col("page_id").alias("from_page"), F.col("next_page_id").alias("to_page")).agg(
-        F.sum("session_id.n").alias("n")
-    )
-
-
 def _add(previous: DataFrame | None, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
     both = delta if previous is None else previous.unionByName(delta)
     return both.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n")).where(F.col("n") != 0)
 
 
-def _neighbour_rows(spark: SparkSession, root: str, touched: DataFrame, batch_id: int) -> DataFrame | None:
-    """First/last rows of the untouched chunks next to each touched chunk."""
-    if not path_exists(spark, f"{root}/edges"):
-        return None
-    edges = spark.read.schema(EDGES_SCHEMA).parquet(f"{root}/edges").where(F.col("batch") < batch_id)
-    edges = edges.join(touched.select("session_id").distinct(), "session_id", "left_semi")
-    current = edges.groupBy("session_id", "_chunk").agg(
-        F.max_by(F.struct("first", "last"), "batch").alias("e")
-    )
-    marks = current.select("session_id", "_chunk", "e", F.lit(False).alias("touched")).unionByName(
-        touched.select("session_id", "_chunk", F.lit(None).cast(f"struct<first:{_EDGE},last:{_EDGE}>").alias("e"),
-                       F.lit(True).alias("touched"))
+def _chunks(rows: DataFrame) -> DataFrame:
+    """The rows of each session and hour as one list, in order."""
+    hour = F.coalesce(F.substring("action_time", 1, ACTIONS.chunk_chars), F.lit(""))
+    keyed = rows.select("session_id", hour.alias("hour"), F.struct("action_time", "action_id", "page_id").alias("row"))
+    # dealt out first, so that lists are built once and not by every reader of the batch
+    return keyed.repartition(*_CHUNK).groupBy(*_CHUNK).agg(F.sort_array(F.collect_list("row")).alias("rows"))
+
+
+def _with_keys_of(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """Rows whose session and hour are among others' (``left_semi``) or are not (``left_anti``)."""
+    keys = others.select(F.col("session_id").alias("_session"), F.col("hour").alias("_hour"))
+    return rows.join(keys, F.col("session_id").eqNullSafe(F.col("_session")) & (F.col("hour") == F.col("_hour")), how)
+
+
+def _stored_ends(new: DataFrame, batch_id: int, root: str) -> DataFrame:
+    """The hours that earlier batches stored for a batch's sessions, and whether the batch has rows of them (``late``)."""
+    spark = new.sparkSession
+    if not path_exists(spark, f"{root}/ends"):
+        return spark.createDataFrame([], ENDS_SCHEMA + ", late boolean")
+    sessions = new.groupBy(F.col("session_id").alias("_session")).agg(F.collect_list("hour").alias("_hours"))
+    stored = spark.read.schema(ENDS_SCHEMA).parquet(f"{root}/ends").where(F.col("batch") < batch_id)
+    known = stored.join(sessions, F.col("session_id").eqNullSafe(F.col("_session")))
+    return known.select(*stored.columns, F.array_contains("_hours", F.col("hour")).alias("late"))
+
+
+def _before_and_after(new: DataFrame, late: DataFrame, root: str) -> DataFrame:
+    """Each session's hour that a batch has rows of, with all its pages ``before`` and ``after`` the batch."""
+    spark = new.sparkSession
+    batches = [r.batch for r in late.select("batch").distinct().collect()]
+    none = F.array().cast(f"array<{_ROW}>")
+    first_seen = _with_keys_of(new, late, "left_anti").select(*_CHUNK, none.alias("before"), F.col("rows").alias("after"))
+    if batches:
+        stored = spark.read.schema(CHUNKS_SCHEMA).parquet(*[f"{root}/chunks/batch={b}" for b in batches])
+        old = _with_keys_of(stored, late, "left_semi").select(*_CHUNK, F.col("rows").alias("before"), F.col("rows").alias("after"))
+        joined = _with_keys_of(new, late, "left_semi").select(*_CHUNK, none.alias("before"), F.col("rows").alias("after"))
+        in_order = lambda c: F.sort_array(F.flatten(F.collect_list(c))).alias(c)
+        changed = old.unionByName(joined).groupBy(*_CHUNK).agg(in_order("before"), in_order("after"))
+        first_seen = first_seen.unionByName(changed)
+    return first_seen.select(*_CHUNK, F.col("before.page_id").alias("before"), F.col("after.page_id").alias("after"))
+
+
+def _changes_within(chunks: DataFrame) -> DataFrame:
+    """Changed hops inside the hours, and changed views as hops to NULL."""
+    follow = lambda pages, n: F.zip_with(
+        pages, F.slice(pages, 2, F.size(pages)), lambda a, b: F.struct(a.alias("page"), b.alias("next"), F.lit(n).cast("bigint").alias("n"))
     )
-    marks = marks.groupBy("session_id", "_chunk").agg(F.max("touched").alias("touched"), F.max("e").alias("e"))
-    w = Window.partitionBy("session_id").orderBy("_chunk")
-    marked = marks.select(
-        "session_id",
-        "e",
-        "touched",
-        F.coalesce(F.lag("touched").over(w), F.lit(False)).alias("after_touched"),
-        F.coalesce(F.lead("touched").over(w), F.lit(False)).alias("before_touched"),
-    ).where(~F.col("touched"))
-    picked = F.concat(
-        F.when(F.col("after_touched"), F.array(F.col("e.first"))).otherwise(F.array().cast(f"array<{_EDGE}>")),
-        F.when(F.col("before_touched"), F.array(F.col("e.last"))).otherwise(F.array().cast(f"array<{_EDGE}>")),
-    )
-    return marked.select("session_id", F.inline(picked)).select(*ROW_COLS)
+    pairs = chunks.select(F.inline(F.concat(follow(F.col("after"), 1), follow(F.col("before"), -1))))
+    counts = pairs.where(F.col("page").isNotNull()).groupBy("page", "next").agg(F.sum("n").alias("n"))
+    view = F.struct(F.col("page").alias("from_page"), F.lit(None).cast("bigint").alias("to_page"), "n")
+    hop = F.struct(F.col("page").alias("from_page"), F.col("next").alias("to_page"), "n")
+    return counts.select(F.inline(F.when(F.col("next").isNull(), F.array(view)).otherwise(F.array(view, hop))))
+
+
+def _changes_between(stored: DataFrame, now: DataFrame) -> DataFrame:
+    """Changed hops from the last page of an hour to the first of the session's next one."""
+    side = lambda ends, n: ends.select(*now.columns, F.lit(n).cast("bigint").alias("n"))
+    sides = side(stored, -1).unionByName(side(stored, 1)).unionByName(side(now, 1)).repartition("session_id", "n")
+    newest = sides.groupBy(*_CHUNK, "n").agg(F.max_by(F.struct("first", "last"), "batch").alias("ends"))
+    following = F.lead("ends.first").over(Window.partitionBy("session_id", "n").orderBy("hour"))
+    hops = newest.select(F.col("ends.last").alias("from_page"), following.alias("to_page"), "n")
+    return hops.where("from_page IS NOT NULL AND to_page IS NOT NULL").groupBy("from_page", "to_page").agg(F.sum("n").alias("n"))
 
 
 def update_page_flow(batch: DataFrame, batch_id: int, root: str) -> None:
     """Fold one micro-batch of action rows into the page-flow state under ``root``."""
     spark = batch.sparkSession
-    new = _chunked(batch).persist()
-    touched = new.select("session_id", "_chunk").distinct()
-
-    if path_exists(spark, f"{root}/rows"):
-        stored = spark.read.schema(ROWS_SCHEMA).parquet(f"{root}/rows").where(F.col("batch") < batch_id)
-        stored = stored.withColumn("_chunk", F.substring("action_time", 1, ACTIONS.chunk_chars))
-        # joining on the partition column lets Spark read only the day folders the batch touches
-        old = stored.join(touched.withColumn("day", _day()), ["day", "session_id", "_chunk"], "left_semi").select(*ROW_COLS)
-    else:
-        old = spark.createDataFrame([], ", ".join(ROWS_SCHEMA.split(", ")[:4]))
-    neighbours = _neighbour_rows(spark, root, touched, batch_id)
-    # the neighbourhood of the new rows is small and used three times below
-    before = (old if neighbours is None else old.unionByName(neighbours)).persist()
-    after = before.unionByName(new.select(*ROW_COLS))
-
-    changes = _hop_changes(before, after)
-    hops = _add(vt.latest(spark, f"{root}/hops", before=batch_id, schema=HOPS_SCHEMA), changes, ["from_page", "to_page"])
-    vt.write_version(hops, f"{root}/hops", batch_id)
-    delta_views = new.where(F.col("page_id").isNotNull()).groupBy("page_id").agg(F.count(F.lit(1)).alias("n"))
-    views = _add(vt.latest(spark, f"{root}/views", before=batch_id, schema=VIEWS_SCHEMA), delta_views, ["page_id"])
-    vt.write_version(views, f"{root}/views", batch_id)
-
-    touched_rows = _chunked(after).join(touched, ["session_id", "_chunk"], "left_semi")
-    edges = touched_rows.groupBy("session_id", "_chunk").agg(
-        F.min_by(_row(), F.struct("action_time", "action_id")).alias("first"),
-        F.max_by(_row(), F.struct("action_time", "action_id")).alias("last"),
-    )
-    edges.write.mode("overwrite").parquet(f"{root}/edges/batch={batch_id}")
-    stored_rows = new.withColumn("day", _day()).drop("_chunk").hint("rebalance", "day")
-    stored_rows.write.mode("overwrite").partitionBy("day").parquet(f"{root}/rows/batch={batch_id}")
-    before.unpersist()
-    new.unpersist()
+    _chunks(batch).write.mode("overwrite").parquet(f"{root}/chunks/batch={batch_id}")
+    new = spark.read.schema(CHUNKS_SCHEMA).parquet(f"{root}/chunks/batch={batch_id}")
+    # few sessions go on from one batch to the next, and fewer hours
+    stored = _stored_ends(new, batch_id, root).persist()
+    late = stored.where("late").select(*_CHUNK, "batch").persist()
+
+    chunks = _before_and_after(new, late, root)
+    ends = chunks.select(*_CHUNK, F.get("after", F.lit(0)).alias("first"), F.element_at("after", -1).alias("last"))
+    ends.write.mode("overwrite").parquet(f"{root}/ends/batch={batch_id}")
+    now = spark.read.schema(ENDS_SCHEMA.rsplit(", ", 1)[0]).parquet(f"{root}/ends/batch={batch_id}")
+    between = _changes_between(stored, now.withColumn("batch", F.lit(batch_id).cast("bigint")))
+    add_changes(_changes_within(chunks).unionByName(between), batch_id, root)
+    late.unpersist()
+    stored.unpersist()
 
 
 def current_rates(spark: SparkSession, root: str, path: Sequence[int] = pf.DEFAULT_PATH) -> DataFrame:

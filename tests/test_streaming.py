@@ -111,6 +111,26 @@ def test_page_flow_late_row_splits_a_hop(spark, scratch):
         assert hops == ({(1, 3): 1} if i == 0 else {(1, 2): 1, (2, 3): 1})
 
 
+def test_page_flow_reads_earlier_rows_only_for_late_ones(spark, scratch, monkeypatch):
+    files = []
+    step = pageflow._before_and_after
+
+    def spied(*given):
+        chunks = step(*given)
+        files.append({f.split("/chunks/")[1].split("/")[0] for f in chunks.inputFiles() if "/chunks/" in f})
+        return chunks
+
+    monkeypatch.setattr(pageflow, "_before_and_after", spied)
+    rows = [("s", "10:00:00", 1), ("s", "10:30:00", 3), ("s", "11:00:00", 4), (None, "11:00:00", 5), ("s", "10:15:00", 2), (None, "09:00:00", 4)]
+    for i, (session, time, page) in enumerate(rows):
+        row = (session, f"2025-06-01 {time}", i, page)
+        batch = spark.createDataFrame([row], "session_id string, action_time string, action_id bigint, page_id bigint")
+        pageflow.update_page_flow(batch, i, scratch)
+    assert files == [{"batch=0"}, {"batch=0", "batch=1"}, {"batch=2"}, {"batch=3"}, {"batch=0", "batch=1", "batch=4"}, {"batch=5"}]
+    hops = {(r.from_page, r.to_page): r.n for r in vt.latest(spark, f"{scratch}/hops").collect()}
+    assert hops == {(1, 2): 1, (2, 3): 1, (3, 4): 1, (4, 5): 1}
+
+
 def test_ingest_stream_lands_every_line_once(spark, scratch):
     lines = lines_frame(spark, BASIC + ["", "bad_line"])
     for i in range(3):
