@@ -18,7 +18,7 @@ The differences are added to running hop and view counters.  Below one folder li
 Every write belongs to one batch and is replaced if that batch is replayed,
 and each batch reads only state written by earlier batches.
 
-The stream (:func:`start_page_flow`) keeps the rows in its own keyed state instead,
+A stream of many small batches can keep the rows in its own keyed state instead,
 see :mod:`clickwise.streaming.page_state`.
 """
 
@@ -167,13 +167,18 @@ def start_page_flow(
     available_now: bool = True,
     interval: str = "1 minute",
     state_partitions: int | None = None,
+    keyed_state: bool = False,
 ) -> StreamingQuery:
     """Keep hop and view counters current as action rows arrive, late ones included.
 
-    The rows are kept in the stream's own state, by session and hour; only the
-    counters lie below ``state_root``.
+    The rows are kept in files below ``state_root``.  With ``keyed_state`` they
+    are kept in the stream's own state, by session and hour, and looked up one
+    by one: that suits many small batches, not a few large ones.
     """
     spark = actions.sparkSession
+    if not keyed_state:
+        writer = actions.writeStream.foreachBatch(lambda b, i: update_page_flow(b, i, state_root))
+        return start_with(spark, writer, checkpoint, available_now, interval, state_partitions)
     writer = page_changes(actions).writeStream.foreachBatch(lambda b, i: add_changes(b, i, state_root))
     previous = spark.conf.get(_STORE_SETTING)
     # the only state store that keeps more than one value a key; the query takes a copy of the setting

@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from logs import BASIC, lines_frame
 from pyspark.sql import functions as F
 
 from clickwise.operators import categories as cat
 from clickwise.operators import mentions as m
 from clickwise.operators import pageflow as pf
+from clickwise.session import path_exists
 from clickwise.sources import action_log as al
 from clickwise.streaming import jobs, pageflow
 from clickwise.streaming import versioned as vt
@@ -131,6 +133,16 @@ def test_page_flow_reads_earlier_rows_only_for_late_ones(spark, scratch, monkeyp
     assert hops == {(1, 2): 1, (2, 3): 1, (3, 4): 1, (4, 5): 1}
 
 
+@pytest.mark.parametrize("keyed", [False, True])
+def test_page_flow_keeps_rows_in_keyed_state_only_if_asked(spark, scratch, keyed):
+    _made_up_actions(spark, n=60).write.parquet(f"{scratch}/src/part-000")
+    actions = action_stream(spark, f"{scratch}/src/part-*")
+    pageflow.start_page_flow(actions, f"{scratch}/flow", f"{scratch}/ck", state_partitions=2, keyed_state=keyed).awaitTermination()
+    assert path_exists(spark, f"{scratch}/ck/state") == keyed
+    assert path_exists(spark, f"{scratch}/flow/chunks") != keyed
+    assert vt.latest(spark, f"{scratch}/flow/hops").count() > 0
+
+
 def test_ingest_stream_lands_every_line_once(spark, scratch):
     lines = lines_frame(spark, BASIC + ["", "bad_line"])
     for i in range(3):
