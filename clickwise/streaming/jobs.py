@@ -79,10 +79,10 @@ def start_ingest(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(batch).persist()
+        # parsed once for each table: kept lines would take many times the room of the files they come from
+        classified = classify_lines(batch)
         valid_actions(classified).write.mode("overwrite").parquet(vt.batch_path(typed_path, batch_id))
         invalid_lines(classified).write.mode("overwrite").parquet(vt.batch_path(quarantine_path, batch_id))
-        classified.unpersist()
 
     return start_with(lines.sparkSession, lines.writeStream.foreachBatch(write_batch), checkpoint, available_now, interval, state_partitions)
 

@@ -156,6 +156,16 @@ def test_ingest_stream_lands_every_line_once(spark, scratch):
     assert sorted(typed.collect()) == sorted(want.select(*typed.columns).collect())
 
 
+def test_ingest_stream_keeps_no_lines_in_memory(spark, scratch, monkeypatch):
+    lines = lines_frame(spark, BASIC + ["bad_line"])
+    lines.write.parquet(f"{scratch}/src/part-000")
+    kept = []
+    monkeypatch.setattr(type(lines), "persist", lambda self, *level: kept.append(self) or self)
+    jobs.start_ingest(line_stream(spark, f"{scratch}/src/part-*"), f"{scratch}/typed", f"{scratch}/quarantine", f"{scratch}/ck").awaitTermination()
+    assert not kept
+    assert spark.read.parquet(f"{scratch}/typed/batch-*").count() == len(BASIC)
+
+
 def _hourly(actions):
     """Counts of the rows that arrived within two hours after their hour."""
     hour = F.date_trunc("hour", F.to_timestamp_ntz("action_time")).cast("timestamp_ntz")
