@@ -46,9 +46,11 @@ def steps_reached(actions: DataFrame, paths: DataFrame, order: SessionOrder = AC
     first, then the minutes of an hour, then the hours of a session.  No list
     holds more than one minute's actions of a session.
     """
-    pages = actions.select(order.session, order.time, order.row_id, "page_id").where(F.col("page_id").isNotNull())
-    keyed = keyed_by_chunk(pages, order).distinct()
     steps = path_steps(paths)
+    # actions on other pages change nothing, so they needn't be shuffled
+    on_paths = steps.select("page_id").distinct()
+    pages = actions.select(order.session, order.time, order.row_id, "page_id").join(on_paths, "page_id", "left_semi")
+    keyed = keyed_by_chunk(pages, order).distinct()
     on_page = steps.groupBy("path_id", "page_id").agg(F.collect_list("step").alias("_steps"))
     lengths = steps.groupBy("path_id").agg(F.max("step").alias("_length"))
     hits = keyed.join(on_page.join(lengths, "path_id"), "page_id")
@@ -68,6 +70,10 @@ def steps_reached(actions: DataFrame, paths: DataFrame, order: SessionOrder = AC
         part("_minute").alias("_parts"), F.first("_states").alias("_states")
     )
     chunks = chunks.select(order.session, "_chunk", "path_id", _compose(F.col("_parts"), F.col("_states")).alias("moves"))
+    # an hour's paths travel together, so that its session and hour are sent once
+    hours = chunks.groupBy(order.session, "_chunk").agg(F.collect_list(F.struct("path_id", "moves")).alias("_paths"))
+    hours = hours.repartition(order.session)
+    chunks = hours.select(order.session, "_chunk", F.inline("_paths"))
     sessions = chunks.groupBy(order.session, "path_id").agg(part("_chunk").alias("_parts"))
     none = F.array(F.lit(0).cast("bigint"))
     return sessions.select(order.session, "path_id", _compose(F.col("_parts"), none)[0].alias("reached"))

@@ -64,6 +64,13 @@ def test_funnel_equals_a_loop_over_each_session(spark, chunk):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_funnel_deals_out_only_actions_on_a_path(spark):
+    found = journeys.steps_reached(actions_frame(spark, _rows(3)), _paths(spark))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    by_hour = next(i for i, line in enumerate(plan.splitlines()) if "RepartitionByExpression" in line and "_chunk#" in line)
+    assert any("LeftSemi" in line for line in plan.splitlines()[by_hour:])
+
+
 def test_funnel_by_hand(spark):
     pages = [1, 7, 2, 1, 3]
     rows = [{"page_id": p, "action_time": f"2024-03-01 1{i}:00:00"} for i, p in enumerate(pages)]
