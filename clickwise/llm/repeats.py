@@ -1,13 +1,14 @@
 """Finds passages of words that repeat anywhere in a corpus, and removes the later copies.
 
-Fixed, non-overlapping blocks of every text are the reference index, and every rolling
-window of a block's length is a probe.  A passage of twice a block's length always holds a
-whole reference block, so wherever it repeats some probe hits.  Around the hits the windows
-of full length are compared exactly, which extends each hit to the longest repeat.
+Every window stands for the block with the lowest hash among the blocks of half its length that
+lie in it.  Equal windows have equal lowest blocks, and neighbouring windows mostly share theirs,
+so few hashes tell where a window may repeat: where its lowest block is that of another place
+too.  Only these windows are then compared in full.
 
 Hashes travel packed: a row holds what one slice of texts sends to one bucket of hashes.  A
 slice settles repeats inside itself and sends each hash once, so a passage that millions of
-texts share reaches a bucket only once a slice.
+texts share reaches a bucket only once a slice.  What a bucket finds goes back as one row for
+each hit, so the number of these rows does not depend on the number of buckets.
 """
 
 from __future__ import annotations
@@ -24,11 +25,9 @@ from clickwise.session import run_dir
 
 WINDOW = 20
 # Bytes of text for each bucket of hashes; sets the number of buckets.
-BUCKET_BYTES = 16_000_000
-# The windows around hits are fewer than all windows, and need fewer buckets.
-WINDOW_BUCKET_BYTES = 64_000_000
+BUCKET_BYTES = 64_000_000
 _SLICE_BYTES = 6_000_000
-_KEY_BYTES = 5  # of a probe's hash; a rare false hit only costs a comparison
+_KEY_BYTES = 5  # of a block's hash; a rare false hit only costs a comparison
 
 _KEY_MASK = np.uint64((1 << 8 * _KEY_BYTES) - 1)
 
@@ -48,96 +47,82 @@ def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(40)) % np.uint64(buckets)).astype(np.int32)
 
 
+def _by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts hashes of one bucket together, else as they were, and where each bucket begins."""
+    bucket = _bucket(hashes, buckets)
+    order = np.argsort(bucket, kind="stable")
+    return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
+
+
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Values without their direct repeats, and how often each came."""
     starts = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, dtype=np.int64)
     return values[starts], np.diff(np.append(starts, len(values))).astype(np.int32)
 
 
-def _windows(words: wordhash.Words, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and start of each window that lies inside one text."""
-    hashes = wordhash.word_windows(words.hashes, width)
-    starts = np.flatnonzero(wordhash.whole_windows(words.offsets, width, len(hashes)))
-    return hashes[starts], starts
+def _lowest(hashes: np.ndarray, count: int) -> np.ndarray:
+    """Place of the lowest of each ``count`` hashes in a row; of equal ones, the first."""
+    at, covers = np.arange(len(hashes)), 1
+    while covers < count:
+        step = min(covers, count - covers)
+        left, right = at[:-step], at[step:]
+        at = np.where(hashes[right] < hashes[left], right, left)
+        covers += step
+    return at
+
+
+def _windows(words: wordhash.Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start of each window that lies inside one text, place of its lowest block, and all blocks' hashes."""
+    blocks = wordhash.word_windows(words.hashes, window // 2)
+    lowest = _lowest(blocks, window - window // 2 + 1)
+    starts = np.flatnonzero(wordhash.whole_windows(words.offsets, window, len(lowest)))
+    return starts, lowest[starts], blocks
 
 
-def _probes(texts: wordhash.Texts, ids: np.ndarray, block: int, buckets: int) -> Iterator[dict]:
-    """Rows of index blocks, probes and hits inside the slice."""
+def _keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Short hashes, made of the bucket and what is sent to it."""
+    return ((hashes & _KEY_MASK) * np.uint64(buckets) + _bucket(hashes, buckets).astype(np.uint64)).astype(np.int64)
+
+
+def _probes(texts: wordhash.Texts, ids: np.ndarray, window: int, buckets: int) -> Iterator[dict]:
+    """Rows of each bucket's lowest blocks, and of each text's hits inside the slice."""
     words = texts.words()
-    hashes, starts = _windows(words, block)
-    if not len(hashes):
+    _, places, blocks = _windows(words, window)
+    places, _ = _runs(places)
+    if not len(places):
         return
-    of = words.text_of()[starts]
-    fixed = (starts - words.offsets[of]) % block == 0
-    order = np.argsort(hashes, kind="stable")
-    same = hashes[order][1:] == hashes[order][:-1]
-    again = np.zeros(len(hashes), dtype=bool)
-    again[order[1:]] = same
-    again[order[:-1]] |= same
-    bucket = _bucket(hashes, buckets)
-    index = np.unique(hashes[fixed])
-    index_bucket = _bucket(index, buckets)
-    order = np.argsort(bucket, kind="stable")  # keeps the texts' order inside a bucket
-    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    for b in range(buckets):
-        rows = order[edges[b] : edges[b + 1]]
-        row = {"bucket": b, "index": _pack(index[index_bucket == b])}
-        for name, chosen in (("free", ~again & ~fixed), ("fixed", ~again & fixed), ("hit", again)):
-            mine = rows[chosen[rows]]
-            text, count = _runs(of[mine])
-            row |= {f"{name}_ids": ids[text], f"{name}_counts": count, f"{name}_keys": _pack(hashes[mine] & _KEY_MASK)}
-        yield row
-
-
-_KINDS = ("free", "fixed", "hit")
-_PROBES = "bucket int, index binary, " + ", ".join(f"{k}_ids array<long>, {k}_counts array<int>, {k}_keys binary" for k in _KINDS)
-
-
-def _probe_types() -> pa.Schema:
-    kinds = [[(f"{k}_ids", pa.list_(pa.int64())), (f"{k}_counts", pa.list_(pa.int32())), (f"{k}_keys", pa.binary())] for k in _KINDS]
-    return pa.schema([("bucket", pa.int32()), ("index", pa.binary()), *kinds[0], *kinds[1], *kinds[2]])
-
-
-def _find_hits(group: pa.Table) -> pa.Table:
-    """Probes of one bucket that equal a reference block elsewhere: ``id, bucket, keys``."""
-    index, count = np.unique(np.concatenate([_unpack(x) for x in group["index"].to_pylist()]), return_counts=True)
-    found_ids, found_keys = [], []
-    for kind in _KINDS:
-        known = index[count > 1] if kind == "fixed" else index  # a fixed block is in the index itself
-        for ids, counts, data in zip(group[f"{kind}_ids"], group[f"{kind}_counts"], group[f"{kind}_keys"], strict=True):
-            keys = _unpack(data.as_py())
-            ids = np.repeat(ids.values.to_numpy(), counts.values.to_numpy()) if len(keys) else np.zeros(0, dtype=np.int64)
-            if kind != "hit" and len(keys):
-                at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
-                hits = known[at] == keys if len(known) else np.zeros(len(keys), dtype=bool)
-                ids, keys = ids[hits], keys[hits]
-            found_ids.append(ids)
-            found_keys.append(keys)
-    ids, keys = np.concatenate(found_ids), np.concatenate(found_keys)
-    order = np.argsort(ids, kind="stable")
-    text, counts = _runs(ids[order])
+    of, hashes = words.text_of()[places], blocks[places]
+    distinct, which, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    again = times[which] > 1
+    text, counts = _runs(of[again])
     edges = np.append(0, np.cumsum(counts))
-    packed = [_pack(keys[order[a:b]]) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-    bucket = pa.array(np.full(len(text), group["bucket"][0].as_py()), pa.int32()) if len(text) else pa.array([], pa.int32())
-    return pa.table({"id": text.astype(np.int64), "bucket": bucket, "keys": pa.array(packed, pa.binary())})
+    keys = _keys(hashes[again], buckets)
+    for t, a, b in zip(text, edges[:-1], edges[1:], strict=True):
+        yield {"bucket": -1, "id": ids[t], "hits": np.unique(keys[a:b])}
+    once, once_edges = _by_bucket(hashes[~again], buckets)
+    repeated, repeated_edges = _by_bucket(distinct[times > 1], buckets)
+    of, once, repeated = of[~again][once], hashes[~again][once], distinct[times > 1][repeated]
+    for b in range(buckets):
+        mine, others = slice(*once_edges[b : b + 2]), slice(*repeated_edges[b : b + 2])
+        text, counts = _runs(of[mine])
+        yield {"bucket": b, "ids": ids[text], "counts": counts, "once": _pack(once[mine]), "repeated": _pack(repeated[others])}
 
 
-def _near_hits(words: wordhash.Words, hits: list, block: int, window: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and start of the full windows around the texts' hits."""
-    hashes, starts = _windows(words, block)
-    of = words.text_of()[starts]
-    keys = (hashes & _KEY_MASK) * np.uint64(buckets) + _bucket(hashes, buckets).astype(np.uint64)
-    hit = np.zeros(len(words.hashes) + 1, dtype=bool)
-    edges = np.searchsorted(of, np.arange(len(hits) + 1))
-    for i, found in enumerate(hits):
-        if found:
-            known = np.concatenate([_unpack(x["keys"]) * np.uint64(buckets) + np.uint64(x["bucket"]) for x in found])
-            mine = slice(edges[i], edges[i + 1])
-            hit[starts[mine][np.isin(keys[mine], known)]] = True
-    hashes, starts = _windows(words, window)
-    sums = np.append(0, np.cumsum(hit))
-    near = sums[np.minimum(starts + window - block + 1, len(hit))] > sums[starts]
-    return hashes[near], starts[near]
+_PROBES = "bucket int, id long, hits array<long>, ids array<long>, counts array<int>, once binary, repeated binary"
+_PROBE_TYPES = pa.schema(
+    [("bucket", pa.int32()), ("id", pa.int64()), ("hits", pa.list_(pa.int64()))]
+    + [("ids", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())), ("once", pa.binary()), ("repeated", pa.binary())]
+)
+
+
+def _find_hits(group: pa.Table, buckets: int) -> pa.Table:
+    """Blocks of one bucket that come once in their slice, and in other slices too: ``id, hit``."""
+    ids, counts = (np.concatenate([x.values.to_numpy() for x in group[name]]) for name in ("ids", "counts"))
+    once, repeated = (_unpack(b"".join(group[name].to_pylist())) for name in ("once", "repeated"))
+    _, which, times = np.unique(np.concatenate([once, repeated]), return_inverse=True, return_counts=True)
+    hit = times[which[: len(once)]] > 1
+    keys = once[hit] * np.uint64(buckets) + np.uint64(group["bucket"][0].as_py())
+    return pa.table({"id": np.repeat(ids, counts)[hit], "hit": keys.astype(np.int64)})
 
 
 def _compare(group: pa.Table) -> pa.Table:
@@ -183,29 +168,28 @@ def _full_windows(
     texts: wordhash.Texts,
     ids: np.ndarray,
     versions: np.ndarray,
-    hits: list,
-    block: int,
+    hits: np.ndarray,
     window: int,
     buckets: int,
-    window_buckets: int,
 ) -> Iterator[dict]:
     """Rows of each bucket's windows, first of their slice, and of windows that the slice itself repeats."""
     words = texts.words()
-    hashes, starts = _near_hits(words, hits, block, window, buckets)
-    if not len(hashes):
+    starts, places, blocks = _windows(words, window)
+    starts = starts[np.isin(_keys(blocks[places], buckets), hits)]
+    if not len(starts):
         return
+    hashes = wordhash.word_windows(words.hashes, window)[starts]
     of = words.text_of()[starts]
     place = (starts - words.offsets[of]).astype(np.int32)
     rank, _ = _rank(ids, versions)
     first, later = _first_and_later(hashes, (rank[of] << 32) + place)
-    bucket = _bucket(hashes, window_buckets)
     rest = {"ids": [], "versions": [], "counts": [], "starts": b"", "hashes": b""}
     again = _removals(ids[of[later]], versions[of[later]], place[later])
     for id_, version, data in zip(again["id"].to_pylist(), again["version"].to_pylist(), again["starts"].to_pylist(), strict=True):
         yield {"bucket": -1, "id": id_, "version": version, "removed": data, **rest}
     first = np.sort(first)
-    first = first[np.argsort(bucket[first], kind="stable")]
-    edges = np.searchsorted(bucket[first], np.arange(window_buckets + 1))
+    order, edges = _by_bucket(hashes[first], buckets)
+    first = first[order]
     for b in np.flatnonzero(np.diff(edges)):
         mine = first[edges[b] : edges[b + 1]]
         text, counts = _runs(of[mine])
@@ -254,34 +238,37 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     come in the order of their hashes, and equal rows are one text.
     """
     spark, folder = df.sparkSession, run_dir(df.sparkSession, "repeats")
-    block = window // 2
     text = F.col(f"`{text_col}`").cast("string")
     source = df.select(
         F.coalesce(F.col(f"`{id_col}`").cast("bigint"), F.lit(2**63 - 1)).alias("id"),
         text.alias("text"),
     )
     total = source.agg(F.coalesce(F.sum(F.octet_length("text").cast("bigint")), F.lit(0))).first()[0]
-    buckets, window_buckets = 1 + total // BUCKET_BYTES, 1 + total // WINDOW_BUCKET_BYTES
+    buckets = 1 + total // BUCKET_BYTES
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for texts in wordhash.slices(batch.column(1), _SLICE_BYTES):
-                rows = list(_probes(texts, ids[texts.first : texts.first + len(texts)], block, buckets))
-                yield from pa.Table.from_pylist(rows, schema=_probe_types()).to_batches()
+                rows = list(_probes(texts, ids[texts.first : texts.first + len(texts)], window, buckets))
+                yield from pa.Table.from_pylist(rows, schema=_PROBE_TYPES).to_batches()
+
+    def find_hits(group: pa.Table) -> pa.Table:
+        return _find_hits(group, buckets)
 
-    hits = source.mapInArrow(probe, _PROBES).groupBy("bucket").applyInArrow(_find_hits, "id long, bucket int, keys binary")
-    hits = hits.groupBy("id").agg(F.collect_list(F.struct("bucket", "keys")).alias("hits"))
-    hits.write.parquet(f"{folder}/hits")
-    hits = spark.read.parquet(f"{folder}/hits")
+    source.mapInArrow(probe, _PROBES).write.parquet(f"{folder}/blocks")
+    blocks = spark.read.parquet(f"{folder}/blocks")
+    across = blocks.where("bucket >= 0").groupBy("bucket").applyInArrow(find_hits, "id long, hit long")
+    hits = across.select("id", F.array("hit").alias("hits")).unionByName(blocks.where("bucket < 0").select("id", "hits"))
+    hits = hits.groupBy("id").agg(F.flatten(F.collect_list("hits")).alias("hits"))
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, versions = batch.column(0).to_numpy(), batch.column(2).to_numpy()
             for texts in wordhash.slices(batch.column(1), _SLICE_BYTES):
                 mine = slice(texts.first, texts.first + len(texts))
-                found = batch.column(3).slice(texts.first, len(texts)).to_pylist()
-                rows = list(_full_windows(texts, ids[mine], versions[mine], found, block, window, buckets, window_buckets))
+                found = batch.column(3).slice(texts.first, len(texts)).flatten().to_numpy()
+                rows = list(_full_windows(texts, ids[mine], versions[mine], found, window, buckets))
                 yield from pa.Table.from_pylist(rows, schema=_FULL_TYPES).to_batches()
 
     near = source.join(hits, "id").select("id", "text", F.xxhash64("text").alias("version"), "hits")

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clickwise.llm import bpe, katz, mixing, quality, repeats, similar_sets, site_lines, suffixes, text_stats
+from clickwise.llm import bpe, katz, mixing, quality, repeats, similar_sets, site_lines, suffixes, text_stats, wordhash
 
 WORD = re.compile(r"[^\x20\x09-\x0d]+")
 LOWER = str.maketrans({chr(i): chr(i + 32) for i in range(65, 91)})
@@ -59,6 +59,26 @@ def test_repeated_word_runs_go_but_the_first(frame, docs, empty):
     assert repeats.remove_repeats(empty).collect() == []
 
 
+def test_repeated_word_runs_do_not_depend_on_the_number_of_buckets(frame, monkeypatch):
+    expected = sorted(repeats.remove_repeats(frame).collect())
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 500)
+    assert sorted(repeats.remove_repeats(frame).collect()) == expected
+
+
+def test_more_buckets_find_no_more_rows():
+    rng = random.Random(3)
+    text = " ".join(str(rng.random()) for _ in range(400))
+    found = []
+    for buckets in (1, 7, 150):
+        rows = []
+        for i in range(2):  # two slices with one text each
+            [texts] = wordhash.slices(pa.array([text]))
+            rows += repeats._probes(texts, np.array([i]), 20, buckets)
+        groups = [pa.Table.from_pylist([r for r in rows if r["bucket"] == b], schema=repeats._PROBE_TYPES) for b in range(buckets)]
+        found.append(sum(len(repeats._find_hits(group, buckets)) for group in groups))
+    assert found[0] == found[1] == found[2] > 0
+
+
 def test_equal_rows_and_null_ids_are_defined(spark):
     text = " ".join("abcdefghijklmnopqrstuvwxyz")
     rows = spark.createDataFrame([(1, text), (1, text), (None, text), (None, None)], "doc_id long, text string")
