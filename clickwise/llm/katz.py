@@ -7,8 +7,8 @@ words not seen after the first one exactly what the discounts left over.
 Texts travel as blocks: the distinct words of some megabytes of text, and the texts as numbers
 of these words.  A block asks the table partition that owns a word, or a first word's pairs,
 once for each distinct word or pair, so no partition gets more than one request a block for
-any of them.  The answers on pairs are written before the discounts are known: these come from the
-counts of all pairs together.
+any of them.  The answers are counts, which compress well; the block makes them probabilities once
+the discounts are known, which come from the counts of all pairs together.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ PARTITION_BYTES = 16_000_000
 
 # Bytes of its hash that tell a word apart from others after the same word.
 _SECOND_BYTES = 6
+_COUNT_BYTES = 5
 
 _END, _START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 
@@ -139,25 +141,59 @@ def discounts(found: np.ndarray) -> np.ndarray:
     return (r[:-1] - 0.5) / r[:-1] if left is None else left
 
 
-def pair_terms(context: np.ndarray, counts: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What is known of each distinct pair's probability before the discounts are.
+def context_sums(context: np.ndarray, counts: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What all distinct pairs of each first word add up to.
 
     ``context`` numbers the pairs' first words without gaps, ``counts`` may be 0, and ``own`` is the
-    second word's own probability.  Returns log10 probabilities without discounts; what each still needs
-    (0: the context's backoff, 1 and more: the discount of that count, one above the last: nothing); and
-    for each context the occurrences of its pairs seen once, twice and so on.
+    second word's own probability.  Returns for each context the occurrences that its pairs share; what
+    an unseen word's own probability is divided by; and the occurrences of pairs seen once, twice and so on.
     """
     k = MOST_DISCOUNTED
     total = np.bincount(context, weights=counts)
     rare = np.bincount(context * (k + 2) + np.minimum(counts, k + 1), weights=counts, minlength=len(total) * (k + 2))
     rare = rare.reshape(-1, k + 2)[:, 1 : k + 1].astype(np.int64)
     # Without any discount one more occurrence is assumed, and left to the unseen words.
-    whole = rare.sum(axis=1) == 0
-    space = np.maximum(total + (whole & (total > 0)), 1)
+    space = np.maximum(total + ((rare.sum(axis=1) == 0) & (total > 0)), 1).astype(np.int64)
     unseen = 1 - np.minimum(np.bincount(context, weights=np.where(counts > 0, own, 0.0)), 1 - 1e-12)
-    fallback = np.where(total[context] > 0, own / (unseen * space)[context], own)
-    needs = np.where(counts > 0, np.minimum(counts, k + 1), np.where(whole[context], k + 1, 0))
-    return np.log10(np.where(counts > 0, counts / space[context], fallback)), needs, rare
+    return space, np.where(total > 0, unseen * space, 1.0), rare
+
+
+def pair_terms(
+    context: np.ndarray, counts: np.ndarray, own: np.ndarray, sums: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What is known of each distinct pair's probability before the discounts are.
+
+    ``sums`` are the :func:`context_sums`, whose parameters the others are; without them, these pairs
+    are all there are.  Returns log10 probabilities without discounts; what each still needs (0: the
+    context's backoff, 1 and more: the discount of that count, one above the last: nothing); and for
+    each context the occurrences of its pairs seen once, twice and so on.
+    """
+    most = MOST_DISCOUNTED + 1
+    space, share, rare = context_sums(context, counts, own) if sums is None else sums
+    whole = rare.sum(axis=1) == 0
+    needs = np.where(counts > 0, np.minimum(counts, most), np.where(whole[context], most, 0))
+    return np.log10(np.where(counts > 0, counts / space[context], own / share[context])), needs, rare
+
+
+def _pack_answer(context: np.ndarray, counts: np.ndarray, sums: tuple[np.ndarray, np.ndarray, np.ndarray]) -> dict:
+    """Pairs' counts, and of their contexts' sums what these pairs need: most only the first."""
+    space, share, rare = sums
+    backed = np.unique(context[counts == 0])
+    return {
+        "data": _planes(counts, _COUNT_BYTES),
+        "space": _planes(space, _COUNT_BYTES),
+        "share": _planes(share[backed].astype(np.float32).view(np.uint32), 4),
+        "rare": _planes(rare[backed].T.ravel(), _COUNT_BYTES),
+    }
+
+
+def _read_answer(context: np.ndarray, answer: dict) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    counts, space = _from_planes(answer["data"], _COUNT_BYTES), _from_planes(answer["space"], _COUNT_BYTES)
+    backed = np.unique(context[counts == 0])
+    share, rare = np.ones(len(space)), np.zeros((len(space), MOST_DISCOUNTED), dtype=np.int64)
+    share[backed] = _from_planes(answer["share"], 4).astype(np.uint32).view(np.float32)
+    rare[backed] = _from_planes(answer["rare"], _COUNT_BYTES).reshape(MOST_DISCOUNTED, -1).T
+    return counts, (space, share, rare)
 
 
 def finish_terms(logs: np.ndarray, needs: np.ndarray, rare: np.ndarray, left: np.ndarray) -> np.ndarray:
@@ -250,7 +286,7 @@ def score_texts(df: DataFrame, is_train: Column, id_col: str = "doc_id", text_co
                 counts[owner == part] = _from_planes(data)
         return counts
 
-    pair_answer = [*answer[:4], ("needs", pa.binary()), ("rare", pa.binary()), ("found", pa.list_(pa.int64()))]
+    pair_answer = [*answer[:4], *[(c, pa.binary()) for c in ("space", "share", "rare")], ("found", pa.list_(pa.int64()))]
     pair_types = [("part", pa.int64()), ("block", pa.int64()), *[(c, pa.binary()) for c in ("first", "sizes", "second", "own", "counts")]]
 
     def ask_pairs(rows: pa.Table, answers: pa.Table) -> pa.Table:
@@ -282,8 +318,9 @@ def score_texts(df: DataFrame, is_train: Column, id_col: str = "doc_id", text_co
         column = lambda name, read: [read(x) for x in group[name].to_pylist()]
         hashes = lambda data: np.frombuffer(data, dtype=np.uint64)
         sizes = np.concatenate(column("sizes", _from_planes))
-        _, context = np.unique(np.concatenate(column("first", hashes)), return_inverse=True)
-        context = np.repeat(context, sizes)
+        firsts = column("first", hashes)
+        _, contexts = np.unique(np.concatenate(firsts), return_inverse=True)
+        context = np.repeat(contexts, sizes)
         second = np.concatenate(column("second", lambda data: _from_planes(data, _SECOND_BYTES)))
         own = _from_falls(np.concatenate(column("own", _from_planes)), sizes)
         counts = column("counts", _from_planes)
@@ -293,13 +330,13 @@ def score_texts(df: DataFrame, is_train: Column, id_col: str = "doc_id", text_co
         which = np.empty(len(order), dtype=np.int64)
         which[order] = np.cumsum(new) - 1
         sums = np.bincount(which, weights=np.concatenate(counts)).astype(np.int64)
-        logs, needs, rare = pair_terms(context[order][new], sums, (own[order][new] + 1) / space)
-        logs, needs = logs.astype(np.float32).view(np.uint32), needs.astype(np.uint8)
+        of_contexts = context_sums(context[order][new], sums, (own[order][new] + 1) / space)
         rows = [{"part": group["part"][0].as_py(), "found": count_of_counts(sums)}]
-        for block, a, b in zip(group["block"].to_pylist(), edges[:-1], edges[1:], strict=True):
-            mine = which[a:b]
-            backed = rare[context[a:b][needs[mine] == 0]]
-            data = {"data": _planes(logs[mine], 4), "needs": needs[mine].tobytes(), "rare": _planes(backed.T.ravel())}
+        begin = np.append(0, np.cumsum([len(x) for x in firsts]))
+        for i, block in enumerate(group["block"].to_pylist()):
+            asked, mine = slice(*begin[i : i + 2]), slice(*edges[i : i + 2])
+            local = np.repeat(np.arange(len(firsts[i])), sizes[asked])
+            data = _pack_answer(local, sums[which[mine]], tuple(x[contexts[asked]] for x in of_contexts))
             rows.append({"part": rows[0]["part"], "block": block, "kind": 1, **data})
         return pa.Table.from_pylist(rows, schema=pa.schema(pair_answer))
 
@@ -309,13 +346,14 @@ def score_texts(df: DataFrame, is_train: Column, id_col: str = "doc_id", text_co
             return pa.table([pa.array([], t) for t in (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64())], names=names)
         block = _Block.read(rows)
         block, own = block.by_count(word_counts(block, answers))
-        first, _, which, _ = block.pairs()
+        first, second, which, _ = block.pairs()
         owner, logs = _partition(block.words, partitions)[first], np.zeros(len(first))
-        for part, kind, *data in zip(*(answers[c].to_pylist() for c in ("part", "kind", "data", "needs", "rare")), strict=True):
-            if kind == 1:
-                known = _from_planes(data[0], 4).astype(np.uint32).view(np.float32).astype(float)
-                rare = _from_planes(data[2]).reshape(MOST_DISCOUNTED, -1).T
-                logs[owner == part] = finish_terms(known, np.frombuffer(data[1], dtype=np.uint8), rare, left)
+        for answer in answers.filter(pc.equal(answers["kind"], 1)).to_pylist():
+            mine = np.flatnonzero(owner == answer["part"])
+            context = np.cumsum(np.append(False, first[mine][1:] != first[mine][:-1]))
+            counts, sums = _read_answer(context, answer)
+            known, needs, rare = pair_terms(context, counts, (own[second[mine]] + 1) / space, sums)
+            logs[mine] = finish_terms(known, needs, rare[context[needs == 0]], left)
         begin = np.cumsum(block.sizes) - block.sizes  # every text has its end, so none is empty
         add = lambda values: np.add.reduceat(values, begin)
         ids = rows["ids"][0].values
@@ -325,7 +363,7 @@ def score_texts(df: DataFrame, is_train: Column, id_col: str = "doc_id", text_co
     asked = blocks.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
         ask_pairs, "part long, block long, first binary, sizes binary, second binary, own binary, counts binary"
     )
-    pair_answer_types = "part long, block long, kind int, data binary, needs binary, rare binary, found array<long>"
+    pair_answer_types = "part long, block long, kind int, data binary, space binary, share binary, rare binary, found array<long>"
     pairs = asked.groupBy("part").applyInArrow(evaluate_pairs, pair_answer_types)
     pairs.write.option("compression", "zstd").parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")

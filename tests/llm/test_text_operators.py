@@ -230,6 +230,21 @@ def test_pair_probabilities_of_a_context_sum_to_one(most):
     assert np.allclose(np.bincount(context, weights=chance), 1)
 
 
+def test_answers_on_pairs_are_small_and_whole():
+    rng = np.random.default_rng(2)
+    context, own = np.repeat(np.arange(400), 50), np.tile(rng.dirichlet(np.ones(50)), 400)
+    counts = rng.geometric(0.7, 20_000) - (rng.random((400, 1)) < 0.1).repeat(50)
+    sums = katz.context_sums(context, counts, own)
+    answer = katz._pack_answer(context, counts, sums)
+    assert sum(len(pa.compress(part, "lz4", asbytes=True)) for part in answer.values()) < 2 * len(counts)
+    back, kept = katz._read_answer(context, answer)
+    assert (back == counts).all()
+    logs, needs, rare = katz.pair_terms(context, counts, own)
+    again = katz.pair_terms(context, back, own, kept)
+    assert np.allclose(again[0], logs) and (again[1] == needs).all()
+    assert (again[2][context[needs == 0]] == rare[context[needs == 0]]).all()
+
+
 def test_discounts_rise_with_the_count():
     for found in ([900, 300, 140, 80, 50, 36], [900, 300, 10, 80, 5, 36], [1, 0, 0, 0, 0, 0], [3, 3, 3, 3, 3, 3], [0] * 6):
         left = katz.discounts(np.array(found))
